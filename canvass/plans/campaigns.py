@@ -9,8 +9,7 @@ from canvass.functions.rates import CELLS, Economics, confusion_counts, rate, su
 from canvass.operators import fairness, ranking
 from canvass.operators.evaluation import decision_metrics
 from canvass.operators.score_logs import invalid_rows, valid_rows
-from canvass.plans.customers import audit_groups
-from canvass.plans.inputs import read_segment_features
+from canvass.plans.inputs import read_audited_customers, read_segment_features
 from canvass.segments.segmenter import assign, load_segmenter
 from canvass.sources.releases import Output
 from canvass.sources.scratch import materialize
@@ -58,8 +57,8 @@ def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fairness_group_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contact, response and error rates per campaign and audit group; unlisted customers are Unknown."""
-    counts = _counts_by_customer(spark, data_dir).join(audit_groups(spark, data_dir), "customer_id", "left")
-    return fairness.group_rates(counts, _CAMPAIGN)
+    counts, groups = _counts_by_customer(spark, data_dir), read_audited_customers(spark, data_dir)
+    return fairness.group_rates(counts.join(groups, "customer_id", "left"), _CAMPAIGN)
 
 
 def fairness_axis_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,9 +7,14 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from canvass.functions.features import MODEL_FEATURES, SEGMENT_FEATURES
+from canvass.functions.groups import ATTRIBUTE_SOURCES, ATTRIBUTES
+from canvass.models.training import TrainingSets, training_rows
 from canvass.operators.cleaning import eligible_customers, with_profile_groups
+from canvass.operators.fairness import income_edges, with_audit_groups
 from canvass.operators.features import has_negative_count, model_features, segmentation_features, source_columns
+from canvass.operators.splits import HOME_FOLDS, home_fold
 from canvass.schema import PROFILE_COLUMNS
+from canvass.sources.scratch import materialize
 from canvass.sources.tables import read_table
 
 
@@ -28,6 +33,24 @@ def read_grouped_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_profile_groups(read_customers(spark, data_dir, [*PROFILE_COLUMNS, "response"]))
 
 
+def read_audited_customers(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
+    """The eligible customers' ids, kept columns and audit groups, with their own income quartiles."""
+    customers = materialize(read_customers(spark, data_dir, [*keep, *ATTRIBUTE_SOURCES]))
+    return with_audit_groups(customers, income_edges(customers)).select("customer_id", *keep, *ATTRIBUTES)
+
+
+def read_home_fold_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eligible customers as training rows, each in its fixed home fold."""
+    return training_rows(read_grouped_customers(spark, data_dir), home_fold())
+
+
+def learn_home_fold_sets(
+    spark: SparkSession, data_dir: str, left_out: Sequence[int] = HOME_FOLDS, bins: int = 2
+) -> TrainingSets:
+    """Those rows with the preprocessing learned without each given home fold."""
+    return TrainingSets.learn(read_home_fold_rows(spark, data_dir), MODEL_FEATURES, left_out, bins)
+
+
 def read_model_features(
     spark: SparkSession, data_dir: str, names: Sequence[str] = tuple(MODEL_FEATURES), keep: Sequence[str] = ()
 ) -> DataFrame:

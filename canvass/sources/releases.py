@@ -90,6 +90,13 @@ class Output(Folder):
         """The newest complete release, if there is one."""
         return next(self.releases(), None)
 
+    def current(self) -> Release:
+        """The newest complete release, which must exist."""
+        release = self.latest()
+        if release is None:
+            raise FileNotFoundError(f"Nothing has been published in {self.path}")
+        return release
+
     @contextmanager
     def publish(self, **facts: Any) -> Iterator[Release]:
         """Open a new release, which becomes visible only if the ``with`` block ends without an error."""

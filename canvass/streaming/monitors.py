@@ -97,4 +97,4 @@ def _accumulate(
         release.write_table("totals", totals)
 
     publish_batches(first_arrivals(decisions), output, add)
-    return output.latest().table("totals")
+    return output.current().table("totals")
