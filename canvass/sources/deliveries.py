@@ -5,17 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from canvass.sources.folders import Folder
 from canvass.sources.scratch import materialize
 
 
 def read_delivered_lines(spark: SparkSession, folder: str, skip: DataFrame | None = None) -> DataFrame:
-    """``file_name``, ``line_no`` (from 1) and ``line_text`` for the files of a folder.
+    """``file_name``, ``line_no`` (from 1) and ``line_text`` for the files of a folder tree.
 
-    Files whose ``file_name`` is in ``skip`` are left out. Spark reads a large file in many blocks
-    at once; a line's number is its place in its block plus the lines of the blocks before it.
+    A file's name is its path below the folder, and files named in ``skip`` are left out. Spark reads
+    a large file in many blocks at once; a line's number is its place in its block plus the lines of
+    the blocks before it.
     """
-    lines = spark.read.text(folder).select(
-        F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))).alias("file_name"),
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    # The root is matched without its scheme and host, which can be spelled in several ways.
+    root = rf"\A[^/]*(?://[^/]*)?\Q{Folder(spark, folder).absolute_path()}/\E"
+    lines = spark.read.text(folder, recursiveFileLookup=True).select(
+        F.regexp_replace(path, root, "").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("position"),
         F.col("value").alias("line_text"),

@@ -18,6 +18,10 @@ class Folder:
         """The path of an entry of this folder."""
         return f"{self.path}/{name}"
 
+    def absolute_path(self) -> str:
+        """The folder's path from the root of its file system."""
+        return self._files.makeQualified(self._hadoop_path(self.path)).toUri().getPath().rstrip("/")
+
     def create(self) -> None:
         """Make the folder and its parents."""
         self._files.mkdirs(self._hadoop_path(self.path))
