@@ -10,15 +10,17 @@ from dataclasses import dataclass, field
 from typing import Any
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from canvass.models.predictors import KernelModel, LinearModel, Predictor, TreeModel, sigmoid
 from canvass.models.terms import Term, apply_terms
 from canvass.operators.blocks import matrix
 from canvass.schema import ddl, require_columns
-from canvass.sources.tables import small_table
+from canvass.sources.tables import arrow_table
 
 MAX_BUNDLES = 256
 
@@ -74,10 +76,11 @@ class Bundle:
 def load_bundles(table: DataFrame) -> list[Bundle]:
     """All bundles of a bundle table, by name."""
     require_columns(table, _REQUIRED_TYPES)
-    records = table.limit(MAX_BUNDLES + 1).toArrow().to_pylist()
-    if len(records) > MAX_BUNDLES:
+    stored = table.limit(MAX_BUNDLES + 1).toArrow()
+    if len(stored) > MAX_BUNDLES:
         raise ValueError(f"Expected at most {MAX_BUNDLES} bundles")
-    return sorted(map(_from_record, records), key=lambda bundle: bundle.name)
+    nodes = (pa.Table.from_struct_array(own.values).to_pandas() for own in stored["nodes"])
+    return sorted(map(_from_record, stored.drop_columns("nodes").to_pylist(), nodes), key=lambda bundle: bundle.name)
 
 
 def load_bundle(table: DataFrame, name: str) -> Bundle:
@@ -90,14 +93,20 @@ def load_bundle(table: DataFrame, name: str) -> Bundle:
 
 def bundle_table(spark: SparkSession, bundles: Sequence[Bundle]) -> DataFrame:
     """The bundles in the form in which they are stored."""
-    return small_table(spark, map(_to_record, bundles), ddl({**_REQUIRED_TYPES, **_OPTIONAL_TYPES}))
+    schema = StructType.fromDDL(ddl({**_REQUIRED_TYPES, **_OPTIONAL_TYPES}))
+    stored = arrow_table(map(_to_record, bundles), schema)
+    # A deep forest has millions of nodes, so these are converted column by column.
+    column = stored.schema.field("nodes")
+    nodes = [_write_nodes(bundle, column.type.value_type) for bundle in bundles]
+    listed = pa.ListArray.from_arrays(np.cumsum([0, *map(len, nodes)]), pa.concat_arrays(nodes), column.type)
+    return spark.createDataFrame(stored.set_column(schema.names.index("nodes"), column, listed), schema)
 
 
-def _from_record(record: Mapping[str, Any]) -> Bundle:
+def _from_record(record: Mapping[str, Any], nodes: pd.DataFrame) -> Bundle:
     terms = tuple(Term(t["feature"], t["fill"], t["mean"], t["spread"], t["cap"]) for t in record["terms"])
     intercept, anchors = record["intercept"], record["anchors"]
-    if record["nodes"]:
-        model = _read_trees(intercept, record["nodes"], [term.feature for term in terms])
+    if len(nodes):
+        model = _read_trees(intercept, nodes, [term.feature for term in terms])
     elif anchors:
         weights, coords = (np.array([anchor[part] for anchor in anchors]) for part in ("weight", "coords"))
         model = KernelModel(intercept, record["gamma"], weights, coords)
@@ -116,7 +125,6 @@ def _to_record(bundle: Bundle) -> dict[str, Any]:
         "bundle_name": bundle.name,
         "intercept": model.intercept,
         "terms": [{**vars(term), "weight": weight} for term, weight in zip(bundle.terms, weights)],
-        "nodes": _write_trees(model, bundle.features) if isinstance(model, TreeModel) else [],
         "gamma": model.gamma if is_kernel else None,
         "anchors": list(zip(model.weights, model.anchors.tolist())) if is_kernel else [],
         "thresholds": sorted(bundle.thresholds.items()),
@@ -126,32 +134,31 @@ def _to_record(bundle: Bundle) -> dict[str, Any]:
     }
 
 
-def _read_trees(intercept: float, nodes: list[dict], features: list[str]) -> TreeModel:
-    nodes = sorted(nodes, key=lambda node: (node["tree"], node["node"] != 0, node["node"]))
-    place = {(node["tree"], node["node"]): index for index, node in enumerate(nodes)}
-
-    def children(node: dict) -> list[int]:
-        sides = ("node", "node") if node["feature"] is None else ("left_node", "right_node")
-        return [place[node["tree"], node[side]] for side in sides]
-
-    return TreeModel(
-        intercept,
-        roots=np.array([index for (_, node), index in place.items() if node == 0]),
-        feature=np.array([-1 if node["feature"] is None else features.index(node["feature"]) for node in nodes]),
-        cut=np.array([node["cut"] or 0.0 for node in nodes]),
-        children=np.array([children(node) for node in nodes]),
-        value=np.array([node["leaf"] or 0.0 for node in nodes]),
-        cover=np.array([node["cover"] for node in nodes]),
-    )
-
-
-def _write_trees(model: TreeModel, features: list[str]) -> list[tuple]:
-    first = model.roots[model.tree_of_node]
-    numbers, children = np.arange(len(first)) - first, model.children - first[:, None]
-    columns = (model.tree_of_node, numbers, model.feature, model.cut, children, model.value, model.cover)
-    return [
-        (tree, node, None, None, None, None, value, cover)
-        if feature < 0
-        else (tree, node, features[feature], cut, *sides, None, cover)
-        for tree, node, feature, cut, sides, value, cover in zip(*(column.tolist() for column in columns))
-    ]
+def _read_trees(intercept: float, nodes: pd.DataFrame, features: list[str]) -> TreeModel:
+    nodes = nodes.assign(below_root=nodes["node"] != 0).sort_values(["tree", "below_root", "node"])
+    is_leaf, places = nodes["feature"].isna(), pd.MultiIndex.from_frame(nodes[["tree", "node"]])
+    sides = (nodes[side].mask(is_leaf, nodes["node"]).astype(int) for side in ("left_node", "right_node"))
+    children = np.column_stack([places.get_indexer(pd.MultiIndex.from_arrays([nodes["tree"], own])) for own in sides])
+    feature = pd.Index(features).get_indexer(nodes["feature"])
+    if (children < 0).any() or (feature[~is_leaf] < 0).any():
+        raise ValueError("A saved tree names a node or a term that its bundle lacks")
+    cut, value, cover = (nodes[name].fillna(0.0).to_numpy() for name in ("cut", "leaf", "cover"))
+    return TreeModel(intercept, np.flatnonzero(~nodes["below_root"]), feature, cut, children, value, cover)
+
+
+def _write_nodes(bundle: Bundle, node_type: pa.StructType) -> pa.StructArray:
+    model = bundle.model
+    if not isinstance(model, TreeModel):
+        return pa.array([], node_type)
+    root, is_leaf = model.roots[model.tree_of_node], model.feature < 0
+    columns = {
+        "tree": model.tree_of_node,
+        "node": np.arange(len(root)) - root,
+        "feature": pa.array(bundle.features).take(pa.array(model.feature, mask=is_leaf)),
+        "cut": pa.array(model.cut, mask=is_leaf),
+        "left_node": pa.array(model.children[:, 0] - root, mask=is_leaf),
+        "right_node": pa.array(model.children[:, 1] - root, mask=is_leaf),
+        "leaf": pa.array(model.value, mask=~is_leaf),
+        "cover": model.cover,
+    }
+    return pa.record_batch(columns).to_struct_array().cast(node_type)

@@ -1,0 +1,134 @@
+"""Class-balanced random forests by Spark ML, for training sets too large to give every shard a tree.
+
+Spark ML sums each tree level's histograms over all rows, which works at any size but takes several
+jobs per level and forest.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from functools import partial
+from typing import Any
+
+import numpy as np
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from canvass.models.predictors import TreeModel
+from canvass.models.preprocessing import SetKey
+from canvass.models.terms import inputs_sql
+from canvass.models.training import FitRequest, TrainingSets
+from canvass.models.trees import ForestShape
+from canvass.operators.blocks import task_count
+from canvass.parallel import side_by_side
+from canvass.sources.scratch import materialize, scratch_path
+
+FITS_AT_ONCE = 4
+
+# An "unlimited" tree stops at Spark ML's deepest level, and at this many leaves however large the data.
+MAX_DEPTH = 30
+MAX_LEAVES = 100_000
+
+
+def fit_trees(sets: TrainingSets, requests: Sequence[FitRequest]) -> list[TreeModel]:
+    """Fit each forest and fetch its trees."""
+    return _with_forests(sets, requests, lambda forest, _: _trees_of(sets, forest))
+
+
+def score_left_out(sets: TrainingSets, requests: Sequence[FitRequest]) -> list[DataFrame]:
+    """Fit each forest and store ``response`` and ``score`` for its left-out fold, keeping no model."""
+
+    def score(forest: RandomForestClassificationModel, rows: DataFrame) -> DataFrame:
+        scored = forest.setPredictionCol("").setRawPredictionCol("").transform(rows.where("NOT trains"))
+        return materialize(scored.select("response", vector_to_array("probability")[1].alias("score")))
+
+    return _with_forests(sets, requests, score)
+
+
+def _with_forests(sets: TrainingSets, requests: Sequence[FitRequest], use: Callable) -> list[Any]:
+    spark = sets.rows.sparkSession
+    inputs = {key: _inputs(sets, key).persist() for key in {request.key for request in requests}}
+
+    def fit(request: FitRequest) -> Any:
+        shape = ForestShape.of(request.params, len(request.features))
+        chosen = F.expr(f"array({', '.join(f'z[{place}]' for place in sets.places(request))})")
+        rows = inputs[request.key].select(
+            "trains",
+            "weight",
+            _described(F.col("response"), "response", type="nominal", num_vals=2),
+            _described(array_to_vector(chosen), "features", num_attrs=len(request.features)),
+        )
+        forest = RandomForestClassifier(
+            labelCol="response",
+            weightCol="weight",
+            numTrees=shape.trees,
+            maxDepth=min(shape.depth, MAX_DEPTH),
+            minInstancesPerNode=shape.min_leaf,
+            minWeightFractionPerNode=1 / MAX_LEAVES,
+            featureSubsetStrategy=str(shape.tried),
+            cacheNodeIds=True,
+            seed=request.seed,
+        ).fit(rows.where("trains"))
+        return use(forest, rows)
+
+    try:
+        return side_by_side(spark, *(partial(fit, request) for request in requests), at_once=FITS_AT_ONCE)
+    finally:
+        for rows in inputs.values():
+            rows.unpersist()
+
+
+def _described(column: Column, name: str, **attributes: Any) -> Column:
+    """Telling Spark ML the number of classes and features saves it a scan for each."""
+    return column.alias(name, metadata={"ml_attr": attributes})
+
+
+def _inputs(sets: TrainingSets, key: SetKey) -> DataFrame:
+    """A scope's rows under one set's preprocessing, in an order that makes the bootstrap repeatable."""
+    fitted = sets[key]
+    return (
+        sets.rows.where(F.col("scope") == key[0])
+        .repartition(task_count(sets.rows.sparkSession, fitted.rows), "row_id")
+        .sortWithinPartitions("row_id")
+        .select(
+            (F.col("fold") != key[1]).alias("trains"),
+            "response",
+            F.get(F.lit(list(fitted.class_weights())), "response").alias("weight"),
+            F.expr(inputs_sql(fitted.terms(sets.features))).alias("z"),
+        )
+    )
+
+
+def _trees_of(sets: TrainingSets, forest: RandomForestClassificationModel) -> TreeModel:
+    """Read the nodes from Spark ML's saved form, the only public view of a leaf's class shares."""
+    spark = sets.rows.sparkSession
+    path = scratch_path(spark)
+    forest.save(path)
+    nodes = (
+        spark.read.parquet(f"{path}/data")
+        .select("treeID", "nodeData.*")
+        .selectExpr(
+            "treeID AS tree",
+            "id",
+            "split.featureIndex AS feature",
+            "coalesce(get(split.leftCategoriesOrThreshold, 0), 0) AS highest_left",
+            "if(leftChild < 0, 0, leftChild - id) AS to_left",
+            "if(rightChild < 0, 0, rightChild - id) AS to_right",
+            "impurityStats[0] + impurityStats[1] AS cover",
+            "impurityStats[1] AS responders",
+        )
+        .toArrow()
+        .to_pandas()
+        .sort_values(["tree", "id"], ignore_index=True)
+    )
+    return TreeModel(
+        0.0,
+        roots=np.flatnonzero(nodes["id"] == 0),
+        feature=nodes["feature"].to_numpy(dtype=np.int64),
+        cut=np.nextafter(nodes["highest_left"].to_numpy(), np.inf),
+        children=nodes[["to_left", "to_right"]].add(nodes.index, axis=0).to_numpy(dtype=np.int64).copy(),
+        value=(nodes["responders"] / nodes["cover"]).fillna(0.5).to_numpy() / forest.getNumTrees,
+        cover=nodes["cover"].to_numpy(),
+    )

@@ -7,7 +7,7 @@ whichever other customers share the batch.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -86,6 +86,16 @@ class TreeModel:
     value: np.ndarray
     cover: np.ndarray
 
+    @classmethod
+    def joined(cls, parts: Sequence[TreeModel]) -> TreeModel:
+        """The model whose margin is the sum of the parts' margins."""
+        starts = np.cumsum([0, *(len(part.feature) for part in parts)])
+        shifted = (
+            (part.roots + start, part.feature, part.cut, part.children + start, part.value, part.cover)
+            for part, start in zip(parts, starts)
+        )
+        return cls(sum(part.intercept for part in parts), *map(np.concatenate, zip(*shifted)))
+
     @cached_property
     def tree_of_node(self) -> np.ndarray:
         """A tree's nodes lie together, starting with its root."""

@@ -1,8 +1,7 @@
 """Fill values, caps, scaling and feature selection, each learned from one training set alone.
 
 Rows carry a ``scope`` and a ``fold``. A training set is all rows of a scope except those of one
-fold; leaving out fold 0 leaves out nothing. All training sets are learned from a single scan that
-counts each feature's distinct values.
+fold; leaving out fold 0 leaves out nothing. All training sets are learned in the same few scans.
 """
 
 from __future__ import annotations
@@ -12,23 +11,30 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from canvass.functions.features import CAPPED_FEATURES
+from canvass.functions.rates import summed
 from canvass.models.terms import Term
-from canvass.operators.quantiles import exact_quantiles
-from canvass.operators.ranking import class_counts
+from canvass.operators.quantiles import order_statistics
 from canvass.schema import require_columns
 from canvass.sources.scratch import collect_at_most, materialize
+from canvass.sources.tables import small_table
 
 CAP_LEVEL = 0.99
 KEPT_PERCENTILE = 80
 MAX_TRAINING_SETS = 1_000
 
+# Trees split a feature only at the borders between this many equally filled bins.
+TREE_BINS = 32
+
 # Two F values count as tied when they are this close, relatively.
 _F_TIE = 1e-9
 
+_KEYS = ["scope", "left_out", "feature"]
+_QUADRATURE = np.polynomial.legendre.leggauss(96)
+
 SetKey = tuple[int, int]
 
 
@@ -40,6 +46,11 @@ class FeatureFit:
     anova_f: float | None
     quantiles: tuple[float, ...]
 
+    @property
+    def cuts(self) -> np.ndarray:
+        """Where a tree may split the scaled feature: just above each different quantile."""
+        return np.unique(self.term.apply(np.array(self.quantiles))) + 1e-9
+
 
 @dataclass(frozen=True)
 class Preprocessing:
@@ -107,37 +118,36 @@ def learn_preprocessing(
 ) -> dict[SetKey, Preprocessing]:
     """The preprocessing of every training set that has rows, by scope and left-out fold.
 
-    ``bins`` is the even number of equal parts at whose borders quantiles are kept.
+    ``bins`` is the number of equal parts at whose borders quantiles are kept.
     """
     require_columns(rows, ["scope", "fold", "response", *features])
-    keys = ["scope", "left_out", "feature"]
-    values = ", ".join(f"double({name})" for name in features)
-    tallies = materialize(
-        rows.selectExpr("scope", "fold", "response", f"posexplode(array({values})) AS (feature, value)")
-        .groupBy("scope", "fold", "feature", "value")
-        .agg(*class_counts())
-    )
-    seen = per_training_set(tallies, left_out).withColumn("size", F.expr("positives + negatives"))
-
-    quantiles = materialize(exact_quantiles(seen, keys, np.arange(1, bins) / bins, weight="size"))
-    medians = quantiles.selectExpr(*keys, f"quantiles[{bins // 2 - 1}] AS fill")
-    filled = seen.join(medians, keys, "left").fillna({"fill": 0}).withColumn("value", F.coalesce("value", "fill"))
-
-    is_capped = F.col("feature").isin([place for place, name in enumerate(features) if name in CAPPED_FEATURES])
-    caps = exact_quantiles(filled.where(is_capped), keys, [CAP_LEVEL], weight="size")
+    seen, borders = _counted_values(rows, features, left_out), [step / bins for step in range(1, bins)]
+    ranked = order_statistics(seen, _KEYS, [0.5, *borders], weight="positives + negatives", filled_levels=[CAP_LEVEL])
+
+    def fill_and_cap(key: tuple[int, int, int]) -> tuple[float, float | None]:
+        is_capped = features[key[-1]] in CAPPED_FEATURES
+        if key not in ranked:
+            return 0.0, 0.0 if is_capped else None
+        fill = ranked[key].quantile(0.5)
+        return fill, ranked[key].filled_quantile(CAP_LEVEL, fill) if is_capped else None
+
+    limits = [(*key, *fill_and_cap(key)) for key in ranked]
+    learned = small_table(rows.sparkSession, limits, "scope int, left_out int, feature int, fill double, cap double")
     moments = (
-        filled.join(materialize(caps.selectExpr(*keys, "quantiles[0] AS cap")), keys, "left")
-        .withColumn("deviation", F.expr("least(value, cap) - fill"))
-        .groupBy(*keys, "fill", "cap")
+        seen.join(F.broadcast(learned), _KEYS, "left")
+        .selectExpr("*", "if(value IS NULL, 0, least(value, cap) - fill) AS deviation")
+        .groupBy(_KEYS)
         .agg(_class_moments("positives"), _class_moments("negatives"))
-        .join(quantiles, keys, "left")
     )
 
     fitted: dict[SetKey, Preprocessing] = {}
-    collected = collect_at_most(moments, MAX_TRAINING_SETS * len(features), "training sets and features")
-    for row in sorted(collected, key=lambda row: (row.scope, row.left_out, row.feature)):
+    for row in sorted(collect_at_most(moments, MAX_TRAINING_SETS * len(features), "training sets and features")):
+        key, name = row[: len(_KEYS)], features[row.feature]
+        fill, cap = fill_and_cap(key)
+        shift, spread, anova_f = _analyse_variance([row.positives, row.negatives])
+        quantiles = tuple(ranked[key].quantile(level) for level in borders) if key in ranked else ()
         own = fitted.setdefault((row.scope, row.left_out), Preprocessing({}, row.positives.n, row.negatives.n))
-        own.features[features[row.feature]] = _feature_fit(features[row.feature], row)
+        own.features[name] = FeatureFit(Term(name, fill, fill + shift, spread, cap), anova_f, quantiles)
     return fitted
 
 
@@ -157,10 +167,23 @@ def f_upper_tail(f: float, degrees: int) -> float:
     return float(mass_from(math.atan(math.sqrt(f / degrees))) / mass_from(0.0))
 
 
-_QUADRATURE = np.polynomial.legendre.leggauss(96)
+def _counted_values(rows: DataFrame, features: Sequence[str], left_out: Sequence[int]) -> DataFrame:
+    """Each training set's values by the ``feature``'s place, with the responders and others that have them."""
+    cells = rows.selectExpr(
+        "scope",
+        "fold",
+        "bigint(response) AS positives",
+        "bigint(1 - response) AS negatives",
+        f"posexplode(array({', '.join(f'double({name})' for name in features)})) AS (feature, value)",
+    )
+    if len(left_out) == 1:
+        return cells.where(f"fold != {left_out[0]}").withColumn("left_out", F.lit(left_out[0]))
+    # Overlapping sets would each read every cell, so equal values are counted once beforehand.
+    counted = cells.groupBy("scope", "fold", "feature", "value").agg(*summed("positives", "negatives"))
+    return per_training_set(materialize(counted), left_out)
 
 
-def _class_moments(count: str):
+def _class_moments(count: str) -> Column:
     """Sums are taken around the median, which keeps the variance precise for large values."""
     return F.expr(
         f"""struct(
@@ -173,17 +196,17 @@ def _class_moments(count: str):
     )
 
 
-def _feature_fit(name: str, row: Row) -> FeatureFit:
-    classes = [moments for moments in (row.positives, row.negatives) if moments.n]
-    rows = sum(moments.n for moments in classes)
-    centre = sum(moments.total for moments in classes) / rows
-    within = sum(max(c.squares - c.total * c.total / c.n, 0.0) for c in classes if c.lowest < c.highest)
-    between = sum(c.n * (c.total / c.n - centre) ** 2 for c in classes)
-    varies = min(c.lowest for c in classes) < max(c.highest for c in classes)
+def _analyse_variance(class_moments: Sequence[Row]) -> tuple[float, float, float | None]:
+    """The mean deviation from the median, the population standard deviation, and the ANOVA F."""
+    classes = [own for own in class_moments if own.n]
+    rows = sum(own.n for own in classes)
+    centre = sum(own.total for own in classes) / rows
+    if min(own.lowest for own in classes) == max(own.highest for own in classes):
+        return centre, 0.0, None
 
+    within = sum(max(own.squares - own.total * own.total / own.n, 0.0) for own in classes if own.lowest < own.highest)
+    between = sum(own.n * (own.total / own.n - centre) ** 2 for own in classes)
     anova_f = None
-    if varies and len(classes) == 2 and rows > 2:
+    if len(classes) == 2 and rows > 2:
         anova_f = between * (rows - 2) / within if within else math.inf
-    spread = math.sqrt((within + between) / rows) if varies else 0.0
-    term = Term(name, row.fill, row.fill + centre, spread, row.cap)
-    return FeatureFit(term, anova_f, tuple(row.quantiles or ()))
+    return centre, math.sqrt((within + between) / rows), anova_f

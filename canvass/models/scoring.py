@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from canvass.functions.eligibility import Eligibility
 from canvass.functions.features import MODEL_FEATURES
 from canvass.functions.groups import children_group
-from canvass.functions.numeric import sql_double
 from canvass.models.bundle import Bundle
 from canvass.models.predictors import LinearModel
+from canvass.models.terms import weighted_sum_sql
 from canvass.operators.blocks import small_batches
 from canvass.operators.cleaning import screen
 from canvass.operators.features import model_features
@@ -35,8 +35,7 @@ def features_of(bundles: Sequence[Bundle]) -> list[str]:
 
 def linear_margin_sql(bundle: Bundle) -> str:
     """A linear bundle's margin as SQL over its feature columns."""
-    products = (f"{sql_double(w)} * {term.sql()}" for w, term in zip(bundle.model.weights, bundle.terms))
-    return f"({' + '.join([sql_double(bundle.model.intercept), *products])})"
+    return weighted_sum_sql(bundle.terms, bundle.model.weights, bundle.model.intercept)
 
 
 def score_column(bundle: Bundle) -> Column:
@@ -61,22 +60,20 @@ def decide_contacts(customers: DataFrame, bundles: Sequence[Bundle], keep: Seque
     The last two are null where the bundle has no threshold for the record's children group.
     """
     grouped = customers.withColumns({"_kept": F.struct(*keep), "group_name": children_group()})
-    scores = {f"_score_{place}": score_column(bundle) for place, bundle in enumerate(bundles)}
-
-    def outcome(bundle: Bundle, score: Column) -> Column:
-        threshold = F.lit(None).cast("double")
-        for group, cutoff in bundle.thresholds.items():
-            threshold = F.when(F.col("group_name") == group, cutoff).otherwise(threshold)
-        return F.struct(
-            F.lit(bundle.name).alias("bundle_name"),
-            score.alias("score"),
-            threshold.alias("threshold"),
-            selects(score, threshold, bundle.tolerance).cast("int").alias("contact"),
+    columns, outcomes = {}, []
+    for place, bundle in enumerate(bundles):
+        score, threshold = f"_score_{place}", f"_threshold_{place}"
+        columns |= {score: score_column(bundle), threshold: _group_threshold(bundle)}
+        outcomes.append(
+            F.struct(
+                F.lit(bundle.name).alias("bundle_name"),
+                F.col(score).alias("score"),
+                F.col(threshold).alias("threshold"),
+                F.expr(f"int({selects(score, threshold, bundle.tolerance)}) AS contact"),
+            )
         )
-
-    outcomes = F.array([outcome(bundle, F.col(name)) for bundle, name in zip(bundles, scores)])
     features = model_features(grouped, ["_kept", "group_name"], features_of(bundles))
-    return features.withColumns(scores).select("_kept.*", "group_name", F.inline(outcomes))
+    return features.withColumns(columns).select("_kept.*", "group_name", F.inline(F.array(outcomes)))
 
 
 def score_records(
@@ -98,7 +95,9 @@ def score_records(
     )
 
 
-def score_by_part(rows: DataFrame, part: str, bundles: Mapping[int, Sequence[Bundle]], keep: Sequence[str]) -> DataFrame:
+def score_by_part(
+    rows: DataFrame, part: str, bundles: Mapping[int, Sequence[Bundle]], keep: Sequence[str]
+) -> DataFrame:
     """Score each row with just the bundles listed for its value of the integer column ``part``.
 
     One scan serves the models of all folds. The result has the kept columns, ``model_name`` and ``score``.
@@ -117,3 +116,10 @@ def score_by_part(rows: DataFrame, part: str, bundles: Mapping[int, Sequence[Bun
     features = (name for listed in bundles.values() for bundle in listed for name in bundle.features)
     schema = rows.selectExpr(*keep, "string(NULL) AS model_name", "double(NULL) AS score").schema
     return rows.selectExpr(*dict.fromkeys([*keep, part, *features])).mapInArrow(score, schema)
+
+
+def _group_threshold(bundle: Bundle) -> Column:
+    threshold = F.lit(None).cast("double")
+    for group, cutoff in bundle.thresholds.items():
+        threshold = F.when(F.col("group_name") == group, cutoff).otherwise(threshold)
+    return threshold

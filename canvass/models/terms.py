@@ -21,16 +21,16 @@ class Term:
     cap: float | None = None
     take_log: bool = False
 
-    def sql(self) -> str:
-        """The input as SQL over the feature's column."""
+    def sql(self, weight: float = 1.0) -> str:
+        """The input times ``weight``, as SQL over the feature's column. It is never null."""
         if not self.spread:
             return "0D"
         value = f"coalesce({self.feature}, {sql_double(self.fill)})"
         if self.cap is not None:
             value = f"least({value}, {sql_double(self.cap)})"
         if self.take_log:
-            value = f"log1p({value})"
-        return f"(({value} - {sql_double(self.mean)}) / {sql_double(self.spread)})"
+            value = f"coalesce(log1p({value}), double('nan'))"
+        return f"(({value} - {sql_double(self.mean)}) * {sql_double(weight / self.spread)})"
 
     def apply(self, values: np.ndarray) -> np.ndarray:
         """The same for an array, in which NaN stands for a missing value."""
@@ -44,6 +44,16 @@ class Term:
         return (values - self.mean) / self.spread
 
 
+def inputs_sql(terms: Sequence[Term]) -> str:
+    """SQL for the array of the terms' inputs."""
+    return f"array({', '.join(term.sql() for term in terms)})"
+
+
+def weighted_sum_sql(terms: Sequence[Term], weights: Sequence[float], start: float = 0.0) -> str:
+    """SQL for ``start`` plus the weighted sum of the terms' inputs."""
+    return f"({' + '.join([sql_double(start), *map(Term.sql, terms, weights)])})"
+
+
 def apply_terms(terms: Sequence[Term], features: np.ndarray) -> np.ndarray:
     """Model inputs for a matrix with one row per term and one column per customer."""
     return np.array([term.apply(values) for term, values in zip(terms, features, strict=True)])

@@ -83,30 +83,38 @@ class TrainingSets:
         task = F.floor((F.col("member").cast("bigint") * tasks + hash_bucket(tasks, 0, "row_id")) / len(keys))
 
         def split(batch: pa.RecordBatch) -> Iterator[Any]:
-            members = batch["member"].to_numpy()
-            for member in np.unique(members):
-                own = batch.filter(members == member)
+            for member, own in by_member(batch):
                 z = apply_terms(terms[member], matrix([own[name] for name in features]))
                 ids, y = own["row_id"].to_numpy(), own["response"].to_numpy()
                 yield convert(SimpleNamespace(key=keys[member], ids=ids, y=y, z=z))
 
-        placed = self._members(keys).repartitionById(tasks, task.cast("int"))
+        placed = self.members(keys).repartitionById(tasks, task.cast("int"))
         return RowBlocks(placed.sortWithinPartitions("member", "row_id"), split)
 
     def sample_inputs(self, seeds: Mapping[SetKey, int], size: int) -> dict[SetKey, np.ndarray]:
         """For each set that has a seed, the model inputs of a sample of at most ``size`` of its rows."""
         keys = sorted(seeds)
         seed = F.get(F.lit([seeds[key] for key in keys]), "member")
-        drawn = draw_per_key(self._members(keys), ["member"], size, "row_id", seed).toArrow().sort_by("draw_no")
+        drawn = draw_per_key(self.members(keys), ["member"], size, "row_id", seed).toArrow().sort_by("draw_no")
         members, values = drawn["member"].to_numpy(), matrix([drawn[name] for name in self.features])
         return {
             key: apply_terms(self[key].terms(self.features), values[:, members == member])
             for member, key in enumerate(keys)
         }
 
-    def _members(self, keys: Sequence[SetKey]) -> DataFrame:
-        """Each row once for every listed set that trains on it; ``member`` is the set's place in the list."""
+    def members(self, keys: Sequence[SetKey], left_out: bool = False) -> DataFrame:
+        """Each row once for every listed set that trains on it, or else that has it ``left_out``.
+
+        ``member`` is the set's place in the list.
+        """
         listed = [(member, *key) for member, key in enumerate(keys)]
         sets = small_table(self.rows.sparkSession, listed, "member int, scope int, left_out int")
-        joined = self.rows.join(F.broadcast(sets), "scope").where("fold != left_out")
+        joined = self.rows.join(F.broadcast(sets), "scope").where("fold = left_out" if left_out else "fold != left_out")
         return joined.selectExpr("member", "row_id", "response", *self.features)
+
+
+def by_member(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """A batch of ``TrainingSets.members``, set by set."""
+    members = batch["member"].to_numpy()
+    for member in np.unique(members).tolist():
+        yield member, batch.filter(members == member)

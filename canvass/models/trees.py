@@ -1,0 +1,127 @@
+"""Growing a task's share of a forest on its shard, one level of many trees at a time."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
+from typing import Any
+
+import numpy as np
+
+from canvass.models.predictors import TreeModel
+
+TREES = 200
+
+# Trees grow together until their sampled rows add up to about this many, which a core's cache holds.
+_ROWS_AT_ONCE = 100_000
+
+# A row counts as its number of draws plus this fraction, so one histogram gives both draws and rows.
+_ONE_ROW = 2.0**-24
+
+
+@dataclass(frozen=True)
+class ForestShape:
+    """A forest's ``trees``, their ``depth``, the least rows in a leaf, and the features ``tried`` per split."""
+
+    trees: int
+    depth: float
+    min_leaf: int
+    tried: int
+
+    @classmethod
+    def of(cls, params: Mapping[str, Any], features: int) -> ForestShape:
+        """Read search parameters, in which ``features`` is "sqrt" or a share and ``depth`` may be "unlimited"."""
+        tried = math.sqrt(features) if params["features"] == "sqrt" else params["features"] * features
+        depth = math.inf if params["depth"] == "unlimited" else params["depth"]
+        return cls(params.get("trees", TREES), depth, params["min_leaf"], max(1, int(tried)))
+
+
+def grow_trees(
+    bins: np.ndarray,
+    labels: np.ndarray,
+    class_weights: Sequence[float],
+    shape: ForestShape,
+    count: int,
+    random: np.random.Generator,
+) -> Iterator[TreeModel]:
+    """``count`` trees in batches, each tree on its own bootstrap of the columns of ``bins``."""
+    rows = len(labels)
+    at_once = max(1, _ROWS_AT_ONCE // rows)
+    for grown in range(0, count, at_once):
+        samples = random.integers(rows, size=(min(at_once, count - grown), rows))
+        draws = np.array([np.bincount(sample, minlength=rows) for sample in samples])
+        yield _grow(bins, labels, draws, np.array(class_weights), shape, random)
+
+
+def _grow(
+    bins: np.ndarray,
+    labels: np.ndarray,
+    draws: np.ndarray,
+    class_weights: np.ndarray,
+    shape: ForestShape,
+    random: np.random.Generator,
+) -> TreeModel:
+    """``node``, ``row`` and ``amount`` have one entry per tree and drawn row that has not reached a leaf yet."""
+    node, row = np.nonzero(draws)
+    amount, tree = draws[node, row] + _ONE_ROW, np.arange(len(draws))
+    levels, numbered = [], 0
+    while width := len(tree):
+        totals = np.bincount(2 * node + labels[row], amount, 2 * width).reshape(width, 2)
+        is_open = totals.all(axis=1) & (totals.sum(axis=1) % 1 >= 2 * shape.min_leaf * _ONE_ROW)
+        feature, cut = np.full(width, -1, dtype=np.int32), np.zeros(width, dtype=np.uint8)
+        if len(levels) < shape.depth and is_open.any():
+            inside = np.flatnonzero(is_open[node])
+            entries = (is_open.cumsum() - 1)[node[inside]], row[inside], amount[inside]
+            offered = random.random((len(bins), is_open.sum())).argsort(axis=0)[: shape.tried]
+            feature[is_open], cut[is_open] = _best_splits(bins, labels, entries, offered, class_weights, shape.min_leaf)
+
+        splits = feature >= 0
+        left = 2 * (splits.cumsum() - 1)
+        children = np.where(splits[:, None], width + left[:, None] + [0, 1], np.arange(width)[:, None])
+        weighted = np.floor(totals) * class_weights
+        cover = weighted.sum(axis=1)
+        levels.append((tree, feature, cut, numbered + children, weighted[:, 1] / cover / shape.trees, cover))
+
+        moving = np.flatnonzero(splits[node])
+        node, row, amount = node[moving], row[moving], amount[moving]
+        node = left[node] + (bins.take(feature[node] * len(labels) + row) >= cut[node])
+        tree, numbered = tree[splits].repeat(2), numbered + width
+
+    tree, feature, cut, children, value, cover = map(np.concatenate, zip(*levels))
+    order = tree.argsort(kind="stable")
+    place = order.argsort().astype(np.int32)
+    roots = place[: len(draws)]
+    return TreeModel(0.0, roots, feature[order], cut[order], place[children[order]], value[order], cover[order])
+
+
+def _best_splits(
+    bins: np.ndarray,
+    labels: np.ndarray,
+    entries: tuple[np.ndarray, np.ndarray, np.ndarray],
+    offered: np.ndarray,
+    class_weights: np.ndarray,
+    min_leaf: int,
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per node the offered feature and first right-hand bin that lower the Gini impurity most; -1 for none."""
+    (node, row, amount), width = entries, offered.shape[1]
+    cell = np.intp(width) * labels[row] + node
+    best_gain, best_feature, best_cut = np.zeros(width), np.full(width, -1), np.zeros(width, dtype=int)
+    bin_count = int(bins.max()) + 1
+    for feature in offered:
+        own_bin = bins.take((feature * len(labels)).take(node) + row)
+        below = np.bincount(np.intp(2 * width) * own_bin + cell, amount, bin_count * 2 * width).reshape(-1, 2, width)
+        for earlier, later in zip(below, below[1:]):
+            later += earlier
+        negatives, positives = below.swapaxes(0, 1)
+        weight = class_weights[0] * negatives + class_weights[1] * positives
+        rows = negatives + positives
+        rows -= np.floor(rows)
+        allowed = np.minimum(rows, rows[-1] - rows) >= min_leaf * _ONE_ROW
+        imbalance = np.square(positives * negatives[-1] - negatives * positives[-1])
+        gain = allowed * imbalance / (weight * (weight[-1] - weight) + 1e-12)
+        highest = gain.max(axis=0)
+        better = np.flatnonzero(highest > best_gain)
+        best_gain[better], best_feature[better] = highest[better], feature[better]
+        best_cut[better] = gain[:, better].argmax(axis=0) + 1
+    return best_feature, best_cut

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import math
 import pickle
 from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
@@ -74,6 +75,9 @@ class RowBlocks:
             return sums
 
         def measure_all(blocks: Iterable[Any]) -> list[dict]:
+            # A worker collects garbage after each task; sparing its loaded modules halves a short pass.
+            if not gc.get_freeze_count():
+                gc.freeze()
             return [add({}, (part for block in blocks for part in measure(block)))]
 
         depth = max(1, math.ceil(math.log(max(1, self._blocks.getNumPartitions()), _FAN_IN)))

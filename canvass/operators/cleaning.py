@@ -6,7 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import IntegralType, StringType
 
 from canvass.functions.eligibility import (
     AGE_INELIGIBLE,
@@ -49,20 +49,20 @@ def eligible_customers(
 def with_profile_groups(customers: DataFrame) -> DataFrame:
     """Add ``profile_group``: the smallest id among the customers whose profiles are equal.
 
-    The response is no part of a profile, so look-alikes with conflicting labels share a group.
-    Profiles are compared by a SHA-256 digest that tells apart nulls in different columns.
+    The response is no part of a profile, so look-alikes with conflicting labels share a group. Only
+    profiles that several customers share are joined back, and a salt spreads a huge one over many tasks.
     """
     require_columns(customers, ["customer_id", *PROFILE_COLUMNS])
-    profile = F.expr(f"unhex(sha2(to_json(array({', '.join(f'string({c})' for c in PROFILE_COLUMNS)})), 256))")
-    salted = customers.withColumns({"_profile": profile, "_salt": customer_salt(customers)})
+    digest = _profile_digest(customers)
+    salted = customers.withColumns({**digest, "_salt": customer_salt(customers)})
     followers = (
-        salted.groupBy("_profile", "_salt")
+        salted.groupBy(*digest, "_salt")
         .agg(F.min("customer_id").alias("first"), F.max("customer_id").alias("last"))
-        .withColumn("_leader", F.min("first").over(Window.partitionBy("_profile")))
+        .withColumn("_leader", F.min("first").over(Window.partitionBy(*digest)))
         .where("last > _leader")
-        .select("_profile", "_salt", "_leader")
+        .select(*digest, "_salt", "_leader")
     )
-    return salted.join(followers, ["_profile", "_salt"], "left").selectExpr(
+    return salted.join(followers, [*digest, "_salt"], "left").selectExpr(
         *customers.columns, "coalesce(_leader, customer_id) AS profile_group"
     )
 
@@ -108,6 +108,18 @@ def funnel(raw: DataFrame, rules: Eligibility = Eligibility()) -> DataFrame:
     return records.agg(F.array(log).alias("log")).select(F.inline("log"))
 
 
+def _profile_digest(customers: DataFrame) -> dict[str, Column]:
+    """128 bits in two columns; among a trillion profiles the chance of any collision is about 1e-15.
+
+    A hash skips nulls, so it is also told which columns are null.
+    """
+    nulls = ", ".join(f"{name} IS NULL" for name in PROFILE_COLUMNS)
+    whole = [name for name in PROFILE_COLUMNS if isinstance(customers.schema[name].dataType, IntegralType)]
+    others = ", ".join(name for name in PROFILE_COLUMNS if name not in whole)
+    profile = f"array({nulls}), array({', '.join(whole)}), {others}"
+    return {f"_digest_{half}": F.expr(f"xxhash64({half}, {profile})") for half in (1, 2)}
+
+
 def _enrolled(records: DataFrame) -> Column:
     written = F.col("dt_customer")
     is_text = isinstance(records.schema["dt_customer"].dataType, StringType)

@@ -38,6 +38,10 @@ def has_negative_count() -> Column:
 
 
 def require_finite(frame: DataFrame, columns: Iterable[str], what: str) -> DataFrame:
-    """The same rows, from a plan that fails on meeting NaN or an infinity in the columns. Null passes."""
+    """The same rows, from a plan that fails on meeting NaN or an infinity in the columns. Null passes.
+
+    The check is a one-row generator because Spark would push a filter down and compute every column twice.
+    """
     largest = f"greatest(0D, {', '.join(f'abs({name})' for name in columns)})"
-    return frame.where(f"assert_true({largest} < double('inf'), '{what} must be finite') IS NULL")
+    check = f"assert_true({largest} < double('inf'), '{what} must be finite')"
+    return frame.selectExpr("*", f"explode(array({check})) AS _checked").drop("_checked")

@@ -17,9 +17,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from canvass.functions.numeric import sql_double
 from canvass.functions.rates import TOLERANCE, gap_between_groups, ratio_between_groups
 from canvass.operators.quantiles import interpolated_quantile
 from canvass.operators.ranking import score_curve, with_budget
+from canvass.parallel import side_by_side
 from canvass.schema import require_columns
 from canvass.sources.scratch import materialize
 
@@ -36,9 +38,9 @@ _SELECTED = "(running_positives + running_negatives)"
 _ROWS = "(total_positives + total_negatives)"
 
 
-def selects(score: Column, threshold: Column, tolerance: float = TOLERANCE) -> Column:
-    """Whether a group's threshold selects a score. A threshold above 1 selects nobody."""
-    return (threshold <= 1) & (score >= threshold - tolerance)
+def selects(score: str, threshold: str, tolerance: float = TOLERANCE) -> str:
+    """SQL for whether a group's threshold selects a score. A threshold above 1 selects nobody."""
+    return f"({threshold} <= 1 AND {score} >= {threshold} - {sql_double(tolerance)})"
 
 
 @dataclass(frozen=True)
@@ -55,20 +57,36 @@ class Policies:
         cutoffs = self.thresholds.groupBy(*self.keys).agg(
             F.max("global_threshold").alias("global_threshold"), _by_group("threshold").alias("by_group")
         )
-        own = F.try_element_at("by_group", F.col("group_name"))
-        return rows.join(cutoffs, list(self.keys), "left").select(
+        own = "try_element_at(by_group, group_name)"
+        return rows.join(cutoffs, list(self.keys), "left").selectExpr(
             *rows.columns,
             "global_threshold",
-            own.alias("group_threshold"),
-            selects(F.col("score"), own).cast("int").alias("policy_pred"),
-            F.expr("int(score >= global_threshold) AS global_pred"),
+            f"{own} AS group_threshold",
+            f"int({selects('score', own)}) AS policy_pred",
+            "int(score >= global_threshold) AS global_pred",
         )
 
-    def decide(self, rows: DataFrame) -> DataFrame:
-        """As ``apply``, with ``top20_pred`` for the fixed budget that policies are compared against."""
-        budgeted = with_budget(rows, self.keys, "customer_id")
-        decided = self.apply(budgeted).withColumn("top20_pred", F.col("in_budget").cast("int"))
-        return decided.drop("budget_rank", "in_budget")
+    def diagnose(self, rows: DataFrame) -> DataFrame:
+        """Per policy, the parity that it reached on validation beside the parity that it keeps on other rows."""
+        fitted = self.thresholds.groupBy(*self.keys, "status", "alpha").agg(
+            F.sum("validation_rows").alias("validation_rows"), F.max("selection_rate_ratio").alias("validation_ratio")
+        )
+        tested = (
+            self.apply(rows)
+            .groupBy(*self.keys, "group_name")
+            .agg(F.count("*").alias("size"), F.avg("policy_pred").alias("rate"))
+            .groupBy(*self.keys)
+            .agg(
+                F.expr("sum(if(rate IS NULL, 0, size)) AS test_rows"),
+                F.expr("sum(if(rate IS NULL, size, 0)) AS awaiting_review"),
+                F.expr("if(count(rate) > 1, try_divide(min(rate), max(rate)), NULL) AS test_ratio"),
+            )
+        )
+        return (
+            fitted.join(tested, list(self.keys), "left")
+            .withColumn("parity_holds", F.col("test_ratio") + TOLERANCE >= self.parity_floor)
+            .fillna({"test_rows": 0, "awaiting_review": 0, "parity_holds": False})
+        )
 
     def records(self) -> DataFrame:
         """One self-contained record per policy, with its thresholds, its status and its whole grid."""
@@ -98,37 +116,45 @@ def fit_policies(rows: DataFrame, keys: Sequence[str], parity_floor: float = PAR
     if not 0 < parity_floor <= 1:
         raise ValueError(f"The parity floor must be above 0 and at most 1, not {parity_floor}")
     require_columns(rows, [*keys, "score", "response", "group_name"])
-    steps = materialize(_trace_blends(rows, keys))
-
-    feasible = F.col("selection_rate_ratio") + TOLERANCE >= parity_floor
-    first_feasible = F.min(F.when(feasible, F.col("step"))).over(Window.partitionBy(*keys))
-    status = (
-        F.when(F.col("chosen").isNotNull(), ACHIEVED)
-        .when(F.col("groups") == 1, ONE_GROUP)
-        .otherwise(NOT_ACHIEVED)
-    )
-    thresholds = (
-        steps.withColumn("chosen", first_feasible)
-        .where("step = coalesce(chosen, 0)")
-        .select(
-            *keys,
-            "group_name",
-            status.alias("status"),
-            "alpha",
-            "global_threshold",
-            "quantile_threshold",
-            "threshold",
-            "validation_rows",
-            "selection_rate",
-            "selection_rate_ratio",
-            "f1",
-            "target_rate",
-        )
+    first_feasible = f"min(if(selection_rate_ratio + {TOLERANCE} >= {sql_double(parity_floor)}, step, NULL))"
+    chosen = F.expr(first_feasible).over(Window.partitionBy(*keys))
+    steps = materialize(_trace_blends(rows, keys).withColumn("chosen", chosen))
+
+    thresholds = steps.where("step = coalesce(chosen, 0)").selectExpr(
+        *keys,
+        "group_name",
+        f"if(chosen IS NOT NULL, '{ACHIEVED}', if(groups = 1, '{ONE_GROUP}', '{NOT_ACHIEVED}')) AS status",
+        "alpha",
+        "global_threshold",
+        "quantile_threshold",
+        "threshold",
+        "validation_rows",
+        "selection_rate",
+        "selection_rate_ratio",
+        "f1",
+        "target_rate",
     )
     grid = steps.select(*keys, "step", "alpha", "f1", "contact_fraction", "selection_rate_ratio", "parity_gap")
     return Policies(tuple(keys), thresholds, grid.distinct(), parity_floor)
 
 
+def fit_and_decide(
+    validation: DataFrame, test: DataFrame, keys: Sequence[str], parity_floor: float = PARITY_FLOOR
+) -> tuple[Policies, DataFrame]:
+    """The policies of the validation rows, and the test rows with their decisions under them.
+
+    The decisions include ``top20_pred``, the fixed budget that policies are compared against. It
+    needs no policy, so it is ranked meanwhile; the policies are stored before they meet a test row.
+    """
+    policies, budgeted = side_by_side(
+        validation.sparkSession,
+        lambda: fit_policies(validation, keys, parity_floor),
+        lambda: with_budget(test, keys, "customer_id"),
+    )
+    decided = policies.apply(budgeted).withColumn("top20_pred", F.col("in_budget").cast("int"))
+    return policies, decided.drop("budget_rank", "in_budget")
+
+
 def require_known_groups(decided: DataFrame) -> None:
     """Raise a ValueError that names the groups for which a policy had no threshold."""
     unseen = decided.where("policy_pred IS NULL").select("group_name").distinct()
@@ -162,8 +188,13 @@ def _best_f1(curve: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _trace_blends(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key, group and alpha step: the threshold, whom it selects, and the step's overall figures."""
+def _blend(alpha: str) -> str:
+    """SQL for a group's threshold at this alpha."""
+    return f"if(target_rate = 0, global_threshold, (1 - {alpha}) * global_threshold + {alpha} * quantile_threshold)"
+
+
+def _with_blend_ends(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each group's score curve, with the ``global_threshold`` and the group's ``quantile_threshold``."""
     group_keys = [*keys, "group_name"]
     # Every row counts once in its group and once in the pool, so one sort yields all curves.
     doubled = rows.selectExpr(
@@ -178,42 +209,52 @@ def _trace_blends(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.expr(f"{_ROWS} - {_SELECTED} + positives + negatives"),
         F.expr(f"(1 - target_rate) * ({_ROWS} - 1)"),
     )
-    equal_share = (
-        F.when(F.col("target_rate") == 0, F.col("global_threshold"))
-        .when(F.col("target_rate") == 1, 0.0)
-        .otherwise(quantile)
-    )
-    blend = "if(target_rate = 0, global_threshold, (1 - alpha) * global_threshold + alpha * quantile_threshold)"
-    blends = materialize(
+    equal_share = F.coalesce(F.expr("CASE target_rate WHEN 0 THEN global_threshold WHEN 1 THEN 0 END"), quantile)
+    ends = (
         by_group.join(materialize(overall), list(keys))
         .groupBy(*group_keys, "global_threshold", "target_rate")
         .agg(equal_share.alias("quantile_threshold"))
-        .withColumn("step", F.expr(f"explode(sequence(0, {ALPHA_STEPS}))"))
-        .withColumn("alpha", F.col("step") / ALPHA_STEPS)
-        .withColumn("threshold", F.expr(blend))
     )
+    return by_group.join(materialize(ends), group_keys)
+
 
-    chosen = selects(F.col("score"), F.col("threshold")).cast("int")
-    step = Window.partitionBy(*keys, "step")
-    selected = F.sum("selected").over(step)
-    f1 = F.try_divide(2 * F.sum("tp").over(step), F.sum("responders").over(step) + selected)
+def _trace_blends(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key, group and alpha step: the threshold, whom it selects, and the step's overall figures.
+
+    Scores are counted by the set of steps that select them, one bit per step, so they are not
+    repeated for every step. A group has only about as many such sets as there are steps.
+    """
+    group = [*keys, "group_name", "global_threshold", "target_rate", "quantile_threshold"]
+    thresholds = (_blend(sql_double(step / ALPHA_STEPS)) for step in range(ALPHA_STEPS + 1))
+    selecting = " + ".join(f"if({selects('score', own)}, {2**step}, 0)" for step, own in enumerate(thresholds))
+
+    same_step = Window.partitionBy(*keys, "step")
+    counts = ("validation_rows", "responders", "selected", "tp")
+    totals = {f"all_{name}": F.sum(name).over(same_step) for name in counts}
+    comparisons = {
+        "groups": F.count("*").over(same_step),
+        "selection_rate_ratio": ratio_between_groups("selection_rate", same_step),
+        "parity_gap": gap_between_groups("selection_rate", same_step),
+    }
     return (
-        by_group.join(blends, group_keys)
-        .groupBy(*blends.columns)
+        _with_blend_ends(rows, keys)
+        .groupBy(*group, F.expr(f"{selecting} AS steps"))
+        .agg(F.expr("sum(positives + negatives) AS size"), F.expr("sum(positives) AS positives"))
+        .repartition(*keys)
+        .selectExpr("*", f"explode(sequence(0, {ALPHA_STEPS})) AS step")
+        .groupBy(*group, "step")
         .agg(
-            F.expr("sum(positives + negatives) AS validation_rows"),
-            F.sum("positives").alias("responders"),
-            F.sum(chosen * F.expr("positives + negatives")).alias("selected"),
-            F.sum(chosen * F.col("positives")).alias("tp"),
+            F.expr("sum(size) AS validation_rows"),
+            F.expr("sum(positives) AS responders"),
+            F.expr("sum(getbit(steps, step) * size) AS selected"),
+            F.expr("sum(getbit(steps, step) * positives) AS tp"),
         )
-        .withColumn("selection_rate", F.expr("selected / validation_rows"))
-        .withColumns(
-            {
-                "groups": F.count("*").over(step),
-                "f1": F.coalesce(f1, F.lit(0.0)),
-                "contact_fraction": selected / F.sum("validation_rows").over(step),
-                "selection_rate_ratio": ratio_between_groups("selection_rate", step),
-                "parity_gap": gap_between_groups("selection_rate", step),
-            }
+        .selectExpr("*", f"step / {ALPHA_STEPS} AS alpha", "selected / validation_rows AS selection_rate")
+        .withColumns({**totals, **comparisons})
+        .selectExpr(
+            "*",
+            f"{_blend('alpha')} AS threshold",
+            "coalesce(try_divide(2 * all_tp, all_responders + all_selected), 0) AS f1",
+            "all_selected / all_validation_rows AS contact_fraction",
         )
     )

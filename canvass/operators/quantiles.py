@@ -1,83 +1,156 @@
-"""Exact quantiles without gathering a key's values in one task, as Spark's ``percentile`` does."""
+"""Exact quantiles without gathering a key's values in one task, as Spark's ``percentile`` does.
+
+A first scan counts the values in narrow bands, which shows in which band each wanted rank lies.
+Every further scan looks only inside the bands that are still open, and counts them in finer parts.
+Two or three scans do for any table. Only counts are shuffled, so a crowded key or band skews no
+task, and only the parts that hold a wanted rank are collected.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from canvass.functions.numeric import double_array
-from canvass.operators.running import running_totals
-from canvass.sources.scratch import materialize
+from canvass.functions.numeric import sql_double
+from canvass.sources.scratch import collect_at_most
+from canvass.sources.tables import small_table
 
 QUARTILES = (0.25, 0.5, 0.75)
+MAX_RANKS = 1_000_000
+PARTS_PER_SCAN = 65_536
 
 # Bands are about 0.2% wide, and all doubles together fall into fewer than a million of them.
-_BAND = "rint(signum(value) * log1p(abs(value)) * 512)"
+_BAND = "int(rint(signum(value) * least(log1p(abs(value)), 710) * 512))"
 
 
-def interpolated_quantile(value: Column, rows_up_to: Column, position: Column) -> Column:
-    """Aggregate: the value at a fractional ``position``, counted from 0 among sorted values.
+@dataclass(frozen=True)
+class OrderStatistics:
+    """How many of a key's values are ``known`` and ``missing``, and the known values ``at`` some ranks."""
 
-    ``rows_up_to`` is the number of values that are at most this row's.
-    """
-    lower = F.min(F.when(rows_up_to > F.floor(position), value))
-    upper = F.min(F.when(rows_up_to > F.ceil(position), value))
-    return F.when(lower == upper, lower).otherwise(lower + (upper - lower) * F.min(position % 1))
+    known: int
+    missing: int
+    at: dict[int, float] = field(default_factory=dict)
 
+    def quantile(self, level: float) -> float:
+        """The linearly interpolated quantile of the known values."""
+        return _interpolate(self.at.__getitem__, level * (self.known - 1))
 
-def exact_quantiles(
+    def filled_quantile(self, level: float, fill: float) -> float:
+        """The quantile that the values would have if ``fill`` stood in for every missing one."""
+
+        def filled_at(rank: int) -> float:
+            return min(max(fill, self.at.get(rank - self.missing, -math.inf)), self.at.get(rank, math.inf))
+
+        return _interpolate(filled_at, level * (self.known + self.missing - 1))
+
+
+def order_statistics(
     rows: DataFrame,
     keys: Sequence[str],
     levels: Sequence[float],
     value: str = "value",
     weight: str | None = None,
+    filled_levels: Sequence[float] = (),
+) -> dict[tuple, OrderStatistics]:
+    """For each key that has values, what it takes to give its quantiles at the levels.
+
+    ``weight`` names a column that says how often a row counts. Null and NaN are missing values.
+    Keys must not be null.
+    """
+    banded = (
+        rows.selectExpr(*keys, f"nanvl(double({value}), NULL) AS value", f"bigint({weight or 1}) AS weight")
+        .where("weight > 0")
+        .selectExpr("*", f"{_BAND} AS band")
+    )
+    positions = [f"{sql_double(level)} * (known - 1)" for level in levels]
+    for level in filled_levels:
+        positions += [f"{sql_double(level)} * (known + missing - 1) - {shift}" for shift in ("0", "missing")]
+
+    def locate(parts: DataFrame, *extra: str) -> list:
+        holding = parts.where("band IS NOT NULL AND rank >= below AND rank < below + size")
+        described = holding.selectExpr(*keys, "band", "low", "high", "below", "size", "rank", *extra)
+        return collect_at_most(described, MAX_RANKS, "ranks over all keys and levels")
+
+    located = locate(_bands_with_ranks(banded, keys, positions), "known", "missing")
+    found = {row[: len(keys)]: OrderStatistics(row.known, row.missing) for row in located}
+    while True:
+        spans = defaultdict(list)
+        for row in located:
+            key, (band, low, high, below, size, rank, *_) = row[: len(keys)], row[len(keys) :]
+            if low == high or rank == below:
+                found[key].at[rank] = low
+            else:
+                spans[*key, band, low, high, below, size].append(rank)
+        if not spans:
+            return found
+        located = locate(_finer_parts_with_ranks(banded, keys, spans))
+
+
+def exact_quantiles(
+    rows: DataFrame, keys: Sequence[str], levels: Sequence[float], value: str = "value", weight: str | None = None
 ) -> DataFrame:
-    """Per key, ``quantiles``: an array with the linearly interpolated quantile at each level.
+    """For each key that has values, ``quantiles``: an array with the interpolated quantile at each level."""
+    found = order_statistics(rows, keys, levels, value, weight)
+    records = [(*key, [own.quantile(level) for level in levels]) for key, own in found.items()]
+    return small_table(rows.sparkSession, records, _keyed_schema(rows, keys, "quantiles array<double>"))
+
 
-    ``weight`` names a column that says how often a row counts. Null values are skipped, and a key
-    without values gives no row. Keys must not be null.
+def interpolated_quantile(value: Column, rows_up_to: Column, position: Column) -> Column:
+    """Aggregate over values that are counted up already: the one at a fractional ``position``, from 0.
 
-    A first scan counts the values in narrow bands, which shows where each quantile lies. A second
-    scan keeps only those bands, so usually a tiny part of the rows is ever shuffled or sorted. A
-    crowded band costs more, but is still spread over many tasks.
+    ``rows_up_to`` is the number of values that are at most this row's.
     """
-    banded = (
-        rows.selectExpr(*keys, f"double({value}) AS value", f"bigint({weight or 1}) AS weight")
-        .where("value IS NOT NULL AND weight > 0")
-        .withColumn("band", F.expr(_BAND))
+    lower = F.min(F.when(rows_up_to > F.floor(position), value))
+    upper = F.min(F.when(rows_up_to > F.ceil(position), value))
+    return F.when(lower == upper, lower).otherwise(lower + (upper - lower) * F.min(position % 1))
+
+
+def _interpolate(value_at: Callable[[int], float], position: float) -> float:
+    lower, upper = value_at(math.floor(position)), value_at(math.ceil(position))
+    return lower if lower == upper else lower + (upper - lower) * float(position % 1)
+
+
+def _keyed_schema(rows: DataFrame, keys: Sequence[str], others: str) -> str:
+    types = dict(rows.dtypes)
+    return ", ".join([*(f"{key} {types[key]}" for key in keys), others])
+
+
+def _count_parts(values: DataFrame, keys: Sequence[str], part: str) -> DataFrame:
+    """Per key and part its ``size`` and extremes, and how many of the key's values lie ``below`` it."""
+    so_far = Window.partitionBy(*keys).orderBy(F.asc_nulls_last(part)).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        values.groupBy(*keys, part)
+        .agg(F.expr("sum(weight) AS size"), F.expr("min(value) AS low"), F.expr("max(value) AS high"))
+        .withColumn("below", F.sum("size").over(so_far) - F.col("size"))
     )
-    band_keys = [*keys, "band"]
 
+
+def _bands_with_ranks(banded: DataFrame, keys: Sequence[str], positions: Sequence[str]) -> DataFrame:
     whole_key = Window.partitionBy(*keys)
-    wanted = materialize(
-        banded.groupBy(band_keys)
-        .agg(F.sum("weight").alias("size"))
-        .withColumns(
-            {
-                "below": F.sum("size").over(whole_key.orderBy("band")) - F.col("size"),
-                "last": F.sum("size").over(whole_key) - 1,
-            }
-        )
-        .select("*", F.posexplode(double_array(levels)).alias("place", "level"))
-        .withColumn("position", F.col("level") * F.col("last"))
-        .where("ceil(position) >= below AND floor(position) < below + size")
-        .select(*band_keys, "place", "position", "below")
+    counts = {"known": "sum(if(band IS NULL, 0, size))", "missing": "sum(if(band IS NULL, size, 0))"}
+    return (
+        _count_parts(banded, keys, "band")
+        .withColumns({name: F.expr(count).over(whole_key) for name, count in counts.items()})
+        .selectExpr("*", f"explode(array({', '.join(positions)})) AS position")
+        .selectExpr("*", "explode(array(floor(position), ceil(position))) AS rank")
     )
 
-    candidates = (
-        banded.join(wanted, band_keys, "semi")
-        .groupBy(*band_keys, "value")
-        .agg(F.sum("weight").alias("weight"))
-    )
-    quantile = interpolated_quantile(F.col("value"), F.expr("below + running_weight"), F.col("position"))
+
+def _finer_parts_with_ranks(banded: DataFrame, keys: Sequence[str], spans: Mapping[tuple, list[int]]) -> DataFrame:
+    """A span that holds few values is counted value by value, and a crowded one in equal parts."""
+    columns = "band int, start double, end double, passed bigint, crowd bigint, ranks array<bigint>, span int"
+    records = [(*span, sorted(set(ranks)), number) for number, (span, ranks) in enumerate(spans.items())]
+    # There are at most MAX_RANKS spans.
+    wanted = F.broadcast(small_table(banded.sparkSession, records, _keyed_schema(banded, keys, columns)))
+    part = f"if(crowd <= {PARTS_PER_SCAN}, value, floor((value - start) / (end - start) * {PARTS_PER_SCAN}))"
+    inside = banded.join(wanted, [*keys, "band"]).where("value BETWEEN start AND end")
     return (
-        running_totals(candidates, band_keys, ["value"], ["weight"])
-        .join(wanted, band_keys)
-        .groupBy(*keys, "place")
-        .agg(quantile.alias("quantile"))
-        .groupBy(*keys)
-        .agg(F.expr("sort_array(collect_list(struct(place, quantile))).quantile AS quantiles"))
-        .where("size(quantiles) > 0")
+        _count_parts(inside.selectExpr("*", f"{part} AS part"), ["span"], "part")
+        .join(wanted, "span")
+        .selectExpr(*keys, "band", "low", "high", "passed + below AS below", "size", "explode(ranks) AS rank")
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from canvass.functions.numeric import nan_to_null
 from canvass.operators.fingerprints import file_fingerprints
-from canvass.operators.ingest import accepted_records, file_report, judge_lines, refused_lines
+from canvass.operators.ingest import ACCEPTED, RECORD_COLUMNS, accepted_records, file_report, judge_lines, typed_lines
 from canvass.schema import SNAPSHOT_COLUMNS, require_columns
 from canvass.sources.deliveries import read_delivered_lines
 from canvass.sources.keyed_table import KeyedTable
@@ -20,11 +20,16 @@ def load_lines(lines: DataFrame, output: Output) -> DataFrame:
 
     Records, quarantine and the list of files are one release, so a file is loaded wholly or not at all.
     """
-    judged = judge_lines(lines.join(_known_files(output), "file_name", "anti"))
+    typed = typed_lines(judge_lines(lines.join(_known_files(output), "file_name", "anti")))
+    table = F.when(F.isnull("reason"), "headers").when(F.col("reason") == ACCEPTED, "records").otherwise("quarantine")
+    columns = {
+        "records": RECORD_COLUMNS,
+        "headers": ["file_name", "line_text", "header_ok"],
+        "quarantine": ["file_name", "line_no", "line_text", "reason"],
+    }
     with output.publish() as release:
-        release.write_tables(
-            {"records": accepted_records(judged), "quarantine": refused_lines(judged), "files": file_report(judged)}
-        )
+        stored = release.write_routed(typed.withColumnRenamed("verdict", "reason"), table, columns)
+        release.write_table("files", file_report(stored.withColumnRenamed("reason", "verdict")))
     return read_across(list(output.releases()), "records").drop("line_no")
 
 
@@ -76,5 +81,5 @@ def snapshot_delivery_merge(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def _known_files(output: Output) -> DataFrame:
-    releases = [release for release in output.releases() if "files" in release.schemas]
+    releases = [release for release in output.releases() if "files" in release.tables]
     return read_across(releases, "files") if releases else small_table(output.spark, [], "file_name string")

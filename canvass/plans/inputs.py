@@ -6,6 +6,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from canvass.functions.eligibility import Eligibility
 from canvass.functions.features import MODEL_FEATURES, SEGMENT_FEATURES
 from canvass.functions.groups import ATTRIBUTE_SOURCES, ATTRIBUTES
 from canvass.models.training import TrainingSets, training_rows
@@ -28,9 +29,10 @@ def read_customers(spark: SparkSession, data_dir: str, columns: Iterable[str] =
     return eligible_customers(read_snapshot(spark, data_dir), columns)
 
 
-def read_grouped_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_grouped_customers(spark: SparkSession, data_dir: str, rules: Eligibility = Eligibility()) -> DataFrame:
     """The eligible customers with their profile, ``response`` and ``profile_group``."""
-    return with_profile_groups(read_customers(spark, data_dir, [*PROFILE_COLUMNS, "response"]))
+    raw = read_snapshot(spark, data_dir)
+    return with_profile_groups(eligible_customers(raw, [*PROFILE_COLUMNS, "response"], rules))
 
 
 def read_audited_customers(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:

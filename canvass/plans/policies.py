@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +10,16 @@ from pyspark.sql import functions as F
 from canvass.functions.groups import ATTRIBUTE_SOURCES, audit_attributes, children_group
 from canvass.operators import evaluation, fairness, score_logs
 from canvass.operators.bootstrap import bootstrap_intervals
-from canvass.operators.policy import PARITY_FLOOR, Policies, f1_thresholds, fit_policies, require_known_groups
+from canvass.operators.policy import (
+    PARITY_FLOOR,
+    Policies,
+    f1_thresholds,
+    fit_and_decide,
+    fit_policies,
+    require_known_groups,
+)
 from canvass.operators.quantiles import QUARTILES, exact_quantiles
+from canvass.operators.ranking import roc_pr_curves
 from canvass.parallel import side_by_side
 from canvass.plans.inputs import read_customers, read_grouped_customers
 from canvass.schema import OUTER_TEST, POLICY_VALIDATION
@@ -74,6 +82,17 @@ def frozen_policy_decisions(
     return decisions
 
 
+def policy_diagnostics(spark: SparkSession, data_dir: str, parity_floor: float = PARITY_FLOOR) -> DataFrame:
+    """Per fold and model, whether the parity reached on the validation rows still holds on the test rows."""
+    log = _log(spark, data_dir)
+    return _policies(log, parity_floor).diagnose(_rows(log, OUTER_TEST))
+
+
+def pooled_roc_pr_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every point of each model's ROC and precision-recall curves over the test rows of all folds."""
+    return roc_pr_curves(_rows(_log(spark, data_dir), OUTER_TEST), _MODEL)
+
+
 def outer_fold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per fold and model, how its own frozen policy does on the test rows."""
     return evaluation.decision_metrics(_adjusted_decisions(_log(spark, data_dir)), _POLICY, "policy_pred")
@@ -143,8 +162,9 @@ def fold_fairness_audit(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def cluster_bootstrap_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model, 95% intervals of six pooled metrics from 400 resamples of whole profile groups."""
-    groups = read_grouped_customers(spark, data_dir).select("customer_id", "profile_group")
-    return bootstrap_intervals(_adjusted_decisions(_log(spark, data_dir)).join(groups, "customer_id"), "model_name")
+    log, groups = _log(spark, data_dir), read_grouped_customers(spark, data_dir).select("customer_id", "profile_group")
+    decided, stored = side_by_side(spark, lambda: _adjusted_decisions(log), lambda: materialize(groups))
+    return bootstrap_intervals(decided.join(stored, "customer_id"), "model_name")
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,7 +182,8 @@ def _policies(log: DataFrame, parity_floor: float = PARITY_FLOOR) -> Policies:
 
 
 def _all_decisions(log: DataFrame) -> DataFrame:
-    return _policies(log).decide(_rows(log, OUTER_TEST))
+    _, decided = fit_and_decide(_rows(log, POLICY_VALIDATION), _rows(log, OUTER_TEST), _POLICY)
+    return decided
 
 
 def _decisions(log: DataFrame) -> DataFrame:
@@ -174,7 +195,7 @@ def _adjusted_decisions(log: DataFrame) -> DataFrame:
     return _policies(log).apply(_rows(log, OUTER_TEST)).where("policy_pred IS NOT NULL")
 
 
-def _with_audit_groups(spark: SparkSession, data_dir: str, decide) -> DataFrame:
+def _with_audit_groups(spark: SparkSession, data_dir: str, decide: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The decisions on eligible customers. A fold's income edges come from the customers it did not log."""
     log = _log(spark, data_dir)
 
@@ -184,7 +205,7 @@ def _with_audit_groups(spark: SparkSession, data_dir: str, decide) -> DataFrame:
         logged = log.groupBy("customer_id").agg(F.collect_set("fold").alias("logged"))
         unlogged = F.array_except(folds, F.coalesce("logged", F.array()))
         incomes = customers.join(logged, "customer_id", "left").select("income", F.explode(unlogged).alias("fold"))
-        return customers, materialize(exact_quantiles(incomes, ["fold"], QUARTILES, "income"))
+        return customers, exact_quantiles(incomes, ["fold"], QUARTILES, "income")
 
     decided, (customers, edges) = side_by_side(spark, lambda: decide(log), customers_and_edges)
     placed = decided.join(customers, "customer_id").join(edges, "fold", "left")

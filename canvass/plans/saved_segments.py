@@ -12,7 +12,7 @@ from canvass.segments.kmeans import customer_blocks, move_centres
 from canvass.segments.matrix import SegmentMatrix
 from canvass.segments.profiles import describe_segments, standardised_means
 from canvass.segments.quality import all_pairs, overlaps, quality_indices, silhouettes
-from canvass.segments.segmenter import Segmenter, assign, label, load_segmenters
+from canvass.segments.segmenter import Segmenter, assign, label, load_segmenters, memberships
 from canvass.sources.releases import Output
 from canvass.sources.scratch import materialize
 from canvass.sources.tables import read_table, small_table
@@ -40,7 +40,8 @@ def segment_centre_refresh(spark: SparkSession, data_dir: str, moves: int = REFR
         for segment, centre, size in zip(own.centres, moved[place].centres, moved[place].sizes)
         for term, coordinate in zip(own.terms, centre)
     ]
-    return small_table(spark, rows, "segmenter_name string, segment int, feature string, centre double, customers bigint")
+    schema = "segmenter_name string, segment int, feature string, centre double, customers bigint"
+    return small_table(spark, rows, schema)
 
 
 def segment_quality_indices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,8 +67,9 @@ def segment_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each saved segment in business units, with its response rate added afterwards."""
-    features = materialize(read_segment_features(spark, data_dir, ["response"]))
-    return describe_segments(assign(features, _segmenters(spark, data_dir), ["response", *SEGMENT_FEATURES]))
+    segmenters = _segmenters(spark, data_dir)
+    labelled = label(read_segment_features(spark, data_dir, ["response"]), segmenters, ["response", *SEGMENT_FEATURES])
+    return describe_segments(memberships(materialize(labelled), [own.name for own in segmenters]))
 
 
 def segment_z_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

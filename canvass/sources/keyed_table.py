@@ -46,7 +46,7 @@ class KeyedTable:
         """The last release that holds the whole table, and the releases after it."""
         pending = []
         for release in self.output.releases():
-            if "rows" in release.schemas:
+            if "rows" in release.tables:
                 return release, pending
             pending.append(release)
         return None, pending

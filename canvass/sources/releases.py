@@ -16,7 +16,7 @@ from contextlib import contextmanager
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from canvass.parallel import side_by_side
@@ -31,19 +31,36 @@ Pending = DataFrame | Callable[[], DataFrame]
 
 
 class Release(Folder):
-    """The files of one run. ``facts`` is a small JSON record that the run keeps about itself."""
+    """The files of one run.
 
-    def __init__(self, spark: SparkSession, path: str, facts: dict[str, Any], schemas: dict[str, Any]):
+    ``facts`` is a small JSON record that the run keeps about itself, and ``tables`` tells the
+    ``folder`` and ``schema`` of each table written so far.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, facts: dict[str, Any], tables: dict[str, dict[str, Any]]):
         super().__init__(spark, path)
         self.facts = facts
-        self.schemas = schemas
+        self.tables = tables
 
     def write_table(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store a frame as Parquet and return the stored table."""
         frame.write.parquet(self.child(name), partitionBy=list(partition_by) or None)
-        self.schemas[name] = frame.schema.jsonValue()
+        self.tables[name] = {"folder": name, "schema": frame.schema.jsonValue()}
         return self.table(name)
 
+    def write_routed(self, frame: DataFrame, table: Column, columns: Mapping[str, Sequence[str]]) -> DataFrame:
+        """Store several tables in one pass, each row in the one that ``table`` names, and return all rows.
+
+        ``columns`` lists the tables with the frame's columns that each one shows.
+        """
+        shared = "_or_".join(columns)
+        frame.withColumn("table", table).write.parquet(self.child(shared), partitionBy="table")
+        for name, shown in columns.items():
+            folder = f"{shared}/table={name}"
+            Folder(self.spark, self.child(folder)).create()
+            self.tables[name] = {"folder": folder, "schema": frame.select(*shown).schema.jsonValue()}
+        return self.spark.read.schema(frame.schema).parquet(self.child(shared)).drop("table")
+
     def write_tables(self, tables: Mapping[str, Pending], reports: Mapping[str, Pending] | None = None) -> None:
         """Store independent tables and reports at the same time; each is a frame or a function making one."""
 
@@ -84,7 +101,7 @@ class Output(Folder):
         for name in reversed(self._release_names()):
             if self.has(f"{name}/{MANIFEST}"):
                 manifest = json.loads(self.read_text(f"{name}/{MANIFEST}"))
-                yield Release(self.spark, self.child(name), manifest["facts"], manifest["schemas"])
+                yield Release(self.spark, self.child(name), manifest["facts"], manifest["tables"])
 
     def latest(self) -> Release | None:
         """The newest complete release, if there is one."""
@@ -104,7 +121,7 @@ class Output(Folder):
         release = Release(self.spark, self.child(f"release-{max(taken, default=0) + 1:08d}"), facts, {})
         release.create()
         yield release
-        release.write_text(MANIFEST, strict_json.dumps({"facts": release.facts, "schemas": release.schemas}))
+        release.write_text(MANIFEST, strict_json.dumps({"facts": release.facts, "tables": release.tables}))
 
     def finished(self, inputs: Any) -> Release | None:
         """The newest release if it was made from exactly these inputs; a stale one does not count."""
@@ -127,8 +144,8 @@ class Output(Folder):
 
 def read_across(releases: Sequence[Release], name: str) -> DataFrame:
     """The rows of a table that several releases have added to, as one scan."""
-    if not releases or any(name not in release.schemas for release in releases):
+    if not releases or any(name not in release.tables for release in releases):
         raise FileNotFoundError(f"No table {name} has been published")
-    schema = StructType.fromJson(releases[0].schemas[name])
-    paths = [release.child(name) for release in releases]
+    schema = StructType.fromJson(releases[0].tables[name]["schema"])
+    paths = [release.child(release.tables[name]["folder"]) for release in releases]
     return releases[0].spark.read.schema(schema).parquet(*paths).selectExpr(*schema.names)

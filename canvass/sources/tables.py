@@ -43,8 +43,13 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence | Mapping], schema:
     Python worker.
     """
     struct = StructType.fromDDL(schema)
-    records = [row if isinstance(row, Mapping) else dict(zip(struct.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return spark.createDataFrame(arrow_table(rows, struct), struct)
+
+
+def arrow_table(rows: Iterable[Sequence | Mapping], schema: StructType) -> pa.Table:
+    """Rows in the Arrow types that belong to a Spark schema."""
+    records = [row if isinstance(row, Mapping) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, to_arrow_schema(schema))
 
 
 def _bare(name: str) -> str:

@@ -23,13 +23,8 @@ def score_requests(requests: DataFrame, bundle: Bundle, output: Output) -> DataF
     """Append each request once to ``scored``, or with its reason to ``quarantine``; returns both."""
 
     def append(release: Release, batch: DataFrame) -> None:
-        is_scored = F.col("status") == SCORED
-        batch.persist()
-        try:
-            release.write_table("scored", batch.where(is_scored))
-            release.write_table("quarantine", batch.where(~is_scored))
-        finally:
-            batch.unpersist()
+        table = F.when(F.col("status") == SCORED, "scored").otherwise("quarantine")
+        release.write_routed(batch, table, dict.fromkeys(["scored", "quarantine"], batch.columns))
 
     results = score_records(requests, [bundle], _IDS).select(*_IDS, "status", "score", "contact")
     publish_batches(first_arrivals(results), output, append)

@@ -4,16 +4,18 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml import PipelineModel
 
 from canvass.functions.features import HISTORY_FEATURES, MODEL_FEATURES
 from canvass.models import boosting, forest
 from canvass.models.bundle import bundle_table, load_bundles
-from canvass.models.preprocessing import f_upper_tail, learn_preprocessing
+from canvass.models.preprocessing import Preprocessing, f_upper_tail, learn_preprocessing
 from canvass.models.scoring import score_column
 from canvass.models.search import fit_models, left_out_aucs
 from canvass.models.training import FitRequest, TrainingSets
+from canvass.models.trees import ForestShape, grow_trees
 from canvass.plans import fits
-from canvass.plans.inputs import read_home_fold_rows
+from canvass.plans.inputs import read_customers, read_home_fold_rows
 from canvass.plans.scoring import bundle_batch_scoring
 from canvass.sources.releases import Output
 from tests import builders, naive
@@ -130,12 +132,63 @@ def test_boosted_leaves_are_newton_steps_on_the_current_gradients(ring, monkeypa
             margin += model.value[leaf]
 
 
-def test_a_frozen_forest_scores_as_spark_ml_does(ring):
+@pytest.mark.parametrize("rows_per_shard", [forest.ROWS_PER_SHARD, 2_000, 100], ids=["one shard", "three", "Spark ML"])
+def test_a_frozen_forest_scores_as_it_did_on_the_cluster(ring, rows_per_shard, monkeypatch):
+    monkeypatch.setattr(forest, "ROWS_PER_SHARD", rows_per_shard)
     _, sets = ring
     request = FitRequest("forest", {"trees": 5, "depth": 6, "min_leaf": 8, "features": "sqrt"}, KEY, ["x", "y"])
-    [bundle], [expected] = forest.fit_forests(sets, [request]), forest.score_left_out(sets, [request])
+    [bundle], expected = forest.fit_forests(sets, [request]), rows_of(forest.score_left_out(sets, [request]), "score")
     frozen = sets.rows.where("fold = 1").select(score_column(bundle).alias("score"))
-    np.testing.assert_allclose(rows_of(frozen, "score")["score"], rows_of(expected, "score")["score"], atol=1e-12)
+    np.testing.assert_allclose(rows_of(frozen, "score")["score"], expected["score"], atol=1e-12)
+    assert (len(bundle.model.roots), bundle.model.depth) == (5, 6)
+    assert naive.roc_auc(expected["response"], expected["score"]) > 0.95
+
+
+def test_every_row_lies_in_the_shard_of_some_tree(ring, monkeypatch):
+    monkeypatch.setattr(forest, "ROWS_PER_SHARD", 1_500)
+    monkeypatch.setattr(Preprocessing, "class_weights", lambda _: (1.0, 1.0))
+    _, sets = ring
+    request = FitRequest("forest", {"trees": 4, "depth": 1, "min_leaf": 1, "features": 1.0}, KEY, ["x"])
+    [bundle] = forest.fit_forests(sets, [request])
+    shard_sizes = bundle.model.cover[bundle.model.roots]
+    assert shard_sizes.sum() == sets[KEY].rows == 6_000
+    assert shard_sizes.max() < 1_700
+
+
+def test_trees_split_where_the_impurity_falls_most_and_keep_their_leaves_large_enough():
+    random = np.random.default_rng(8)
+    bins = random.integers(6, size=(3, 300)).astype(np.uint8)
+    labels = (random.random(300) < (bins[0] * bins[2] + 1) / 40).astype(np.int8)
+    shape = ForestShape(trees=1, depth=math.inf, min_leaf=9, tried=3)
+    [tree] = grow_trees(bins, labels, (0.6, 3.0), shape, 1, np.random.default_rng(1))
+    draws = np.bincount(np.random.default_rng(1).integers(300, size=300), minlength=300)
+    weights = draws * np.where(labels == 1, 3.0, 0.6)
+
+    def impurity(rows):
+        return (weights[rows] @ labels[rows]) * (weights[rows] @ (1 - labels[rows])) / weights[rows].sum()
+
+    pending = [(0, draws > 0)]
+    for node, rows in pending:
+        assert tree.value[node] == pytest.approx(np.average(labels[rows], weights=weights[rows]))
+        sides = {(f, cut): (rows & (bins[f] < cut), rows & (bins[f] >= cut)) for f in range(3) for cut in range(1, 6)}
+        allowed = {split: sum(map(impurity, own)) for split, own in sides.items() if min(map(np.sum, own)) >= 9}
+        if tree.feature[node] < 0:
+            assert not allowed or impurity(rows) == 0
+            continue
+        assert allowed[tree.feature[node], tree.cut[node]] == pytest.approx(min(allowed.values()))
+        pending += zip(tree.children[node], sides[tree.feature[node], tree.cut[node]])
+    assert len(pending) == len(tree.feature) > 15
+
+
+def test_a_spark_ml_pipeline_finds_the_same_ridge_model_and_scores_without_labels(spark, built_dir, rows, tmp_path):
+    z, fits_on = model_inputs(rows)
+    point = naive.logistic(z[fits_on], rows["response"][fits_on], cost=1)
+    result = rows_of(fits.ml_pipeline_fit(spark, built_dir, str(tmp_path)), "customer_id")
+    np.testing.assert_allclose(result["score"], 1 / (1 + np.exp(-(z @ point[:-1] + point[-1]))), atol=5e-3)
+
+    saved = PipelineModel.load(Output(spark, str(tmp_path)).current().child("pipeline"))
+    unlabelled = saved.transform(read_customers(spark, built_dir)).orderBy("customer_id").select("probability")
+    assert [row.probability[1] for row in unlabelled.collect()] == result["score"].tolist()
 
 
 def test_one_class_cannot_be_fitted(spark):
@@ -172,6 +225,13 @@ def test_bundles_survive_a_round_trip_and_score_a_customer_alike_in_any_batch(sp
         assert bundle.score(z).tolist() == [bundle.score(z[:, [place]])[0] for place in range(37)]
 
 
+def test_a_tree_that_names_a_missing_node_is_refused(spark):
+    stored = builders.bundles()
+    stored[1]["nodes"] = [node for node in stored[1]["nodes"] if node["node"] != 4]
+    with pytest.raises(ValueError, match="names a node or a term"):
+        load_bundles(spark.createDataFrame(builders.arrow_table("saved_bundles", stored)))
+
+
 def test_unscored_requests_are_quarantined_or_stop_a_strict_run(spark, tmp_path):
     requests = [builders.request(1, 1), builders.request(2, 2, income=666_666.0), builders.request(3, 3, kidhome=None)]
     data = builders.write_tables(tmp_path / "data", scoring_requests=requests, saved_bundles=builders.bundles())

@@ -1,9 +1,12 @@
+import math
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from canvass.operators.quantiles import exact_quantiles
+from canvass.operators import quantiles
+from canvass.operators.quantiles import exact_quantiles, order_statistics
 from canvass.operators.ranking import ranking_metrics, with_budget
 from canvass.operators.running import running_totals
 from tests import naive
@@ -43,8 +46,10 @@ def test_a_hot_key_is_summed_by_several_tasks(spark, values):
     assert totals.select(F.spark_partition_id()).distinct().count() >= 3
 
 
+@pytest.mark.parametrize("parts_per_scan", [quantiles.PARTS_PER_SCAN, 8])
 @pytest.mark.parametrize("weight", [None, "weight"])
-def test_quantiles_equal_those_of_the_sorted_values(spark, values, weight):
+def test_quantiles_equal_those_of_the_sorted_values(spark, values, weight, parts_per_scan, monkeypatch):
+    monkeypatch.setattr(quantiles, "PARTS_PER_SCAN", parts_per_scan)
     levels = [0, 0.01, 0.25, 0.5, 0.99, 1]
     found = dict(exact_quantiles(frame(spark, values), ["key"], levels, weight=weight).collect())
     assert "empty" not in found
@@ -53,6 +58,23 @@ def test_quantiles_equal_those_of_the_sorted_values(spark, values, weight):
         assert found[key] == pytest.approx(expected, rel=1e-12)
 
 
+def test_filled_quantiles_equal_those_after_filling(spark):
+    random, levels = np.random.default_rng(2), [0.01, 0.5, 0.99]
+    known = {missing: random.normal(size=200 - missing).round(2) for missing in (0, 3, 150, 198, 199)}
+    rows = [(missing, value) for missing, own in known.items() for value in [*own.tolist(), *[None] * missing]]
+    found = order_statistics(spark.createDataFrame(rows, "key int, value double"), ["key"], [0.5], filled_levels=levels)
+    for missing, own in known.items():
+        fill = found[missing,].quantile(0.5)
+        expected = np.quantile([*own, *[np.median(own)] * missing], levels)
+        assert [found[missing,].filled_quantile(level, fill) for level in levels] == pytest.approx(expected)
+
+
+def test_infinities_are_values_and_nan_is_missing(spark):
+    rows = [(value,) for value in (-math.inf, -1e308, 5e-324, 1e308, math.inf, math.nan)]
+    [found] = order_statistics(spark.createDataFrame(rows, "value double"), [], [0, 0.25, 0.5, 0.75, 1]).values()
+    assert (found.known, found.missing, found.at) == (5, 1, {rank: rows[rank][0] for rank in range(5)})
+
+
 def test_areas_equal_their_definitions_with_many_ties(spark):
     random = np.random.default_rng(1)
     rows = pd.DataFrame({"key": 1, "score": random.random(900).round(2)})

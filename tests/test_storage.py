@@ -4,6 +4,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from canvass.operators.fingerprints import table_fingerprint
 from canvass.parallel import side_by_side
@@ -37,6 +38,15 @@ def test_a_stage_is_rebuilt_only_for_other_inputs(spark, tmp_path):
     assert len(built) == 2
 
 
+def test_routed_rows_land_in_their_tables_and_a_table_may_stay_empty(spark, tmp_path):
+    output, numbers = Output(spark, str(tmp_path)), spark.range(5).selectExpr("id", "-id AS negated")
+    columns = {"even": ["id"], "odd": ["negated", "id"], "neither": ["id"]}
+    with output.publish() as release:
+        assert release.write_routed(numbers, F.expr("if(id % 2 = 0, 'even', 'odd')"), columns).count() == 5
+    stored = {name: sorted(map(tuple, output.current().table(name).collect())) for name in columns}
+    assert stored == {"even": [(0,), (2,), (4,)], "odd": [(-3, 3), (-1, 1)], "neither": []}
+
+
 def test_json_is_strict_at_any_depth(spark, tmp_path):
     nested = "named_struct('a', array(double('nan'), 1D), 'm', map('k', double('inf'))) AS nested"
     with Output(spark, str(tmp_path)).publish() as release:
@@ -57,7 +67,7 @@ def test_upserts_keep_the_highest_version_across_rewrites(spark, tmp_path):
         for key, version in batch:
             expected[key] = version if expected.get(key) is None else max(expected[key], version)
         assert sorted(map(tuple, table.read().collect())) == sorted(expected.items())
-    assert sum("rows" in release.schemas for release in table.output.releases()) == 2
+    assert sum("rows" in release.tables for release in table.output.releases()) == 2
 
 
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
