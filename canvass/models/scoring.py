@@ -45,7 +45,9 @@ def score_column(bundle: Bundle) -> Column:
     because thousands of branches or products exceed the method size that the JVM will compile.
     """
     if isinstance(bundle.model, LinearModel) and bundle.log_odds:
-        return F.expr(f"1 / (1 + exp(-{linear_margin_sql(bundle)}))")
+        # This form of the sigmoid names the margin twice, so Spark compiles it as a method of its own.
+        margin = linear_margin_sql(bundle)
+        return F.expr(f"exp(least({margin}, 0)) / (1 + exp(-abs({margin})))")
 
     def score(*columns: pa.Array) -> pa.Array:
         batches = small_batches([pa.record_batch(list(columns), bundle.features)])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -53,7 +53,7 @@ def with_profile_groups(customers: DataFrame) -> DataFrame:
     profiles that several customers share are joined back, and a salt spreads a huge one over many tasks.
     """
     require_columns(customers, ["customer_id", *PROFILE_COLUMNS])
-    digest = _profile_digest(customers)
+    digest = _digest(customers, PROFILE_COLUMNS)
     salted = customers.withColumns({**digest, "_salt": customer_salt(customers)})
     followers = (
         salted.groupBy(*digest, "_salt")
@@ -86,13 +86,14 @@ def misdated_records(raw: DataFrame, rules: Eligibility = Eligibility()) -> Data
 
 
 def funnel(raw: DataFrame, rules: Eligibility = Eligibility()) -> DataFrame:
-    """The rows left after each cleaning rule, from a single scan."""
+    """The rows left after each cleaning rule, from a single scan that shuffles digests instead of records."""
     require_columns(raw, SNAPSHOT_COLUMNS)
+    identity = {**_digest(raw, SNAPSHOT_COLUMNS), "refusal": F.coalesce(rules.refusal(_enrolled(raw)), F.lit(""))}
     records = (
         raw.withColumn("income", nan_to_null("income"))
-        .groupBy(*SNAPSHOT_COLUMNS)
+        .withColumns(identity)
+        .groupBy("customer_id", *identity)
         .agg(F.count("*").alias("copies"))
-        .select("copies", F.coalesce(rules.refusal(_enrolled(raw)), F.lit("")).alias("refusal"))
     )
     steps = {
         "raw": F.coalesce(F.sum("copies"), F.lit(0)),
@@ -108,16 +109,16 @@ def funnel(raw: DataFrame, rules: Eligibility = Eligibility()) -> DataFrame:
     return records.agg(F.array(log).alias("log")).select(F.inline("log"))
 
 
-def _profile_digest(customers: DataFrame) -> dict[str, Column]:
-    """128 bits in two columns; among a trillion profiles the chance of any collision is about 1e-15.
+def _digest(records: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
+    """128 bits that stand in for the columns; among a trillion records the chance of any collision is 1e-15.
 
     A hash skips nulls, so it is also told which columns are null.
     """
-    nulls = ", ".join(f"{name} IS NULL" for name in PROFILE_COLUMNS)
-    whole = [name for name in PROFILE_COLUMNS if isinstance(customers.schema[name].dataType, IntegralType)]
-    others = ", ".join(name for name in PROFILE_COLUMNS if name not in whole)
-    profile = f"array({nulls}), array({', '.join(whole)}), {others}"
-    return {f"_digest_{half}": F.expr(f"xxhash64({half}, {profile})") for half in (1, 2)}
+    nulls = ", ".join(f"{name} IS NULL" for name in columns)
+    whole = [name for name in columns if isinstance(records.schema[name].dataType, IntegralType)]
+    others = ", ".join(name for name in columns if name not in whole)
+    values = f"array({nulls}), array({', '.join(whole)}), {others}"
+    return {f"_digest_{half}": F.expr(f"xxhash64({half}, {values})") for half in (1, 2)}
 
 
 def _enrolled(records: DataFrame) -> Column:

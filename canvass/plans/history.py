@@ -13,6 +13,7 @@ from canvass.models.scoring import score_column
 from canvass.models.training import FitRequest, TrainingSets
 from canvass.operators.activity import BEHAVIOUR_COLUMNS, behaviour_at_launch, behaviour_on
 from canvass.operators.ranking import ranking_metrics, with_budget
+from canvass.parallel import side_by_side
 from canvass.plans.inputs import read_snapshot
 from canvass.schema import SNAPSHOT_DATE
 from canvass.sources.releases import Output
@@ -68,9 +69,13 @@ def time_based_evaluation(
 
     columns = ["campaign_id", "customer_id", "response"]
     scored = rows.where(is_later).select(*columns, score_column(bundle).alias("score"))
+    answered = scored.dropna(subset="response")
     with Output(spark, output_dir).publish() as release:
-        release.write_table("campaign_ranking", ranking_metrics(scored.dropna(subset="response"), ["campaign_id"]))
-    budgeted = with_budget(scored, ["campaign_id"], "customer_id")
+        budgeted, _ = side_by_side(
+            spark,
+            lambda: with_budget(scored, ["campaign_id"], "customer_id"),
+            lambda: release.write_table("campaign_ranking", ranking_metrics(answered, ["campaign_id"])),
+        )
     return budgeted.selectExpr(*columns, "score", "int(in_budget) AS top20_pred")
 
 

@@ -26,13 +26,13 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 @cache
-def _scratch_folder(spark: SparkSession) -> str:
-    return Folder(spark, shared_folder(spark)).create_temporary(f"canvass-scratch-{uuid.uuid4().hex}")
+def _scratch_folder(spark: SparkSession, shared: str) -> str:
+    return Folder(spark, shared).create_temporary(f"canvass-scratch-{uuid.uuid4().hex}")
 
 
 def scratch_path(spark: SparkSession) -> str:
     """An unused path in this application's own scratch folder, which goes when the application ends."""
-    return f"{_scratch_folder(spark)}/{uuid.uuid4().hex}"
+    return f"{_scratch_folder(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
 
 
 def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:

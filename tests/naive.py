@@ -15,7 +15,7 @@ def from_sql(data_dir, name):
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
             connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
-        return connection.execute(standalone_sql(name)).to_arrow_table()
+        return connection.sql(standalone_sql(name)).to_arrow_table()
 
 
 def rows_of(frame, *order):
