@@ -5,6 +5,7 @@ Each task passes on only its own first rows, so no sample needs the table sorted
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,9 +13,7 @@ from pyspark.sql import functions as F
 
 from canvass.functions.numeric import seeded_hash
 from canvass.schema import DEFAULT_SEED
-
-# Up to this size Spark by default cuts each task's rows of a key down before it shuffles them.
-MAX_SIZE_PER_KEY = 1000
+from canvass.sources.scratch import materialize
 
 
 def draw(rows: DataFrame, size: int, id_column: str, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -26,8 +25,14 @@ def draw(rows: DataFrame, size: int, id_column: str, seed: int = DEFAULT_SEED) -
 def draw_per_key(
     rows: DataFrame, keys: Sequence[str], size: int, id_column: str, seed: int | Column = DEFAULT_SEED
 ) -> DataFrame:
-    """Likewise ``size`` rows for each key."""
-    if size > MAX_SIZE_PER_KEY:
-        raise ValueError(f"At most {MAX_SIZE_PER_KEY} rows can be drawn per key, not {size}")
-    shuffled = Window.partitionBy(*keys).orderBy(seeded_hash(seed, id_column), id_column)
-    return rows.withColumn("draw_no", F.row_number().over(shuffled)).where(F.col("draw_no") <= size)
+    """Likewise ``size`` rows for each key.
+
+    Only the rows with the lowest hashes are shuffled and ranked. They are so many more than ``size``
+    that the chance of too few is below 1e-20.
+    """
+    enough = size + 10 * math.sqrt(size) + 100
+    sizes = materialize(rows.groupBy(*keys).agg(F.count("*").alias("_rows")))
+    hashed = seeded_hash(seed, id_column)
+    lowest = rows.join(sizes, list(keys)).where((hashed / 2.0**64 + 0.5) * F.col("_rows") <= enough).drop("_rows")
+    shuffled = Window.partitionBy(*keys).orderBy(hashed, id_column)
+    return lowest.withColumn("draw_no", F.row_number().over(shuffled)).where(F.col("draw_no") <= size)

@@ -33,7 +33,7 @@ def segment_centre_refresh(spark: SparkSession, data_dir: str, moves: int = REFR
     features = materialize(read_segment_features(spark, data_dir))
     starts = {place: np.array(list(own.centres.values())) for place, own in enumerate(segmenters)}
     with customer_blocks(features, features.count(), [own.terms for own in segmenters]) as blocks:
-        moved = move_centres(blocks, starts, moves, converged=0.0, scaling={place: place for place in starts})
+        moved = move_centres(blocks.total, starts, moves, converged=0.0, scaling={place: place for place in starts})
     rows = [
         (own.name, segment, term.feature, coordinate, size)
         for place, own in enumerate(segmenters)
