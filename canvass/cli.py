@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +14,7 @@ from canvass.models.bundle import load_bundles
 from canvass.plans.deliveries import load_folder
 from canvass.plans.scoring import publish_scores
 from canvass.plans.study import run_study
+from canvass.session import session_builder
 from canvass.sources.releases import Output
 from canvass.sources.tables import read_snapshot_file
 
@@ -27,7 +28,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, job in jobs().items():
             print(f"{name:30} {inspect.getdoc(job).splitlines()[0]}")
         return
-    spark = SparkSession.builder.appName(f"canvass {options.command}").getOrCreate()
+    spark = session_builder(f"canvass {options.command}").getOrCreate()
     options.action(spark, options).show(truncate=40)
 
 
@@ -36,7 +37,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the jobs")
 
-    def command(name: str, action) -> argparse.ArgumentParser:
+    def command(name: str, action: Callable[..., DataFrame]) -> argparse.ArgumentParser:
         own = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         own.add_argument("--output", required=True, help="folder to publish in")
         own.set_defaults(action=action)

@@ -204,7 +204,8 @@ def _with_audit_groups(spark: SparkSession, data_dir: str, decide: Callable[[Dat
         folds = F.lit([row.fold for row in collect_at_most(log.select("fold").distinct(), MAX_FOLDS, "folds")])
         logged = log.groupBy("customer_id").agg(F.collect_set("fold").alias("logged"))
         unlogged = F.array_except(folds, F.coalesce("logged", F.array()))
-        incomes = customers.join(logged, "customer_id", "left").select("income", F.explode(unlogged).alias("fold"))
+        outside = materialize(customers.join(logged, "customer_id", "left").select("income", unlogged.alias("folds")))
+        incomes = outside.select("income", F.explode("folds").alias("fold"))
         return customers, exact_quantiles(incomes, ["fold"], QUARTILES, "income")
 
     decided, (customers, edges) = side_by_side(spark, lambda: decide(log), customers_and_edges)

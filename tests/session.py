@@ -1,11 +1,12 @@
 """The Spark session that tests run in."""
 
-from pyspark.sql import SparkSession
+from canvass.session import session_builder
 
 
 def local_session():
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder()
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")

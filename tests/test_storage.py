@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from canvass.operators.blocks import RowBlocks
 from canvass.operators.fingerprints import table_fingerprint
 from canvass.parallel import side_by_side
 from canvass.sources.keyed_table import KeyedTable
@@ -77,6 +78,16 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
         collect_at_most(stored, 4, "numbers")
 
 
+def test_lost_blocks_are_rebuilt_with_all_their_updates(spark):
+    with RowBlocks(spark.range(0, 100, 1, 4), lambda batch: [batch["id"].to_numpy()]) as blocks:
+        for _ in range(3):
+            blocks.update(lambda ids: 2 * ids)
+        # Dropping everything cached stands in for losing every executor.
+        for cached in list(spark.sparkContext._jsc.getPersistentRDDs().values()):
+            cached.unpersist(True)
+        assert blocks.total(lambda ids: [("sum", ids.sum())]) == {"sum": 8 * 4950}
+
+
 def test_a_fingerprint_sees_every_change_but_not_the_order(spark):
     def of(*rows):
         return table_fingerprint(spark.createDataFrame(list(rows), "a int, b int"))
