@@ -6,6 +6,7 @@ import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
 
+from canvass.explain.shapley import explain
 from canvass.functions.features import HISTORY_FEATURES, MODEL_FEATURES
 from canvass.models import boosting, forest
 from canvass.models.bundle import bundle_table, load_bundles
@@ -109,6 +110,21 @@ def test_only_the_nonlinear_families_find_a_circle(ring):
     assert min(others) > 0.96
 
 
+def test_freshly_fitted_models_are_explained_by_the_features_that_matter(ring):
+    _, sets = ring
+    settings = {
+        "svm": {"C": 1, "gamma": "scale"},
+        "forest": {"trees": 5, "depth": "unlimited", "min_leaf": 15, "features": 0.7},
+        "boosted": {"trees": 10, "depth": 3, "rate": 0.2, "min_child_weight": 3},
+    }
+    requests = [FitRequest(family, params, KEY, ["y", "noise", "x"]) for family, params in settings.items()]
+    held_out = sets.rows.where("fold = 1").withColumnRenamed("row_id", "customer_id")
+    for bundle in fit_models(sets, requests):
+        ranking = rows_of(explain(held_out, bundle).importance(), "importance_rank")
+        assert ranking["feature"][2] == "noise"
+        assert ranking["mean_abs_shap"][2] < ranking["mean_abs_shap"][1] / 3
+
+
 def test_boosted_leaves_are_newton_steps_on_the_current_gradients(ring, monkeypatch):
     monkeypatch.setattr(boosting, "ROW_SHARE", 1.0)
     monkeypatch.setattr(boosting, "FEATURE_SHARE", 1.0)
