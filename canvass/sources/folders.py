@@ -22,6 +22,10 @@ class Folder:
         """The folder's path from the root of its file system."""
         return self._files.makeQualified(self._hadoop_path(self.path)).toUri().getPath().rstrip("/")
 
+    def uri(self) -> str:
+        """The folder's address with its scheme, for code that opens files without Hadoop."""
+        return self._files.makeQualified(self._hadoop_path(self.path)).toUri().toASCIIString().rstrip("/")
+
     def create(self) -> None:
         """Make the folder and its parents."""
         self._files.mkdirs(self._hadoop_path(self.path))
