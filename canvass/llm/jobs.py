@@ -2,15 +2,30 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canvass.llm import exact_dedup, packing, quality, simhash, toxicity
+from canvass.llm import chunk_reuse, exact_dedup, extraction, packing, quality, simhash, suffix_tree, toxicity, urls, warc
+from canvass.llm.bpe import Codec
+from canvass.llm.starter_pages import starter_pages
+from canvass.llm.starter_urls import starter_urls
 from canvass.llm.texts import word_count
+from canvass.sources.scratch import scratch_path
 from canvass.sources.tables import read_table
 
 SEQUENCE_WORDS = 1024
 TOXICITY_FOLDS = 3
+LANGUAGE_MODEL_FOLDS = 5
+TOKENIZER_FILE = "byte_bpe_50k.json"
+URL_RULES = (
+    urls.UrlRule(urls.BLOCK, "net", "/"),
+    urls.UrlRule(urls.ALLOW, "example.net", "/en/"),
+    urls.UrlRule(urls.BLOCK, "example.com", "/de/"),
+    urls.UrlRule(urls.ALLOW, "org", "/fr/"),
+)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,11 +41,47 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.score_quality(docs, quality.fit_quality(docs, read_table(spark, data_dir, "labels"))).drop("text")
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page, without menus, adverts, comments and other boilerplate."""
+    extracted = extraction.extract_main_text(_pages(spark, data_dir), extraction.fit_extractor(starter_pages(spark)))
+    return extracted.drop("html")
+
+
+def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the pages as WARC archives, equal payloads as revisits, and list the records read back from them."""
+    folder = output_dir or scratch_path(spark)
+    warc.write_archives(warc.page_chunks(_pages(spark, data_dir)), folder)
+    return warc.read_records(spark, folder)
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in a training sequence."""
     return pack_by_words(read_table(spark, data_dir, "documents"))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a suffix tree that was learned from four fifths of the corpus."""
+    docs = _documents(spark, data_dir).select("doc_id", held_out(LANGUAGE_MODEL_FOLDS), "text")
+    model = suffix_tree.fit_language_model(docs.where("NOT held_out"))
+    train_tokens = F.lit(model.tree.tokens).cast("long").alias("train_tokens")
+    scored = suffix_tree.score_texts(docs, model)
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
+def token_checksums(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+    """Encode and decode each document, and return its number of tokens with checksums of the ids and the text.
+
+    The tokenizer defaults to ``TOKENIZER_FILE`` in the folder that ``TOKENIZER_DIR`` names.
+    """
+    codec = Codec.from_file(tokenizer_path or Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    return chunk_reuse.encode_documents(_documents(spark, data_dir), codec, round_trip=True).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint and its group of near duplicates."""
     return simhash.near_duplicate_groups(_documents(spark, data_dir))
@@ -42,6 +93,12 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_dedup.exact_groups(docs).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, by the longest of ``URL_RULES`` or else by the model."""
+    pages = _pages(spark, data_dir).drop("html")
+    return urls.judge_urls(pages, urls.fit_url_model(starter_urls(spark)), URL_RULES)
+
+
 def held_out(folds: int) -> Column:
     """Whether a document lies in the one of ``folds`` that is kept from training; false for a null id."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(1).alias("held_out")
@@ -59,3 +116,7 @@ def pack_by_words(docs: DataFrame, capacity: int = SEQUENCE_WORDS) -> DataFrame:
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
+
+
+def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "pages").select("page_id", "url", "html")
