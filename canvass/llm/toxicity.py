@@ -42,10 +42,10 @@ class ToxicitySettings:
     """The fit uses a repeatable sample of at most so many labelled documents."""
     prior: float = 1.0
     """Dirichlet pseudo-counts per term, shared between the classes in proportion to their sizes."""
-    stem_lengths: tuple[int, ...] = (7, 5, 4)
+    stem_lengths: tuple[int, ...] = (7, 5, 3)
     """A word that is not telling by itself is pooled with others by these numbers of leading characters."""
-    min_log_odds: float = 3.0
-    false_term_rate: float = 1e-6
+    min_log_odds: float = math.log(10)
+    false_term_rate: float = 1e-4
     """A term is telling if its log-odds are so high, and chance would give its counts so rarely."""
     min_share: float = 1e-6
     """It must also make up this share of the toxic words, so the lexicon has at most 1 / min_share terms."""
