@@ -16,7 +16,7 @@ from canvass.llm.texts import word_count
 from canvass.sources.scratch import scratch_path
 from canvass.sources.tables import read_table
 
-SEQUENCE_WORDS = 1024
+SEQUENCE_TOKENS = 1024
 TOXICITY_FOLDS = 3
 LANGUAGE_MODEL_FOLDS = 5
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -55,8 +55,10 @@ def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The place of every piece of every document in a training sequence."""
-    return pack_by_words(read_table(spark, data_dir, "documents"))
+    """The place of every piece of every document in a training sequence that keeps near duplicates apart."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text", sequence_tokens())
+    clustered = simhash.near_duplicate_groups(docs)
+    return packing.pack_documents(clustered, F.col("tokens"), F.col("component_id"), SEQUENCE_TOKENS)
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,9 +111,9 @@ def toxicity_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "labels").where(~held_out(TOXICITY_FOLDS))
 
 
-def pack_by_words(docs: DataFrame, capacity: int = SEQUENCE_WORDS) -> DataFrame:
-    """Pack documents by their words and one end marker each. Identical texts form a duplicate cluster."""
-    return packing.pack_documents(docs, word_count("text") + 1, F.xxhash64(F.coalesce("text", F.lit(""))), capacity)
+def sequence_tokens() -> Column:
+    """The room that a document takes in a sequence: its words and one end marker."""
+    return (word_count("text") + 1).alias("tokens")
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
