@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from canvass.llm import exact_dedup, jobs, quality, simhash, toxicity
+from canvass.llm import exact_dedup, jobs, packing, quality, simhash, toxicity
 from canvass.sources.scratch import materialize
 from canvass.sources.tables import read_table
 
@@ -34,8 +34,8 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a training sequence."""
-    return jobs.pack_by_words(docs)
+    """Give every piece of every document its place in a training sequence. Each is now a cluster of its own."""
+    return packing.pack_documents(docs, jobs.sequence_tokens(), docs["doc_id"], jobs.SEQUENCE_TOKENS)
 
 
 STAGES = [
