@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import gc
 import math
+import operator
 import pickle
 from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 from typing import Any
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +19,7 @@ from canvass.sources.scratch import shared_folder
 
 MIN_ROWS_PER_TASK = 2_000
 MAX_ROWS_PER_TASK = 500_000
+BLOCK_ROWS = 4_096
 
 _FAN_IN = 32
 _UPDATES_PER_CHECKPOINT = 4
@@ -34,6 +37,11 @@ def small_batches(batches: Iterable[pa.RecordBatch], size: int = 2048) -> Iterat
             yield batch.slice(start, size)
 
 
+def row_hashes(ids: np.ndarray, salt: int) -> np.ndarray:
+    """Random-looking unsigned 64-bit numbers that depend on the ids and the salt alone, so a retried task agrees."""
+    return pd.util.hash_array(ids ^ salt)
+
+
 def task_count(spark: SparkSession, rows: int) -> int:
     """Enough tasks to use every core and to bound a task's rows, but none for just a few rows."""
     worthwhile = min(spark.sparkContext.defaultParallelism, rows // MIN_ROWS_PER_TASK)
@@ -51,7 +59,7 @@ class RowBlocks:
 
     def __init__(self, frame: DataFrame, convert: Callable[[pa.RecordBatch], Iterable[Any]]):
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in small_batches(batches, 4096):
+            for batch in small_batches(batches, BLOCK_ROWS):
                 for block in convert(batch):
                     yield pa.record_batch({"block": [pickle.dumps(block)]})
 
@@ -66,12 +74,14 @@ class RowBlocks:
     def __exit__(self, *_: object) -> None:
         self._blocks.unpersist()
 
-    def total(self, measure: Callable[[Any], Iterable[tuple[Hashable, np.ndarray]]]) -> dict[Any, np.ndarray]:
-        """Sum, by key, the arrays that ``measure`` yields for each block; many tasks are summed as a tree."""
+    def total(
+        self, measure: Callable[[Any], Iterable[tuple[Hashable, np.ndarray]]], merge: Callable = operator.add
+    ) -> dict[Any, np.ndarray]:
+        """Sum or merge, by key, the arrays that ``measure`` yields for each block; many tasks meet as a tree."""
 
         def add(sums: dict, parts: Iterable[tuple[Hashable, np.ndarray]]) -> dict:
             for key, part in parts:
-                sums[key] = sums[key] + part if key in sums else part
+                sums[key] = merge(sums[key], part) if key in sums else part
             return sums
 
         def measure_all(blocks: Iterable[Any]) -> list[dict]:
@@ -84,6 +94,14 @@ class RowBlocks:
         partial_sums = self._blocks.mapPartitions(measure_all)
         return partial_sums.treeAggregate({}, *[lambda a, b: add(dict(a), b.items())] * 2, depth)
 
+    def summarise(self, measure: Callable[[Iterable], Iterable], merge: Callable, summary: Callable, tasks: int) -> dict:
+        """As ``total`` for sums too large to fetch: they are shuffled by key, and only their summaries return.
+
+        ``measure`` gets all blocks of a task, and ``summary`` a key with its sum.
+        """
+        sums = self._blocks.mapPartitions(measure).reduceByKey(merge, tasks)
+        return sums.map(lambda entry: (entry[0], summary(*entry))).collectAsMap()
+
     def update(self, change: Callable[[Any], Any]) -> None:
         """Replace every block by ``change(block)``, checkpointing now and then to keep the lineage short."""
         changed = self._blocks.map(change).persist(StorageLevel.MEMORY_AND_DISK)
