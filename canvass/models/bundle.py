@@ -1,6 +1,7 @@
-"""A frozen model with its preprocessing and contact policy, stored as one row of a plain table.
+"""A frozen model with its preprocessing and contact policy, stored as rows of a plain table.
 
-A bundle holds only numbers and names, so loading one runs no code and refits nothing.
+A bundle holds only numbers and names, so loading one runs no code and refits nothing. It is one row,
+unless it has many tree nodes; these then continue in further rows that hold only its name and nodes.
 """
 
 from __future__ import annotations
@@ -12,17 +13,23 @@ from typing import Any
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from canvass.models.predictors import KernelModel, LinearModel, Predictor, TreeModel, sigmoid
 from canvass.models.terms import Term, apply_terms
 from canvass.operators.blocks import matrix
 from canvass.schema import ddl, require_columns
+from canvass.sources.scratch import collect_at_most
 from canvass.sources.tables import arrow_table
 
 MAX_BUNDLES = 256
+# Models are sent to every task, at about 40 bytes a node.
+MAX_NODES = 20_000_000
+NODES_PER_ROW = 16_384
 
 _REQUIRED_TYPES = {
     "bundle_name": "string",
@@ -73,14 +80,23 @@ class Bundle:
         return self.link(self.model.margin(z))
 
 
-def load_bundles(table: DataFrame) -> list[Bundle]:
-    """All bundles of a bundle table, by name."""
+def load_bundles(table: DataFrame, max_nodes: int = MAX_NODES) -> list[Bundle]:
+    """All bundles of a bundle table, by name. A table with too many bundles or nodes is refused unread."""
     require_columns(table, _REQUIRED_TYPES)
-    stored = table.limit(MAX_BUNDLES + 1).toArrow()
-    if len(stored) > MAX_BUNDLES:
-        raise ValueError(f"Expected at most {MAX_BUNDLES} bundles")
-    nodes = (pa.Table.from_struct_array(own.values).to_pandas() for own in stored["nodes"])
-    return sorted(map(_from_record, stored.drop_columns("nodes").to_pylist(), nodes), key=lambda bundle: bundle.name)
+    sizes = table.selectExpr("terms IS NOT NULL", "coalesce(array_size(nodes), 0)")
+    rows = collect_at_most(sizes.coalesce(1), MAX_BUNDLES + max_nodes // NODES_PER_ROW, "rows of bundles")
+    if sum(row[0] for row in rows) > MAX_BUNDLES or sum(row[1] for row in rows) > max_nodes:
+        raise ValueError(f"Expected at most {MAX_BUNDLES} bundles with {max_nodes} nodes")
+    stored = table.toArrow()
+
+    def nodes_of(name: str) -> pd.DataFrame:
+        own = stored["nodes"].filter(pc.equal(stored["bundle_name"], name))
+        return pa.Table.from_struct_array(own.combine_chunks().flatten()).to_pandas()
+
+    records = stored.drop_columns("nodes").filter(stored["terms"].is_valid()).sort_by("bundle_name").to_pylist()
+    if len({record["bundle_name"] for record in records}) < len(records):
+        raise ValueError("Two bundles have the same name")
+    return [_from_record(record, nodes_of(record["bundle_name"])) for record in records]
 
 
 def load_bundle(table: DataFrame, name: str) -> Bundle:
@@ -94,10 +110,15 @@ def load_bundle(table: DataFrame, name: str) -> Bundle:
 def bundle_table(spark: SparkSession, bundles: Sequence[Bundle]) -> DataFrame:
     """The bundles in the form in which they are stored."""
     schema = StructType.fromDDL(ddl({**_REQUIRED_TYPES, **_OPTIONAL_TYPES}))
-    stored = arrow_table(map(_to_record, bundles), schema)
-    # A deep forest has millions of nodes, so these are converted column by column.
-    column = stored.schema.field("nodes")
-    nodes = [_write_nodes(bundle, column.type.value_type) for bundle in bundles]
+    column = to_arrow_schema(schema).field("nodes")
+    records, nodes = [], []
+    for bundle in bundles:
+        # A deep forest has millions of nodes, so these are converted column by column.
+        own = _write_nodes(bundle, column.type.value_type)
+        for first in range(0, max(1, len(own)), NODES_PER_ROW):
+            records.append({"bundle_name": bundle.name} if first else _to_record(bundle))
+            nodes.append(own[first : first + NODES_PER_ROW])
+    stored = arrow_table(records, schema)
     listed = pa.ListArray.from_arrays(np.cumsum([0, *map(len, nodes)]), pa.concat_arrays(nodes), column.type)
     return spark.createDataFrame(stored.set_column(schema.names.index("nodes"), column, listed), schema)
 

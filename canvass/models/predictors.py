@@ -89,7 +89,7 @@ class TreeModel:
     @classmethod
     def joined(cls, parts: Sequence[TreeModel]) -> TreeModel:
         """The model whose margin is the sum of the parts' margins."""
-        starts = np.cumsum([0, *(len(part.feature) for part in parts)])
+        starts = np.cumsum([0, *(len(part.feature) for part in parts)]).tolist()
         shifted = (
             (part.roots + start, part.feature, part.cut, part.children + start, part.value, part.cover)
             for part, start in zip(parts, starts)

@@ -19,6 +19,7 @@ from canvass.operators.blocks import small_batches
 from canvass.operators.cleaning import screen
 from canvass.operators.features import model_features
 from canvass.operators.policy import selects
+from canvass.parallel import broadcast
 
 SCORED = "scored"
 UNSEEN_GROUP = "unseen_group"
@@ -49,9 +50,12 @@ def score_column(bundle: Bundle) -> Column:
         margin = linear_margin_sql(bundle)
         return F.expr(f"exp(least({margin}, 0)) / (1 + exp(-abs({margin})))")
 
+    shared = broadcast(bundle)
+
     def score(*columns: pa.Array) -> pa.Array:
-        batches = small_batches([pa.record_batch(list(columns), bundle.features)])
-        return pa.array(np.concatenate([[], *(bundle.score(bundle.inputs(batch)) for batch in batches)]))
+        own = shared.value
+        batches = small_batches([pa.record_batch(list(columns), own.features)])
+        return pa.array(np.concatenate([[], *(own.score(own.inputs(batch)) for batch in batches)]))
 
     return F.arrow_udf(score, "double")(*bundle.features)
 
@@ -104,14 +108,14 @@ def score_by_part(
 
     One scan serves the models of all folds. The result has the kept columns, ``model_name`` and ``score``.
     """
-    keep = list(keep)
+    keep, shared = list(keep), broadcast(bundles)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parts = batch[part].to_numpy()
             for value in np.unique(parts).tolist():
                 for own in small_batches([batch.filter(parts == value)]):
-                    for bundle in bundles.get(value, ()):
+                    for bundle in shared.value.get(value, ()):
                         named = own.select(keep).append_column("model_name", pa.repeat(bundle.name, len(own)))
                         yield named.append_column("score", pa.array(bundle.score(bundle.inputs(own))))
 

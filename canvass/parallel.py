@@ -1,12 +1,13 @@
-"""Submitting independent Spark jobs side by side, so that small ones do not leave the cluster idle."""
+"""Submitting independent Spark jobs side by side, and sharing models with their tasks."""
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor, as_completed
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
@@ -25,3 +26,16 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], Any], at_once: int
             pool.shutdown(cancel_futures=True)
             raise
     return [future.result() for future in futures]
+
+
+def broadcast(value: Any) -> Broadcast:
+    """Send an object of checked size to each executor once. Its classes go along, as they do in closures."""
+    return SparkSession.active().sparkContext.broadcast(_WithClasses(value))
+
+
+class _WithClasses:
+    def __init__(self, value: Any):
+        self._value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self._value),)

@@ -9,12 +9,13 @@ from pyspark.ml import PipelineModel
 from canvass.explain.shapley import explain
 from canvass.functions.features import HISTORY_FEATURES, MODEL_FEATURES
 from canvass.models import boosting, forest
+from canvass.models import bundle as storage
 from canvass.models.bundle import bundle_table, load_bundles
-from canvass.models.preprocessing import Preprocessing, f_upper_tail, learn_preprocessing
+from canvass.models.preprocessing import f_upper_tail, learn_preprocessing
 from canvass.models.scoring import score_column
 from canvass.models.search import fit_models, left_out_aucs
 from canvass.models.training import FitRequest, TrainingSets
-from canvass.models.trees import ForestShape, grow_trees
+from canvass.operators import blocks
 from canvass.plans import fits
 from canvass.plans.inputs import read_customers, read_home_fold_rows
 from canvass.plans.scoring import bundle_batch_scoring
@@ -148,52 +149,82 @@ def test_boosted_leaves_are_newton_steps_on_the_current_gradients(ring, monkeypa
             margin += model.value[leaf]
 
 
-@pytest.mark.parametrize("rows_per_shard", [forest.ROWS_PER_SHARD, 2_000, 100], ids=["one shard", "three", "Spark ML"])
-def test_a_frozen_forest_scores_as_it_did_on_the_cluster(ring, rows_per_shard, monkeypatch):
-    monkeypatch.setattr(forest, "ROWS_PER_SHARD", rows_per_shard)
-    _, sets = ring
-    request = FitRequest("forest", {"trees": 5, "depth": 6, "min_leaf": 8, "features": "sqrt"}, KEY, ["x", "y"])
-    [bundle], expected = forest.fit_forests(sets, [request]), rows_of(forest.score_left_out(sets, [request]), "score")
-    frozen = sets.rows.where("fold = 1").select(score_column(bundle).alias("score"))
-    np.testing.assert_allclose(rows_of(frozen, "score")["score"], expected["score"], atol=1e-12)
-    assert (len(bundle.model.roots), bundle.model.depth) == (5, 6)
-    assert naive.roc_auc(expected["response"], expected["score"]) > 0.95
+def training_inputs(ring, bundle):
+    """Ids, labels and model inputs of the ring's training rows, and every candidate split of them."""
+    points, sets = ring
+    training = points[points["fold"] != 1]
+    z = np.array([term.apply(training[term.feature].to_numpy()) for term in bundle.terms])
+    splits = [(place, cut) for place, name in enumerate(bundle.features) for cut in sets[KEY].features[name].cuts]
+    return training["row_id"].to_numpy(), training["response"].to_numpy(), z, splits
 
 
-def test_every_row_lies_in_the_shard_of_some_tree(ring, monkeypatch):
-    monkeypatch.setattr(forest, "ROWS_PER_SHARD", 1_500)
-    monkeypatch.setattr(Preprocessing, "class_weights", lambda _: (1.0, 1.0))
+def test_every_boosted_split_is_the_best_for_the_current_gradients(ring, monkeypatch):
+    monkeypatch.setattr(boosting, "FEATURE_SHARE", 1.0)
+    shapes = [{"trees": 12, "depth": 3, "rate": 0.6}, {"trees": 16, "depth": 2, "rate": 0.1}]
+    requests = [FitRequest("boosted", own | {"min_child_weight": 20}, KEY, ["noise", "x", "y"]) for own in shapes]
+    for request, bundle in zip(requests, fit_models(ring[1], requests)):
+        model, (ids, labels, z, splits) = bundle.model, training_inputs(ring, bundle)
+        weights, margin = np.where(labels == 1, (1 - labels).sum() / labels.sum(), 1), np.zeros(len(labels))
+        for number, root in enumerate(model.roots):
+            chance = 1 / (1 + np.exp(-margin))
+            slopes = weights * np.array([chance - labels, chance * (1 - chance)])
+            pending = [(root, 0, blocks.row_hashes(ids, hash((request.seed, number))) < 0.8 * 2.0**64)]
+            for node, depth, rows in pending:
+                sides = {(f, cut): np.array([rows & (z[f] < cut), rows & (z[f] >= cut)]) for f, cut in splits}
+                sums = {split: slopes @ own.T for split, own in sides.items()}
+                gains = {split: (g**2 / (h + 1)).sum() for split, (g, h) in sums.items() if h.min() >= 20}
+                if model.feature[node] >= 0:
+                    split = model.feature[node], model.cut[node]
+                    assert gains[split] == pytest.approx(max(gains.values()), rel=1e-4)
+                    pending += [(child, depth + 1, own) for child, own in zip(model.children[node], sides[split])]
+                elif depth < request.params["depth"]:
+                    gradient, curvature = slopes @ rows
+                    assert max(gains.values(), default=0) <= 1.0001 * gradient**2 / (curvature + 1)
+            margin += replace(model, roots=root[None]).margin(z)
+
+
+def test_a_forest_is_the_same_on_any_number_of_tasks_and_after_a_round_trip(spark, ring, monkeypatch):
     _, sets = ring
-    request = FitRequest("forest", {"trees": 4, "depth": 1, "min_leaf": 1, "features": 1.0}, KEY, ["x"])
+    request = FitRequest("forest", {"trees": 25, "depth": 6, "min_leaf": 8, "features": "sqrt"}, KEY, ["x", "y"])
     [bundle] = forest.fit_forests(sets, [request])
-    shard_sizes = bundle.model.cover[bundle.model.roots]
-    assert shard_sizes.sum() == sets[KEY].rows == 6_000
-    assert shard_sizes.max() < 1_700
-
-
-def test_trees_split_where_the_impurity_falls_most_and_keep_their_leaves_large_enough():
-    random = np.random.default_rng(8)
-    bins = random.integers(6, size=(3, 300)).astype(np.uint8)
-    labels = (random.random(300) < (bins[0] * bins[2] + 1) / 40).astype(np.int8)
-    shape = ForestShape(trees=1, depth=math.inf, min_leaf=9, tried=3)
-    [tree] = grow_trees(bins, labels, (0.6, 3.0), shape, 1, np.random.default_rng(1))
-    draws = np.bincount(np.random.default_rng(1).integers(300, size=300), minlength=300)
-    weights = draws * np.where(labels == 1, 3.0, 0.6)
-
-    def impurity(rows):
-        return (weights[rows] @ labels[rows]) * (weights[rows] @ (1 - labels[rows])) / weights[rows].sum()
-
-    pending = [(0, draws > 0)]
-    for node, rows in pending:
-        assert tree.value[node] == pytest.approx(np.average(labels[rows], weights=weights[rows]))
-        sides = {(f, cut): (rows & (bins[f] < cut), rows & (bins[f] >= cut)) for f in range(3) for cut in range(1, 6)}
-        allowed = {split: sum(map(impurity, own)) for split, own in sides.items() if min(map(np.sum, own)) >= 9}
-        if tree.feature[node] < 0:
-            assert not allowed or impurity(rows) == 0
+    monkeypatch.setattr(blocks, "MIN_ROWS_PER_TASK", 10**6)
+    monkeypatch.setattr(storage, "NODES_PER_ROW", 100)
+    stored = bundle_table(spark, forest.fit_forests(sets, [request]))
+    [other] = load_bundles(stored.repartition(3))
+
+    scores = rows_of(sets.rows.where("fold = 1").withColumns({"a": score_column(bundle), "b": score_column(other)}))
+    assert scores["a"].equals(scores["b"])
+    assert stored.count() == math.ceil(len(bundle.model.feature) / 100) > 5
+    assert (len(bundle.model.roots), bundle.model.depth) == (25, 6)
+    assert naive.roc_auc(scores["response"], scores["a"]) > 0.95
+    np.testing.assert_allclose(bundle.model.cover[bundle.model.roots], sets[KEY].rows, rtol=0.06)
+    for oversized in (lambda: load_bundles(stored, 300), lambda: forest.fit_forests(sets, [request], 300)):
+        with pytest.raises(ValueError, match="300 nodes"):
+            oversized()
+
+
+def test_trees_split_where_the_impurity_falls_most_and_keep_their_leaves_large_enough(ring):
+    settings = {"trees": 2, "depth": "unlimited", "min_leaf": 30, "features": 1.0}
+    request = FitRequest("forest", settings, KEY, ["y", "noise", "x"])
+    [bundle] = forest.fit_forests(ring[1], [request])
+    model, (ids, labels, z, splits) = bundle.model, training_inputs(ring, bundle)
+    draws = forest.bootstrap_draws(ids, request.seed, range(2))
+    assert (draws.mean(), draws.var(), np.corrcoef(draws)[0, 1]) == pytest.approx((1, 1, 0), abs=0.05)
+
+    def impurity(weights):
+        return (weights @ labels) * (weights @ (1 - labels)) / weights.sum()
+
+    pending = list(zip(model.roots, draws * np.array(ring[1][KEY].class_weights())[labels]))
+    for node, weights in pending:
+        assert 2 * model.value[node] == pytest.approx(np.average(labels, weights=weights))
+        sides = {(f, cut): (weights * (z[f] < cut), weights * (z[f] >= cut)) for f, cut in splits}
+        allowed = {split: sum(map(impurity, own)) for split, own in sides.items() if min(map(np.count_nonzero, own)) >= 30}
+        if model.feature[node] < 0:
+            assert not allowed or impurity(weights) == 0
             continue
-        assert allowed[tree.feature[node], tree.cut[node]] == pytest.approx(min(allowed.values()))
-        pending += zip(tree.children[node], sides[tree.feature[node], tree.cut[node]])
-    assert len(pending) == len(tree.feature) > 15
+        assert allowed[model.feature[node], model.cut[node]] == pytest.approx(min(allowed.values()))
+        pending += zip(model.children[node], sides[model.feature[node], model.cut[node]])
+    assert len(pending) == len(model.feature) > 60
 
 
 def test_a_spark_ml_pipeline_finds_the_same_ridge_model_and_scores_without_labels(spark, built_dir, rows, tmp_path):
