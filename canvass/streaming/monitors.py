@@ -96,5 +96,5 @@ def _accumulate(
             totals = totals.unionByName(earlier.table("totals")).groupBy(*keys).agg(*amounts)
         release.write_table("totals", totals)
 
-    publish_batches(first_arrivals(decisions), output, add)
+    publish_batches(first_arrivals(decisions, "decision_id"), output, add)
     return output.current().table("totals")

@@ -1,7 +1,8 @@
 """Scoring and segmenting customer records as they arrive.
 
 Each job takes a stream of requests, catches up with it, and returns its stored table. The batch
-code does the scoring unchanged, before any state, so the state holds results and not whole records.
+code does the scoring unchanged, before the shuffle, so that results travel instead of whole records.
+A request that comes again after the model has changed keeps its first result.
 """
 
 from __future__ import annotations
@@ -12,8 +13,9 @@ from pyspark.sql import functions as F
 from canvass.models.bundle import Bundle
 from canvass.models.scoring import SCORED, score_records
 from canvass.segments.segmenter import Segmenter, assign_records
+from canvass.sources.appended_tables import AppendedTables
 from canvass.sources.keyed_table import KeyedTable
-from canvass.sources.releases import Output, Release, read_across
+from canvass.sources.releases import Output, Release
 from canvass.streaming.runner import first_arrivals, publish_batches
 
 _IDS = ["request_id", "customer_id"]
@@ -21,22 +23,29 @@ _IDS = ["request_id", "customer_id"]
 
 def score_requests(requests: DataFrame, bundle: Bundle, output: Output) -> DataFrame:
     """Append each request once to ``scored``, or with its reason to ``quarantine``; returns both."""
+    stored = AppendedTables(output)
 
     def append(release: Release, batch: DataFrame) -> None:
         table = F.when(F.col("status") == SCORED, "scored").otherwise("quarantine")
         release.write_routed(batch, table, dict.fromkeys(["scored", "quarantine"], batch.columns))
+        stored.extend(release)
 
     results = score_records(requests, [bundle], _IDS).select(*_IDS, "status", "score", "contact")
-    publish_batches(first_arrivals(results), output, append)
-    releases = list(output.releases())
-    return read_across(releases, "scored").unionByName(read_across(releases, "quarantine"))
+    publish_batches(first_arrivals(results, "request_id"), output, append)
+    return stored.read("scored").unionByName(stored.read("quarantine"))
 
 
 def segment_requests(requests: DataFrame, segmenter: Segmenter, output: Output) -> DataFrame:
     """Append each request once to ``assignments``, with its segment or the reason why it has none."""
-    results = first_arrivals(assign_records(requests, segmenter, _IDS))
-    publish_batches(results, output, lambda release, batch: release.write_table("assignments", batch))
-    return read_across(list(output.releases()), "assignments")
+    stored = AppendedTables(output)
+
+    def append(release: Release, batch: DataFrame) -> None:
+        release.write_table("assignments", batch)
+        stored.extend(release)
+
+    results = assign_records(requests, segmenter, _IDS)
+    publish_batches(first_arrivals(results, "request_id"), output, append)
+    return stored.read("assignments")
 
 
 def keep_contact_list(requests: DataFrame, bundle: Bundle, output: Output) -> DataFrame:

@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from canvass.schema import ddl
 from canvass.sources.releases import Output, Release
@@ -32,20 +33,19 @@ def read_stream(
     return spark.readStream.schema(ddl(types)).options(**limit).parquet(f"{folder}{slash}{{{name}}}")
 
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch in which it first arrives, however late it comes again.
+def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
+    """One row per ``key``, in the batch in which it first arrives, however late and changed it comes again.
 
-    There is no watermark, since any would drop late rows or let late copies through. Unlike
-    ``dropDuplicates``, an aggregation merges copies before the shuffle, so a flood of one record
-    does not land on one task. A row is new if the first and the last batch that saw it are the same.
+    The state holds only the keys. There is no watermark, since any would drop late rows or let late
+    copies through. Copies are thinned out before the shuffle, so a flood of one record does not land
+    on one task.
     """
-    return (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(stream.columns)
-        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
-        .where("_is_new")
-        .drop("_is_new")
-    )
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
 
 
 def publish_batches(stream: DataFrame, output: Output, write: Callable[[Release, DataFrame], object]) -> None:
@@ -53,6 +53,9 @@ def publish_batches(stream: DataFrame, output: Output, write: Callable[[Release,
 
     Call it again to take up later arrivals. After a stop Spark repeats the unfinished batch with the
     same rows and number; if its release is complete already, it is not published twice.
+
+    The state keeps the ``spark.sql.shuffle.partitions`` of its first start, so choose that for the
+    number of ids to come, not for the first batch.
     """
     spark = stream.sparkSession
 
@@ -66,9 +69,7 @@ def publish_batches(stream: DataFrame, output: Output, write: Callable[[Release,
             write(release, batch)
 
     writer = stream.writeStream.foreachBatch(publish).outputMode("update").trigger(availableNow=True)
-    # The number of state partitions is fixed at the first start, and adaptive execution cannot lower it.
-    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with _unless_set(spark, {**_STATE_SETTINGS, **partitions}):
+    with _unless_set(spark, _STATE_SETTINGS):
         query = writer.option("checkpointLocation", output.child("checkpoint")).start()
     try:
         query.awaitTermination()

@@ -10,9 +10,10 @@ from pyspark.errors import StreamingQueryException
 
 from canvass.plans import streams
 from canvass.plans.saved_segments import segment_assignment
+from canvass.sources.appended_tables import AppendedTables
 from canvass.sources.folders import Folder
-from canvass.sources.releases import Release
-from tests.builders import odd_customers, population, request, segmenters, write_tables
+from canvass.sources.releases import Output, Release
+from tests.builders import arrow_table, bundles, odd_customers, population, request, segmenters, write_tables
 from tests.naive import assert_same_rows, rows_of
 
 JOBS = [
@@ -54,6 +55,36 @@ def test_restarts_lose_and_double_nothing(spark, dirty_dir, tmp_path, monkeypatc
     assert_same_rows(result.toArrow(), job(spark, dirty_dir).toArrow())
 
 
+@pytest.mark.parametrize("job", [streams.stream_request_scoring, streams.stream_segment_assignment])
+def test_a_request_keeps_its_first_result_when_the_model_changes(spark, tmp_path, job):
+    inbox, output, saved = tmp_path / "scoring_requests.parquet", str(tmp_path / "out"), (bundles(), segmenters())
+    inbox.mkdir()
+    results = []
+    for size in (10, 12):
+        requests = arrow_table("scoring_requests", [request(n, n) for n in range(size)])
+        pq.write_table(requests, inbox / f"{size}.parquet")
+        data = write_tables(tmp_path, saved_bundles=saved[0], saved_segmenters=saved[1])
+        results.append(rows_of(job(spark, data, output), "request_id"))
+        saved[0][0]["intercept"] += 0.01
+        saved[1][0]["terms"][0]["mean"] += 0.01
+    before, after = results
+    assert after["request_id"].tolist() == list(range(12))
+    assert after[:10].equals(before)
+    assert len(after.drop(columns=["request_id", "customer_id"]).drop_duplicates()) == 2
+
+
+def test_appended_batches_are_merged_without_losing_a_row(spark, tmp_path):
+    output = Output(spark, str(tmp_path))
+    stored = AppendedTables(output, fan_in=2)
+    for batch in range(6):
+        with output.publish() as release:
+            release.write_table("rows", spark.range(batch, batch + 1, numPartitions=1))
+            if batch:
+                stored.extend(release)
+    assert [level for _, level in output.current().facts["parts"]["rows"]] == [2, 1]
+    assert sorted(row.id for row in stored.read("rows").collect()) == list(range(6))
+
+
 def test_streamed_segments_equal_those_of_the_same_customers_in_a_batch(spark, tmp_path):
     customers = population(60) + odd_customers()
     requests = [request(row["customer_id"], None) | row for row in customers]
