@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from canvass.functions.rates import wilson_interval
-from canvass.operators.bootstrap import bootstrap_intervals
+from canvass.operators.bootstrap import bootstrap_intervals, resampled_metrics
 from canvass.operators.fairness import attribute_gaps, audit, with_audit_groups
 from tests import naive
 from tests.builders import customer, snapshot
@@ -109,3 +109,17 @@ def test_bootstrap_bounds_match_resampling_the_rows_themselves(spark, groups_per
         assert own["estimate"] == pytest.approx(estimate)
         assert resampled[metric].quantile(0.002) <= own["lower_bound"] <= resampled[metric].quantile(0.08)
         assert resampled[metric].quantile(0.92) <= own["upper_bound"] <= resampled[metric].quantile(0.998)
+
+
+def test_each_resamples_metrics_are_exact(spark, monkeypatch):
+    random = np.random.default_rng(3)
+    rows = pd.DataFrame({"score": np.append(random.random(4500), [0.5] * 1500), "model": "m"})
+    rows = rows.assign(profile_group=random.integers(4000, size=6000), group_name=random.choice(list("AB"), 6000))
+    rows = rows.assign(response=1 * (random.random(6000) < rows["score"] ** 2), policy_pred=1 * (rows["score"] > 0.6))
+    monkeypatch.setattr("canvass.operators.bootstrap.times_drawn", lambda groups, resample, *_: groups // resample % 3)
+
+    found = rows_of(resampled_metrics(spark.createDataFrame(rows), "model", resamples=3, groups_per_bucket=2000))
+    assert len(found) == 4 * 6
+    for resample, own in found.groupby("resample"):
+        drawn = rows.loc[rows.index.repeat(rows["profile_group"] // resample % 3 if resample else 1)]
+        assert dict(zip(own["metric"], own["value"])) == pytest.approx(pooled_metrics(drawn.to_records()), rel=1e-12)
