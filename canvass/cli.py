@@ -5,20 +5,26 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from dataclasses import asdict
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from canvass.catalog import jobs
 from canvass.config import StudyConfig
+from canvass.functions.eligibility import Eligibility
 from canvass.models.bundle import load_bundles
+from canvass.operators.fingerprints import file_fingerprints
 from canvass.plans.deliveries import load_folder
 from canvass.plans.scoring import publish_scores
 from canvass.plans.study import run_study
 from canvass.session import session_builder
+from canvass.sources.deliveries import read_delivered_lines
 from canvass.sources.releases import Output
 from canvass.sources.tables import read_snapshot_file
 
 _STUDY_SETTINGS = ("outer_folds", "inner_folds", "settings", "seed", "folds_at_once")
+_RULES = asdict(Eligibility())
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -54,6 +60,10 @@ def _parser() -> argparse.ArgumentParser:
     study.add_argument("--dictionary", help="Parquet table; by default one made from the eligibility rules")
     for name in _STUDY_SETTINGS:
         study.add_argument(f"--{name.replace('_', '-')}", type=int, default=getattr(StudyConfig, name))
+    for name, default in _RULES.items():
+        parse = date.fromisoformat if isinstance(default, date) else type(default)
+        study.add_argument(f"--{name.replace('_', '-')}", type=parse, default=default)
+    study.add_argument("--strict-edges", action="store_true", help="stop on tied or absent income quartiles")
 
     score = command("score", _score)
     score.add_argument("--model", required=True, help="a final candidate's output folder")
@@ -80,10 +90,13 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _study(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run or resume the whole study on a labelled snapshot."""
-    config = StudyConfig(**{name: getattr(options, name) for name in _STUDY_SETTINGS})
+    settings, rules = ({name: getattr(options, name) for name in names} for names in (_STUDY_SETTINGS, _RULES))
+    config = StudyConfig(**settings, eligibility=Eligibility(**rules), strict_edges=options.strict_edges)
     dictionary = spark.read.parquet(options.dictionary) if options.dictionary else None
     snapshot = _records(spark, options.snapshot)
-    return run_study(snapshot, dictionary, Output(spark, options.output), config).table("summary")
+    is_file = _is_text(options.snapshot)
+    digest = file_fingerprints(read_delivered_lines(spark, options.snapshot)).first().sha256 if is_file else None
+    return run_study(snapshot, dictionary, Output(spark, options.output), config, digest).table("summary")
 
 
 def _score(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -96,5 +109,8 @@ def _score(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _records(spark: SparkSession, path: str) -> DataFrame:
-    is_text = path.lower().endswith((".csv", ".tsv", ".txt"))
-    return read_snapshot_file(spark, path) if is_text else spark.read.parquet(path)
+    return read_snapshot_file(spark, path) if _is_text(path) else spark.read.parquet(path)
+
+
+def _is_text(path: str) -> bool:
+    return path.lower().endswith((".csv", ".tsv", ".txt"))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from canvass.schema import SNAPSHOT_DATE
@@ -22,16 +24,25 @@ MARITAL_RECODES = {"Alone": "Single", "Absurd": "Unknown", "YOLO": "Unknown"}
 # Day, month and year with nothing around them. The calendar has no year 0.
 _DAY_MONTH_YEAR = r"\A[0-9]{1,2}-[0-9]{1,2}-(?!0000)[0-9]{4}\z"
 
+# How saved models store the rules that they were trained under.
+RULES_TYPE = (
+    "struct<first_birth_year int, last_birth_year int, income_above double, income_below double, reference_date date>"
+)
+
 
 @dataclass(frozen=True)
 class Eligibility:
-    """Bounds of the population: birth years inclusive, incomes exclusive, and the last enrolment day."""
+    """Bounds of the population, birth years inclusive and incomes exclusive, and the day that it is described on.
+
+    An enrolment after ``reference_date`` lies in the future. Ages and tenures count up to it, so
+    results never age.
+    """
 
     first_birth_year: int = 1920
     last_birth_year: int = 1996
     income_above: float = 0.0
     income_below: float = 600_000.0
-    last_enrolment: date = SNAPSHOT_DATE
+    reference_date: date = SNAPSHOT_DATE
 
     def passes_age(self) -> Column:
         """A missing birth year fails."""
@@ -46,7 +57,7 @@ class Eligibility:
 
     def passes_date(self, enrolled: Column) -> Column:
         """A missing date passes; ``enrolled`` is ``dt_customer`` read as a date."""
-        return F.col("dt_customer").isNull() | (enrolled <= F.lit(self.last_enrolment))
+        return F.col("dt_customer").isNull() | (enrolled <= F.lit(self.reference_date))
 
     def refusal(self, enrolled: Column) -> Column:
         """The first rule that a record breaks, or null for an eligible record."""
@@ -59,6 +70,12 @@ class Eligibility:
         )
 
 
+def under_own_rules(models: Sequence, apply: Callable[[Eligibility, list], DataFrame]) -> DataFrame:
+    """The union of ``apply`` over each group of saved models that share their ``rules``."""
+    distinct = dict.fromkeys(model.rules for model in models) or [Eligibility()]
+    return reduce(DataFrame.unionByName, (apply(rules, [m for m in models if m.rules == rules]) for rules in distinct))
+
+
 def parse_day_month_year(text: Column) -> Column:
     """The date written as ``7-3-2013`` or ``07-03-2013``; null for any other text or an unreal date."""
     year_first = F.array_join(F.reverse(F.split(text, "-")), "-")

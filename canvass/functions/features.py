@@ -1,12 +1,14 @@
 """Feature definitions as SQL over one cleaned customer record.
 
-Every input is read as a double first, so that extreme integers cannot overflow.
+Every input is read as a double first, so that extreme integers cannot overflow. ``{day}`` stands
+for the reference date.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Mapping
+from datetime import date
 
 from canvass.functions.groups import PARTNERED
 from canvass.schema import ACCEPTANCE_COLUMNS, PURCHASE_COLUMNS, SNAPSHOT_DATE, SPEND_COLUMNS
@@ -37,8 +39,8 @@ def _share(part: str, total: str) -> str:
     return f"if({total} = 0, 0D, try_divide({part}, {total}))"
 
 
-_AGE = f"{SNAPSHOT_DATE.year} - double(year_birth)"
-_TENURE = f"double(datediff(DATE'{SNAPSHOT_DATE}', dt_customer))"
+_AGE = "{day.year} - double(year_birth)"
+_TENURE = "double(datediff(DATE'{day}', dt_customer))"
 _CHILDREN = "(double(kidhome) + double(teenhome))"
 _PARTNER = _flag(f"marital_status IN {PARTNERED}")
 _SPEND = _total(SPEND_COLUMNS)
@@ -91,7 +93,8 @@ HEADLINE_FEATURES = (
     "num_web_visits_month",
 )
 
-# Inputs of the segmentation. No campaign outcome is among them.
+# Inputs of the segmentation. No campaign outcome is among them. The age column keeps its name
+# under any reference date, so that saved segmenters stay readable.
 SEGMENT_FEATURES = {
     "income": "double(income)",
     "age_2014": _AGE,
@@ -112,9 +115,9 @@ COUNTED_FEATURES = ("total_spend", "total_purchases", "num_deals_purchases", "nu
 LOGGED_FEATURES = ("income", "tenure_days", *COUNTED_FEATURES)
 
 
-def named(definitions: Mapping[str, str], names: Iterable[str] | None = None) -> list[str]:
-    """``selectExpr`` arguments for the named features, or for all of them."""
-    return [f"{definitions[name]} AS {name}" for name in (definitions if names is None else names)]
+def named(definitions: Mapping[str, str], names: Iterable[str] | None = None, day: date = SNAPSHOT_DATE) -> list[str]:
+    """``selectExpr`` arguments for the named features, or for all of them, as of a reference date."""
+    return [f"{definitions[name].format(day=day)} AS {name}" for name in (definitions if names is None else names)]
 
 
 def reads(definition: str, column: str) -> bool:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,11 +25,11 @@ NOT_PARTNERED = ("Single", "Divorced", "Widow", "Alone")
 AGE_BANDS = {"Under 35": 0, "35–49": 35, "50–64": 50, "65+": 65}
 
 
-def age_band() -> Column:
-    """The band of the age in the snapshot's year; Unknown for a missing or negative age."""
+def age_band(day: date = SNAPSHOT_DATE) -> Column:
+    """The band of the age in the reference date's year; Unknown for a missing or negative age."""
     band = F.lit(UNKNOWN)
     for label, first_age in AGE_BANDS.items():
-        band = F.when(F.col("year_birth") <= SNAPSHOT_DATE.year - first_age, label).otherwise(band)
+        band = F.when(F.col("year_birth") <= day.year - first_age, label).otherwise(band)
     return band
 
 
@@ -70,10 +71,10 @@ def edges_literal(edges: Sequence[float] | None) -> Column:
     return F.lit(inner)
 
 
-def audit_attributes(income_edges: Column) -> dict[str, Column]:
+def audit_attributes(income_edges: Column, day: date = SNAPSHOT_DATE) -> dict[str, Column]:
     """All five groupings by name, for ``withColumns``. None of them is ever null."""
     return {
-        "age_band": age_band(),
+        "age_band": age_band(day),
         "income_quartile": income_quartile(income_edges),
         "education": F.coalesce("education", F.lit(UNKNOWN)),
         "children_at_home": children_group(),

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 def sql_double(value: float) -> str:
     """SQL text for exactly this finite double; a bare ``0.2`` would be read as a decimal."""
+    if not math.isfinite(value):
+        raise ValueError(f"A fitted value is {value}; check the inputs for infinities and the reference date")
     return f"({float(value)!r}D)"
 
 

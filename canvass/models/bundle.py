@@ -6,8 +6,9 @@ unless it has many tree nodes; these then continue in further rows that hold onl
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 from typing import Any
 
 import numpy as np
@@ -19,10 +20,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from canvass.functions.eligibility import RULES_TYPE, Eligibility
 from canvass.models.predictors import KernelModel, LinearModel, Predictor, TreeModel, sigmoid
 from canvass.models.terms import Term, apply_terms
 from canvass.operators.blocks import matrix
 from canvass.schema import ddl, require_columns
+from canvass.sources import strict_json
 from canvass.sources.scratch import collect_at_most
 from canvass.sources.tables import arrow_table
 
@@ -44,7 +47,7 @@ _REQUIRED_TYPES = {
     "thresholds": "array<struct<group_name string, threshold double>>",
     "income_edges": "array<double>",
 }
-_OPTIONAL_TYPES = {"log_odds": "boolean", "tolerance": "double"}
+_OPTIONAL_TYPES = {"log_odds": "boolean", "tolerance": "double", "rules": RULES_TYPE, "metadata": "string"}
 
 
 @dataclass(frozen=True, eq=False)
@@ -53,6 +56,8 @@ class Bundle:
 
     ``log_odds`` is false for a model whose margin already is the score, such as a forest.
     ``tolerance`` is how far below its group's threshold a score may lie and still be selected.
+    ``rules`` are those that it was trained under and scores under. ``metadata`` is a small JSON
+    record of where it came from.
     """
 
     name: str
@@ -62,6 +67,8 @@ class Bundle:
     income_edges: Sequence[float] | None = None
     log_odds: bool = True
     tolerance: float = 0.0
+    rules: Eligibility = Eligibility()
+    metadata: Mapping[str, Any] = field(default_factory=dict)
 
     @property
     def features(self) -> list[str]:
@@ -135,6 +142,7 @@ def _from_record(record: Mapping[str, Any], nodes: pd.DataFrame) -> Bundle:
         model = LinearModel(intercept, np.array([term["weight"] or 0.0 for term in record["terms"]]))
     thresholds = {entry["group_name"]: entry["threshold"] for entry in record["thresholds"]}
     options = {name: record[name] for name in _OPTIONAL_TYPES if record.get(name) is not None}
+    options.update(rules=Eligibility(**options.get("rules", {})), metadata=json.loads(options.get("metadata", "{}")))
     return Bundle(record["bundle_name"], terms, model, thresholds, record["income_edges"], **options)
 
 
@@ -152,6 +160,8 @@ def _to_record(bundle: Bundle) -> dict[str, Any]:
         "income_edges": bundle.income_edges,
         "log_odds": bundle.log_odds,
         "tolerance": bundle.tolerance,
+        "rules": asdict(bundle.rules),
+        "metadata": strict_json.dumps(bundle.metadata),
     }
 
 

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from canvass.functions.eligibility import Eligibility
+from canvass.functions.eligibility import Eligibility, under_own_rules
 from canvass.functions.features import MODEL_FEATURES
 from canvass.functions.groups import children_group
 from canvass.models.bundle import Bundle
@@ -65,33 +65,18 @@ def decide_contacts(customers: DataFrame, bundles: Sequence[Bundle], keep: Seque
 
     The last two are null where the bundle has no threshold for the record's children group.
     """
-    grouped = customers.withColumns({"_kept": F.struct(*keep), "group_name": children_group()})
-    columns, outcomes = {}, []
-    for place, bundle in enumerate(bundles):
-        score, threshold = f"_score_{place}", f"_threshold_{place}"
-        columns |= {score: score_column(bundle), threshold: _group_threshold(bundle)}
-        outcomes.append(
-            F.struct(
-                F.lit(bundle.name).alias("bundle_name"),
-                F.col(score).alias("score"),
-                F.col(threshold).alias("threshold"),
-                F.expr(f"int({selects(score, threshold, bundle.tolerance)}) AS contact"),
-            )
-        )
-    features = model_features(grouped, ["_kept", "group_name"], features_of(bundles))
-    return features.withColumns(columns).select("_kept.*", "group_name", F.inline(F.array(outcomes)))
+    return under_own_rules(bundles, lambda rules, own: _decide(customers, own, keep, rules))
 
 
-def score_records(
-    records: DataFrame, bundles: Sequence[Bundle], keep: Sequence[str], rules: Eligibility = Eligibility()
-) -> DataFrame:
+def score_records(records: DataFrame, bundles: Sequence[Bundle], keep: Sequence[str]) -> DataFrame:
     """As ``decide_contacts`` for raw records, batch or streaming, with a ``status`` for each.
 
-    A record outside the eligible population keeps its row, with the reason and without a score.
+    A record that a bundle's own rules refuse keeps its row, with the reason and without a score.
     """
     eligible = F.col("refusal").isNull()
     status = F.when(F.col("contact").isNull(), UNSEEN_GROUP).otherwise(SCORED)
-    return decide_contacts(screen(records, rules), bundles, [*keep, "refusal"]).select(
+    decided = under_own_rules(bundles, lambda rules, own: _decide(screen(records, rules), own, [*keep, "refusal"], rules))
+    return decided.select(
         *keep,
         "bundle_name",
         "group_name",
@@ -124,6 +109,24 @@ def score_by_part(
     return rows.selectExpr(*dict.fromkeys([*keep, part, *features])).mapInArrow(score, schema)
 
 
+def _decide(customers: DataFrame, bundles: Sequence[Bundle], keep: Sequence[str], rules: Eligibility) -> DataFrame:
+    grouped = customers.withColumns({"_kept": F.struct(*keep), "group_name": children_group()})
+    columns, outcomes = {}, []
+    for place, bundle in enumerate(bundles):
+        score, threshold = f"_score_{place}", f"_threshold_{place}"
+        columns |= {score: score_column(bundle), threshold: _group_threshold(bundle)}
+        outcomes.append(
+            F.struct(
+                F.lit(bundle.name).alias("bundle_name"),
+                F.col(score).alias("score"),
+                F.col(threshold).alias("threshold"),
+                F.expr(f"int({selects(score, threshold, bundle.tolerance)}) AS contact"),
+            )
+        )
+    features = model_features(grouped, ["_kept", "group_name"], features_of(bundles), rules.reference_date)
+    return features.withColumns(columns).select("_kept.*", "group_name", F.inline(F.array(outcomes)))
+
+
 def _group_threshold(bundle: Bundle) -> Column:
     threshold = F.lit(None).cast("double")
     for group, cutoff in bundle.thresholds.items():

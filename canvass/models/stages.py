@@ -9,6 +9,7 @@ and loaded with the pipeline::
 from __future__ import annotations
 
 import json
+from datetime import date
 
 from pyspark.ml import Estimator, Model, Transformer
 from pyspark.ml.functions import array_to_vector
@@ -23,14 +24,21 @@ from canvass.models.preprocessing import KEPT_PERCENTILE
 from canvass.models.terms import Term, inputs_sql
 from canvass.models.training import TrainingSets
 from canvass.operators.features import model_features
-from canvass.schema import PROFILE_COLUMNS
+from canvass.schema import PROFILE_COLUMNS, SNAPSHOT_DATE
 
 
 class CustomerFeatures(Transformer, DefaultParamsReadable, DefaultParamsWritable):
     """Replaces the profile columns of cleaned customers by the 43 model features."""
 
+    referenceDate = Param(Params._dummy(), "referenceDate", "day of the ages and tenures", TypeConverters.toString)
+
+    def __init__(self, day: date = SNAPSHOT_DATE):
+        super().__init__()
+        self._set(referenceDate=day.isoformat())
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return model_features(dataset, [name for name in dataset.columns if name not in PROFILE_COLUMNS])
+        day = date.fromisoformat(self.getOrDefault(self.referenceDate))
+        return model_features(dataset, [name for name in dataset.columns if name not in PROFILE_COLUMNS], day=day)
 
 
 class Preprocessor(Estimator, DefaultParamsReadable, DefaultParamsWritable):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
 from types import SimpleNamespace
 from typing import Any
 
@@ -20,15 +21,15 @@ from canvass.models.terms import apply_terms
 from canvass.operators.blocks import RowBlocks, matrix, task_count
 from canvass.operators.features import model_features
 from canvass.operators.sampling import draw_per_key
-from canvass.schema import DEFAULT_SEED
+from canvass.schema import DEFAULT_SEED, SNAPSHOT_DATE
 from canvass.sources.scratch import materialize
 from canvass.sources.tables import small_table
 
 
-def training_rows(customers: DataFrame, fold: Column, scope: Column | int = 0) -> DataFrame:
+def training_rows(customers: DataFrame, fold: Column, scope: Column | int = 0, day: date = SNAPSHOT_DATE) -> DataFrame:
     """Cleaned, labelled customers in the shape that training sets are learned from."""
     placed = customers.withColumns({"scope": F.lit(scope), "fold": fold, "row_id": F.col("customer_id")})
-    return model_features(placed, ["scope", "fold", "row_id", "response"])
+    return model_features(placed, ["scope", "fold", "row_id", "response"], day=day)
 
 
 @dataclass(frozen=True, eq=False)

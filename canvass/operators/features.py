@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from canvass.functions.features import COUNTED_FEATURES, MODEL_FEATURES, SEGMENT_FEATURES, named, reads
-from canvass.schema import PROFILE_COLUMNS, require_columns
+from canvass.schema import PROFILE_COLUMNS, SNAPSHOT_DATE, require_columns
 
 
 def source_columns(names: Iterable[str], definitions: Mapping[str, str] = MODEL_FEATURES) -> list[str]:
@@ -18,18 +19,23 @@ def source_columns(names: Iterable[str], definitions: Mapping[str, str] = MODEL_
 
 
 def model_features(
-    customers: DataFrame, keep: Sequence[str] = ("customer_id",), names: Iterable[str] = tuple(MODEL_FEATURES)
+    customers: DataFrame,
+    keep: Sequence[str] = ("customer_id",),
+    names: Iterable[str] = tuple(MODEL_FEATURES),
+    day: date = SNAPSHOT_DATE,
 ) -> DataFrame:
-    """The kept columns followed by the named model features, all doubles."""
+    """The kept columns followed by the named model features as of a reference date, all doubles."""
     names = list(names)
     require_columns(customers, [*keep, *source_columns(names)])
-    return customers.selectExpr(*keep, *named(MODEL_FEATURES, names))
+    return customers.selectExpr(*keep, *named(MODEL_FEATURES, names, day))
 
 
-def segmentation_features(customers: DataFrame, keep: Sequence[str] = ("customer_id",)) -> DataFrame:
-    """The kept columns followed by the 13 segmentation features, for every row."""
+def segmentation_features(
+    customers: DataFrame, keep: Sequence[str] = ("customer_id",), day: date = SNAPSHOT_DATE
+) -> DataFrame:
+    """The kept columns followed by the 13 segmentation features as of a reference date, for every row."""
     require_columns(customers, [*keep, *source_columns(SEGMENT_FEATURES, SEGMENT_FEATURES)])
-    return customers.selectExpr(*keep, *named(SEGMENT_FEATURES))
+    return customers.selectExpr(*keep, *named(SEGMENT_FEATURES, day=day))
 
 
 def has_negative_count() -> Column:

@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-# The day that the snapshot describes. Ages and tenures count up to it, so results never age.
+# The day that a snapshot describes unless its rules say otherwise.
 SNAPSHOT_DATE = date(2014, 6, 30)
 DEFAULT_SEED = 42
 

@@ -124,11 +124,13 @@ class Output(Folder):
         release.write_text(MANIFEST, strict_json.dumps({"facts": release.facts, "tables": release.tables}))
 
     def finished(self, inputs: Any) -> Release | None:
-        """The newest release if it was made from exactly these inputs; a stale one does not count."""
+        """The newest release if it was made from exactly these inputs; a stale one does not count.
+
+        Nor does one that reported ``has_errors`` among its facts, so that a restart tries again.
+        """
         release = self.latest()
-        if release and release.facts.get("inputs") == json.loads(strict_json.dumps(inputs)):
-            return release
-        return None
+        is_current = release and release.facts.get("inputs") == json.loads(strict_json.dumps(inputs))
+        return release if is_current and not release.facts.get("has_errors") else None
 
     def build_once(self, inputs: Any, build: Callable[[Release], Any]) -> Release:
         """Return the finished release for these inputs, calling ``build`` to make it if there is none."""

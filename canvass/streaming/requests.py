@@ -43,7 +43,7 @@ def segment_requests(requests: DataFrame, segmenter: Segmenter, output: Output)
         release.write_table("assignments", batch)
         stored.extend(release)
 
-    results = assign_records(requests, segmenter, _IDS)
+    results = assign_records(requests, [segmenter], _IDS).drop("segmenter_name")
     publish_batches(first_arrivals(results, "request_id"), output, append)
     return stored.read("assignments")
 

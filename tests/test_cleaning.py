@@ -33,7 +33,7 @@ def test_a_record_is_refused_for_the_first_rule_that_it_breaks(spark):
 
 def test_the_bounds_of_the_population_can_be_changed(spark):
     records = snapshot(spark, [customer(1, year_birth=2001, dt_customer="1-1-2020"), customer(2, income=9e4)])
-    rules = Eligibility(last_birth_year=2005, income_below=8e4, last_enrolment=date(2020, 1, 1))
+    rules = Eligibility(last_birth_year=2005, income_below=8e4, reference_date=date(2020, 1, 1))
     assert [row.customer_id for row in clean(records, rules).collect()] == [1]
 
 
