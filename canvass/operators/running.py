@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,12 +21,31 @@ def running_totals(
 
     A window partitioned by the keys alone would sort a whole key in one task. Here a range shuffle
     cuts the ordered rows into slices of similar size, whatever their distribution. Each slice is
-    summed by itself and shifted by the totals of the slices before it. The slices are stored,
-    because Spark samples their borders anew in every evaluation.
+    summed as it streams out of that one shuffle, and shifted by the totals of the slices before it.
+    The slices are stored, because Spark samples their borders anew in every evaluation.
 
-    Keys and amounts must not be null, and ``order`` must tell the rows of a key apart.
+    Keys and amounts must not be null, amounts must be whole numbers, and ``order`` must tell the
+    rows of a key apart.
     """
-    sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
+    within = {f"_within_{name}": name for name in amounts}
+
+    def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last_key, carried = None, 0
+        for batch in batches:
+            starts_key = np.zeros(len(batch), bool)
+            for key in keys:
+                starts_key[1:] |= pc.not_equal(batch[key][1:], batch[key][:-1]).to_numpy(zero_copy_only=False)
+            starts_key[0] = [batch[key][0] for key in keys] != last_key
+            values = np.array([batch[name].to_numpy() for name in amounts], np.int64)
+            sums = carried + values.cumsum(axis=1)
+            before_key = np.pad((sums - values)[:, starts_key], ((0, 0), (1, 0)))
+            sums -= before_key[:, starts_key.cumsum()]
+            last_key, carried = [batch[key][-1] for key in keys], sums[:, -1:]
+            yield pa.record_batch([*batch.columns, *sums], [*batch.column_names, *within])
+
+    ordered = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    schema = rows.withColumns(dict.fromkeys(within, F.lit(None).cast("bigint"))).schema
+    sliced = materialize(ordered.mapInArrow(accumulate, schema).withColumn("_slice", F.spark_partition_id()))
     slice_keys = [*keys, "_slice"]
 
     whole_key = Window.partitionBy(*keys)
@@ -38,10 +60,8 @@ def running_totals(
         )
     )
 
-    rows_so_far = Window.partitionBy(slice_keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        sliced.withColumns({f"_within_{name}": F.sum(name).over(rows_so_far) for name in amounts})
-        .join(offsets, slice_keys)
+        sliced.join(offsets, slice_keys)
         .withColumns({f"running_{name}": F.expr(f"running_{name} + _within_{name}") for name in amounts})
-        .drop("_slice", *(f"_within_{name}" for name in amounts))
+        .drop("_slice", *within)
     )
