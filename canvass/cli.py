@@ -16,8 +16,10 @@ from canvass.functions.eligibility import Eligibility
 from canvass.models.bundle import load_bundles
 from canvass.operators.fingerprints import file_fingerprints
 from canvass.plans.deliveries import load_folder
+from canvass.plans.saved_segments import publish_segments
 from canvass.plans.scoring import publish_scores
 from canvass.plans.study import run_study
+from canvass.segments.segmenter import load_segmenters
 from canvass.session import session_builder
 from canvass.sources.deliveries import read_delivered_lines
 from canvass.sources.releases import Output
@@ -69,6 +71,10 @@ def _parser() -> argparse.ArgumentParser:
     score.add_argument("--model", required=True, help="a final candidate's output folder")
     score.add_argument("--records", required=True, help="Parquet table or tab-separated file")
     score.add_argument("--strict", action="store_true", help="stop on a record that cannot be scored")
+
+    segment = command("segment", _segment)
+    segment.add_argument("--model", required=True, help="a segmentation's output folder")
+    segment.add_argument("--records", required=True, help="Parquet table or tab-separated file")
     return parser
 
 
@@ -102,10 +108,18 @@ def _study(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _score(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Score customer records with a saved model and its frozen policy."""
     bundles = load_bundles(Output(spark, options.model).current().table("bundle"))
-    records = _records(spark, options.records)
-    if "request_id" not in records.columns:
-        records = records.selectExpr("customer_id AS request_id", "*")
-    return publish_scores(records, bundles, Output(spark, options.output), options.strict)
+    return publish_scores(_requests(spark, options.records), bundles, Output(spark, options.output), options.strict)
+
+
+def _segment(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Place customer records in the segments of a saved segmentation."""
+    segmenters = load_segmenters(Output(spark, options.model).current().table("segmenters"))
+    return publish_segments(_requests(spark, options.records), segmenters, Output(spark, options.output))
+
+
+def _requests(spark: SparkSession, path: str) -> DataFrame:
+    records = _records(spark, path)
+    return records if "request_id" in records.columns else records.selectExpr("customer_id AS request_id", "*")
 
 
 def _records(spark: SparkSession, path: str) -> DataFrame:

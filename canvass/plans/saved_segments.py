@@ -2,22 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+from types import SimpleNamespace
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from canvass.functions.features import SEGMENT_FEATURES
 from canvass.plans.inputs import read_segment_features
-from canvass.segments.kmeans import customer_blocks, move_centres
+from canvass.schema import PROFILE_COLUMNS, require_columns
+from canvass.segments.kmeans import customer_blocks, move_centres, nearest_centres
 from canvass.segments.matrix import SegmentMatrix
 from canvass.segments.profiles import describe_segments, standardised_means
-from canvass.segments.quality import all_pairs, overlaps, quality_indices, silhouettes
-from canvass.segments.segmenter import Segmenter, assign, label, load_segmenters, memberships
+from canvass.segments.quality import adjusted_rand, all_pairs, overlaps, quality_indices, silhouettes
+from canvass.segments.segmenter import ASSIGNED, Segmenter, assign, assign_records, label, load_segmenters, memberships
 from canvass.sources.releases import Output
 from canvass.sources.scratch import materialize
 from canvass.sources.tables import read_table, small_table
 
 REFRESH_MOVES = 20
+NO_SEGMENT = -1
 
 
 def segment_assignment(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -27,6 +32,46 @@ def segment_assignment(spark: SparkSession, data_dir: str, output_dir: str | Non
         return release.write_table("assignments", assigned.drop("z"))
 
 
+def segment_new_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every distinct unlabelled request's status, segment and distance under each saved segmenter."""
+    requests = read_table(spark, data_dir, "scoring_requests")
+    return publish_segments(requests, _segmenters(spark, data_dir), Output(spark, output_dir))
+
+
+def publish_segments(requests: DataFrame, segmenters: Sequence[Segmenter], output: Output) -> DataFrame:
+    """Publish ``assignments``, and the ``quarantine`` of the requests that got no segment."""
+    ids = ["request_id", "customer_id"]
+    require_columns(requests, [*ids, *PROFILE_COLUMNS])
+    results = assign_records(requests.select(*ids, *PROFILE_COLUMNS).distinct(), segmenters, ids)
+    columns = "request_id", "segmenter_name", "customer_id", "status", "segment", "distance"
+    with output.publish(segmenters=[own.name for own in segmenters]) as release:
+        assignments = release.write_table("assignments", results.select(*columns))
+        refused = assignments.where(F.col("status") != ASSIGNED).withColumnRenamed("status", "reason")
+        release.write_table("quarantine", refused.drop("segment", "distance"))
+    return assignments
+
+
+def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers move between the saved segments from the snapshot to their newest usable request.
+
+    A customer known from only one of the two has segment -1 on the other side.
+    """
+    segmenters, version = _segmenters(spark, data_dir), ["requested_at", "request_id"]
+    requests = read_table(spark, data_dir, "scoring_requests").where("customer_id IS NOT NULL")
+    before = assign(read_segment_features(spark, data_dir), segmenters).withColumnRenamed("segment", "from_segment")
+    after = assign_records(requests, segmenters, ["customer_id", *version]).where(F.col("status") == ASSIGNED)
+    seen_again = F.when(F.col("to_segment") != NO_SEGMENT, F.col("customers"))
+    return (
+        before.unionByName(after, allowMissingColumns=True)
+        .groupBy("segmenter_name", "customer_id")
+        .agg(F.max("from_segment").alias("from_segment"), F.max_by("segment", F.struct(version)).alias("to_segment"))
+        .fillna(NO_SEGMENT, ["from_segment", "to_segment"])
+        .groupBy("segmenter_name", "from_segment", "to_segment")
+        .agg(F.count("*").alias("customers"))
+        .withColumn("share", seen_again / F.sum(seen_again).over(Window.partitionBy("segmenter_name", "from_segment")))
+    )
+
+
 def segment_centre_refresh(spark: SparkSession, data_dir: str, moves: int = REFRESH_MOVES) -> DataFrame:
     """The saved centres after moving them to today's customers; the segments keep their numbers."""
     segmenters = _segmenters(spark, data_dir)
@@ -44,6 +89,39 @@ def segment_centre_refresh(spark: SparkSession, data_dir: str, moves: int = REFR
     return small_table(spark, rows, schema)
 
 
+def segment_feature_sensitivity(spark: SparkSession, data_dir: str, moves: int = REFRESH_MOVES) -> DataFrame:
+    """How many customers change segment when a saved segmenter is refreshed without one of its features.
+
+    All these refreshes share their passes over the customers, and one more pass compares them.
+    """
+    segmenters = _segmenters(spark, data_dir)
+    features = materialize(read_segment_features(spark, data_dir))
+    starts = {
+        (place, dropped): np.array(list(own.centres.values()))
+        for place, own in enumerate(segmenters)
+        for dropped in range(-1, len(own.terms))
+    }
+    scaling, ignored = ({name: name[part] for name in starts} for part in (0, 1))
+    with customer_blocks(features, features.count(), [own.terms for own in segmenters]) as blocks:
+        moved = move_centres(blocks, starts, moves, 0.0, scaling, ignored)
+        stacks = [np.array([moved[name].centres for name in starts if name[0] == n]) for n in range(len(segmenters))]
+
+        def cross_tables(block: SimpleNamespace) -> Iterator[tuple]:
+            for place, stack in enumerate(stacks):
+                k, (baseline, *others) = stack.shape[1], nearest_centres(stack, block.scaled[place]).astype(int)
+                for dropped, other in enumerate(others):
+                    yield (place, dropped), np.bincount(baseline * k + other, minlength=k * k).reshape(k, k)
+
+        tables = blocks.total(cross_tables)
+    rows = []
+    for place, own in enumerate(segmenters):
+        for dropped, term in enumerate(own.terms):
+            table = tables.get((place, dropped), np.zeros((1, 1), int))
+            rows.append((own.name, term.feature, table.sum(), table.sum() - table.trace(), adjusted_rand(table)))
+    schema = "segmenter_name string, dropped_feature string, n bigint, moved bigint, adjusted_rand double"
+    return small_table(spark, rows, schema)
+
+
 def segment_quality_indices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per saved segmenter the inertia, two separation indices and the extreme segment sizes."""
     return quality_indices(assign(materialize(read_segment_features(spark, data_dir)), _segmenters(spark, data_dir)))

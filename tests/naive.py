@@ -168,3 +168,10 @@ def silhouette(points, labels):
         outside = min(row[labels == other].mean() for other in set(labels) - {own})
         widths.append((outside - inside) / max(inside, outside) if peers else 0)
     return np.mean(widths)
+
+
+def adjusted_rand(a, b):
+    upper = np.triu_indices(len(a), 1)
+    in_a, in_b = (a[:, None] == a)[upper], (b[:, None] == b)[upper]
+    chance = in_a.mean() * in_b.mean()
+    return ((in_a & in_b).mean() - chance) / ((in_a.mean() + in_b.mean()) / 2 - chance)
