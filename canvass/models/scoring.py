@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from canvass.functions.eligibility import Eligibility, under_own_rules
-from canvass.functions.features import MODEL_FEATURES
+from canvass.functions.features import MODEL_FEATURES, named
 from canvass.functions.groups import children_group
 from canvass.models.bundle import Bundle
 from canvass.models.predictors import LinearModel
@@ -68,22 +68,21 @@ def decide_contacts(customers: DataFrame, bundles: Sequence[Bundle], keep: Seque
     return under_own_rules(bundles, lambda rules, own: _decide(customers, own, keep, rules))
 
 
-def score_records(records: DataFrame, bundles: Sequence[Bundle], keep: Sequence[str]) -> DataFrame:
-    """As ``decide_contacts`` for raw records, batch or streaming, with a ``status`` for each.
+def score_records(
+    records: DataFrame, bundles: Sequence[Bundle], keep: Sequence[str], shown: Sequence[str] = ()
+) -> DataFrame:
+    """As ``decide_contacts`` for raw records, batch or streaming, with a ``status`` and the ``shown`` derived features.
 
-    A record that a bundle's own rules refuse keeps its row, with the reason and without a score.
+    A record that a bundle's own rules refuse keeps its row, with the reason and without any result.
     """
-    eligible = F.col("refusal").isNull()
-    status = F.when(F.col("contact").isNull(), UNSEEN_GROUP).otherwise(SCORED)
-    decided = under_own_rules(bundles, lambda rules, own: _decide(screen(records, rules), own, [*keep, "refusal"], rules))
-    return decided.select(
-        *keep,
-        "bundle_name",
-        "group_name",
-        F.coalesce("refusal", status).alias("status"),
-        F.when(eligible, F.col("score")).alias("score"),
-        F.when(eligible, F.col("contact")).alias("contact"),
-    )
+
+    def decide(rules: Eligibility, own: list[Bundle]) -> DataFrame:
+        screened = screen(records, rules).selectExpr("*", *named(MODEL_FEATURES, shown, rules.reference_date))
+        return _decide(screened, own, [*keep, *shown, "refusal"], rules)
+
+    status = F.coalesce("refusal", F.when(F.col("contact").isNull(), UNSEEN_GROUP).otherwise(SCORED))
+    results = (F.when(F.isnull("refusal"), F.col(name)).alias(name) for name in (*shown, "score", "threshold", "contact"))
+    return under_own_rules(bundles, decide).select(*keep, "bundle_name", "group_name", status.alias("status"), *results)
 
 
 def score_by_part(

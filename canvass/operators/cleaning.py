@@ -53,7 +53,7 @@ def with_profile_groups(customers: DataFrame) -> DataFrame:
     profiles that several customers share are joined back, and a salt spreads a huge one over many tasks.
     """
     require_columns(customers, ["customer_id", *PROFILE_COLUMNS])
-    digest = _digest(customers, PROFILE_COLUMNS)
+    digest = profile_digest(customers)
     salted = customers.withColumns({**digest, "_salt": customer_salt(customers)})
     followers = (
         salted.groupBy(*digest, "_salt")
@@ -67,6 +67,11 @@ def with_profile_groups(customers: DataFrame) -> DataFrame:
     )
 
 
+def profile_digest(customers: DataFrame) -> dict[str, Column]:
+    """Two named columns that are equal exactly for cleaned customers with equal profiles."""
+    return _digest(customers, PROFILE_COLUMNS)
+
+
 def customer_salt(customers: DataFrame) -> Column:
     """A second join key that spreads the customers of one huge group over all shuffle partitions."""
     partitions = int(customers.sparkSession.conf.get("spark.sql.shuffle.partitions"))

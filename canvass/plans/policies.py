@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canvass.functions.groups import ATTRIBUTE_SOURCES, audit_attributes, children_group
-from canvass.operators import evaluation, fairness, score_logs
+from canvass.operators import evaluation, fairness, isotonic, score_logs
 from canvass.operators.bootstrap import bootstrap_intervals
 from canvass.operators.policy import (
     PARITY_FLOOR,
@@ -31,6 +31,7 @@ MAX_FOLDS = 1_000
 
 _POLICY = ["fold", "model_name"]
 _MODEL = ["model_name"]
+_BRIER_OF = {"score": "before", "probability": "after"}
 
 
 def score_log_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,6 +54,21 @@ def f1_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     return f1_thresholds(_rows(_log(spark, data_dir), POLICY_VALIDATION), _POLICY)
 
 
+def calibrated_probabilities(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each test row's response probability, from a rising mapping learned on its fold's validation scores."""
+    log = _log(spark, data_dir)
+    valid = score_logs.valid_rows(log).select(*_POLICY, "customer_id", "response", "score", "split_role")
+    validation, test = (valid.where(F.col("split_role") == role) for role in (POLICY_VALIDATION, OUTER_TEST))
+    brier = (F.expr(f"avg(pow({column} - response, 2)) AS brier_{when}") for column, when in _BRIER_OF.items())
+    with Output(spark, output_dir).publish() as release:
+        mappings = isotonic.fit_mappings(validation, _POLICY)
+        release.write_tables({"mappings": mappings, "quarantine": score_logs.invalid_rows(log)})
+        mapped = isotonic.apply_mappings(test.drop("split_role"), release.table("mappings"), _POLICY)
+        probabilities = release.write_table("probabilities", mapped)
+        release.write_report("brier_scores", probabilities.groupBy(_POLICY).agg(*brier))
+    return probabilities
+
+
 def policy_alpha_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """F1 against equal access, as thresholds move from one global value to one per children group."""
     return _policies(_log(spark, data_dir)).grid
