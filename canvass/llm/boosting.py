@@ -7,6 +7,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from canvass.schema import DEFAULT_SEED
+
 _ROWS_PER_STEP = 512
 
 
@@ -20,6 +22,8 @@ class Boosting:
     l2: float = 1.0
     min_child_weight: float = 1.0
     bins: int = 64
+    feature_share: float = 1.0
+    """Each tree may split on a seeded draw of this share of the features."""
 
 
 @dataclass(frozen=True)
@@ -67,11 +71,12 @@ def fit_trees(
     intercept = float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
     grower = _Grower(rows, settings, np.zeros(rows.shape[1]) if monotone is None else np.asarray(monotone))
     margins = np.full(len(rows), intercept)
-    roots = []
+    roots, random = [], np.random.default_rng(DEFAULT_SEED)
     for _ in range(settings.trees):
         predicted = sigmoid(margins)
         roots.append(len(grower.nodes))
-        margins += grower.grow(predicted - labels, predicted * (1 - predicted))
+        offered = random.permutation(rows.shape[1]) < settings.feature_share * rows.shape[1]
+        margins += grower.grow(predicted - labels, predicted * (1 - predicted), offered)
     feature, threshold, left, value = map(np.array, zip(*grower.nodes))
     return TreeEnsemble(feature, threshold.astype(rows.dtype), left, value, np.array(roots), settings.depth, intercept)
 
@@ -87,8 +92,8 @@ class _Grower:
         binned = [np.searchsorted(cuts, column) for cuts, column in zip(self._cuts, rows.T)]
         self._cells = np.stack(binned, axis=1) + settings.bins * np.arange(rows.shape[1])
 
-    def grow(self, gradients: np.ndarray, hessians: np.ndarray) -> np.ndarray:
-        """Add a tree and return what it adds to each row's margin."""
+    def grow(self, gradients: np.ndarray, hessians: np.ndarray, offered: np.ndarray) -> np.ndarray:
+        """Add a tree over the offered features and return what it adds to each row's margin."""
         shape = (len(self._cuts), self._settings.bins)
 
         def histogram(members: np.ndarray) -> np.ndarray:
@@ -102,7 +107,7 @@ class _Grower:
         self.nodes.append(None)
         while pending:
             node, depth, members, sums, limits = pending.pop()
-            split = self._best_split(sums, limits) if depth < self._settings.depth else None
+            split = self._best_split(sums, limits, offered) if depth < self._settings.depth else None
             if split is None:
                 value = self._settings.learning_rate * float(self._leaf(sums[:, 0].sum(axis=1), limits)[0])
                 self.nodes[node], steps[members] = (0, np.inf, node, value), value
@@ -125,7 +130,7 @@ class _Grower:
         value = np.clip(-gradient / curvature, *limits)
         return value, -value * (gradient + 0.5 * curvature * value)
 
-    def _best_split(self, sums: np.ndarray, limits: tuple[float, float]) -> tuple[int, int, list] | None:
+    def _best_split(self, sums: np.ndarray, limits: tuple[float, float], offered: np.ndarray) -> tuple | None:
         """The feature, its last bin on the left, and the limits on the leaves of either side.
 
         A split on a constrained feature puts a wall between the two sides' values, which no later
@@ -136,7 +141,7 @@ class _Grower:
         right = total - left
         (left_value, left_gain), (right_value, right_gain) = self._leaf(left, limits), self._leaf(right, limits)
         allowed = np.minimum(left[1], right[1]) >= max(self._settings.min_child_weight, 1e-6)
-        allowed &= self._monotone[:, None] * (right_value - left_value) >= 0
+        allowed &= offered[:, None] & (self._monotone[:, None] * (right_value - left_value) >= 0)
         gains = np.where(allowed, left_gain + right_gain - self._leaf(total, limits)[1], 0.0)
         best = np.unravel_index(gains.argmax(), gains.shape)
         if gains[best] <= 1e-9:

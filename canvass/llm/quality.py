@@ -33,9 +33,16 @@ FEATURES = {
     "duplicate_line_share": ("n_dup_lines", "n_lines"),
 }
 # More of these never makes a document better.
-MONOTONE = dict.fromkeys(
-    ["symbol_share", "capital_share", "exclamation_rate", "top_word_share", "repeat_word_share", "duplicate_line_share"], -1
-)
+MONOTONE = {
+    "symbol_share": -1,
+    "capital_share": -1,
+    "exclamation_rate": -1,
+    "top_word_share": -1,
+    "repeat_word_share": -1,
+    "duplicate_line_share": -1,
+}
+# With few labels several statistics may separate the classes; drawing features keeps one from deciding alone.
+BOOSTING = Boosting(feature_share=0.5)
 
 _CHARACTER_CLASSES = {
     "n_symbols": b"#*$%&|<>",
@@ -66,7 +73,7 @@ def fit_quality(
     labels: DataFrame,
     max_labelled: int = 50_000,
     monotone: Mapping[str, int] = MONOTONE,
-    boosting: Boosting = Boosting(),
+    boosting: Boosting = BOOSTING,
     id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "quality",
