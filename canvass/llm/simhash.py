@@ -3,7 +3,7 @@
 Equal fingerprints collapse first. Two that differ in at most ``r`` bits agree in all but ``r`` of any
 division into blocks (Manku, Jain and Das Sarma, 2007), so a fingerprint need only visit the trees
 that share such a choice of blocks with it. Buckets are hashed into shards, and a shard that is too
-large is cut into parts whose trees are sent to each other's members. No link is lost and no task
+large is cut into parts whose trees are broadcast to each other's members. No link is lost and no task
 holds more than a few parts.
 """
 
@@ -38,6 +38,8 @@ class SimHash:
     """Fingerprints in the trees of one shard part, on average at most."""
     bucket_size: int = 256
     """More blocks are used once unrelated fingerprints would fill a tree beyond this size."""
+    broadcast_nodes: int = 1_000_000
+    """The trees of crowded shards are broadcast up to this many nodes, of 24 bytes each."""
     sieve_words: int = SIEVE_WORDS
 
 
@@ -68,7 +70,8 @@ def near_duplicate_groups(
     prints = materialize(_fingerprinted(docs, packed(docs, text_col), id_col, text_col, settings))
     labelled = salted_join(prints, _classes(prints, settings), "bits", "copies", F.col("id"))
     digits = F.lower(F.lpad(F.hex("bits"), 16, "0"))
-    return unpacked(labelled, {"fingerprint": digits} | {name: F.col(name) for name in ("component_id", "component_size")})
+    component = {name: F.col(name) for name in ("component_id", "component_size")}
+    return unpacked(labelled, {"fingerprint": digits, **component})
 
 
 def drop_near_duplicates(
@@ -93,21 +96,16 @@ def drop_near_duplicates(
 def near_links(fingerprints: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
     """Links ``a``, ``b`` that connect exactly what all pairs within the distance would connect.
 
-    ``fingerprints`` is a stored table of distinct longs named ``bits``. The trees are stored too, so
-    Spark broadcasts them if their real size is below the session's threshold, and otherwise ships
-    each to the tasks that search it.
+    ``fingerprints`` is a stored table of distinct longs named ``bits``. Every part searches its own
+    trees where they lie. The trees of a shard in several parts must also meet the other parts'
+    members: they are broadcast if their counted size allows it, and else shuffled to those tasks.
     """
     trees = materialize(_shard_trees(fingerprints, settings))
-    pair = ["mask", "shard", "tree_part", "probe_part"]
-    later_parts = F.explode(F.sequence("part", F.col("parts") - 1))
-    sent = trees.withColumn("probe_part", later_parts).withColumnRenamed("part", "tree_part")
-    probes = trees.select(
-        "mask",
-        "shard",
-        F.explode(F.sequence(F.lit(0), "part")).alias("tree_part"),
-        F.col("part").alias("probe_part"),
-        F.col("values").alias("probes"),
-    )
+    visits = trees.withColumn("probes", F.col("values"))
+    crowded = trees.where("parts > 1")
+    if nodes := crowded.agg(F.sum(F.size("values"))).first()[0]:
+        between_parts = _visits_between_parts(crowded, broadcast=nodes <= settings.broadcast_nodes)
+        visits = visits.unionByName(between_parts.drop("visitor"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -115,8 +113,7 @@ def near_links(fingerprints: DataFrame, settings: SimHash = SimHash()) -> DataFr
                 *tree, asked = (each.values.to_numpy() for each in lists)
                 yield _spanning_links(BKForest(mask.as_py(), *tree), asked, settings.max_distance)
 
-    visits = probes.repartition(*pair).join(sent, pair).select("mask", "values", "edges", "children", "probes")
-    return visits.mapInArrow(search, "a long, b long")
+    return visits.select("mask", "values", "edges", "children", "probes").mapInArrow(search, "a long, b long")
 
 
 def block_masks(count: int, settings: SimHash) -> list[int]:
@@ -176,6 +173,21 @@ def _shard_trees(fingerprints: DataFrame, settings: SimHash) -> DataFrame:
     return parted.groupBy(keys).applyInArrow(build, schema)
 
 
+def _visits_between_parts(trees: DataFrame, broadcast: bool) -> DataFrame:
+    """Each part's trees, once for every later part of its shard, with that part's members as ``probes``."""
+    host = ["mask", "shard", "part"]
+    visitors = (
+        trees.where("part > 0")
+        .selectExpr("mask", "shard", "part AS visitor", "values AS probes")
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("visitor") - 1)))
+        .repartition(*host, "visitor")
+    )
+    if broadcast:
+        return visitors.join(F.broadcast(trees), host)
+    copies = trees.where("part + 1 < parts").withColumn("visitor", F.expr("explode(sequence(part + 1, parts - 1))"))
+    return visitors.join(copies.hint("merge"), [*host, "visitor"])
+
+
 def _spanning_links(forest: BKForest, probes: np.ndarray, radius: int) -> pa.RecordBatch:
     """Merge matches as they are found, and return one link per fingerprint instead of one per pair."""
     known, numbers = np.unique(np.concatenate([probes, forest.values]), return_inverse=True)
