@@ -35,7 +35,9 @@ _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.
 
 # Kinds of HTML elements: without content, never shown as text, and shown within a line.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNSHOWN = frozenset("audio canvas iframe noscript object script select style svg template textarea title video".split())
+_UNSHOWN = frozenset(
+    "audio canvas iframe noscript object script select style svg template textarea title video".split()
+)
 _INLINE = frozenset(
     """a abbr b bdi bdo big button cite code data del dfn em font i ins kbd label mark nobr q rp rt ruby s samp
     small span strike strong sub sup time tt u var""".split()

@@ -159,11 +159,11 @@ def _siblings(forest: Forest, chars: np.ndarray, link_density: np.ndarray) -> di
     count = np.bincount(families)[families]
     place = np.empty(len(order))
     place[order] = forest.nodes - np.searchsorted(families[order], families[order])
-    _, alike, alike_counts = np.unique(families * (len(_KINDS) + 1) + forest.kinds, return_inverse=True, return_counts=True)
+    alike = np.unique_inverse(families * (len(_KINDS) + 1) + forest.kinds).inverse_indices
     features = {
         "siblings": count,
         "place_among_siblings": _share(place, count - 1),
-        "share_of_siblings_alike": alike_counts[alike] / count,
+        "share_of_siblings_alike": np.bincount(alike)[alike] / count,
         "share_of_sibling_text": _share(chars, chars[forest.parents]),
     }
     for name, values in (("chars", chars), ("link_density", link_density)):

@@ -8,8 +8,9 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canvass.llm import chunk_reuse, exact_dedup, extraction, packing, quality, simhash, suffix_tree, toxicity, urls, warc
+from canvass.llm import exact_dedup, extraction, packing, quality, simhash, suffix_tree, toxicity, urls, warc
 from canvass.llm.bpe import Codec
+from canvass.llm.chunk_reuse import encode_documents
 from canvass.llm.starter_pages import starter_pages
 from canvass.llm.starter_urls import starter_urls
 from canvass.llm.texts import word_count
@@ -76,7 +77,7 @@ def token_checksums(spark: SparkSession, data_dir: str, tokenizer_path: str | No
     The tokenizer defaults to ``TOKENIZER_FILE`` in the folder that ``TOKENIZER_DIR`` names.
     """
     codec = Codec.from_file(tokenizer_path or Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
-    return chunk_reuse.encode_documents(_documents(spark, data_dir), codec, round_trip=True).select(
+    return encode_documents(_documents(spark, data_dir), codec, round_trip=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),

@@ -48,7 +48,7 @@ class _Layout:
         headline = self._words(1, 12)
         story = self._story(headline) + self._some((self._comments, 0.45), (self._link_box, 0.25), (self._advert, 0.2))
         if self._chance(0.5):
-            story = f"<main>{story}</main>" if self._is_semantic else self._part(self._draw.choice(("article", "content")), story)
+            story = self._main(story)
         columns = [story, self._some((self._sidebar, 0.5))]
         self._draw.shuffle(columns)
         middle = "<table><tr><td>{}</td><td>{}</td></tr></table>" if self._chance(0.08) else self._wrapped("{}{}")
@@ -83,7 +83,16 @@ class _Layout:
             return self._part("article", heading + self._part("content", text, is_main=True))
         if self._chance(0.15):
             return heading + self._part("article", text, is_main=True)
-        return self._part("article" if self._is_semantic or self._chance(0.4) else "content", heading + text, is_main=True)
+        role = "article" if self._is_semantic or self._chance(0.4) else "content"
+        return self._part(role, heading + text, is_main=True)
+
+    def _main(self, inner: str) -> str:
+        if self._is_semantic:
+            return f"<main>{inner}</main>"
+        return self._part(self._draw.choice(("article", "content")), inner)
+
+    def _table_row(self) -> str:
+        return f"<tr><td>{self._words(1, 3)}<td>{self._words(1, 6)}"
 
     def _inset(self) -> str:
         choices = (
@@ -93,7 +102,7 @@ class _Layout:
             lambda: f"<pre>{self._words(3, 40)}</pre>",
             lambda: f"<figure><img><figcaption>{self._words(2, 14)}</figcaption></figure>",
             lambda: f"<ul>{self._several(lambda: f'<li>{self._sentence()}</li>', 2, 6)}</ul>",
-            lambda: f"<table>{self._several(lambda: f'<tr><td>{self._words(1, 3)}<td>{self._words(1, 6)}', 2, 4)}</table>",
+            lambda: f"<table>{self._several(self._table_row, 2, 4)}</table>",
         )
         return self._draw.choice(choices)()
 
@@ -120,8 +129,9 @@ class _Layout:
     def _comments(self) -> str:
         tag = self._draw.choice(("div", "div", "li", "article" if self._is_semantic else "div"))
         name = self._draw.choice(("", ' class="comment"')) if self._named_share else ""
-        byline = self._draw.choice(("<b>{}</b>", "<div><a href>{}</a></div>", "<h4>{}</h4>", "" if self._named_share else "{}"))
-        body = self._draw.choice(("<p>{}</p>", "<div>{}</div><a href>Reply</a>", '<div class="content"><p>{}</p></div>'))
+        bare = "" if self._named_share else "{}"
+        byline = self._draw.choice(("<b>{}</b>", "<div><a href>{}</a></div>", "<h4>{}</h4>", bare))
+        body = self._draw.choice(("<p>{}</p>", "<div>{}</div><a href>Reply</a>", "<div class=content><p>{}</p></div>"))
 
         def comment() -> str:
             return f"<{tag}{name}>{byline.format(self._words(1, 4))}{body.format(self._prose())}</{tag}>"

@@ -219,7 +219,8 @@ def _one_per_family(sample: DataFrame) -> DataFrame:
         return {"keys": [hashes.min(axis=1, initial=np.iinfo(np.int64).max) for hashes in mixed]}
 
     keys = text_function(min_hashes, "keys array<long>")("text")["keys"]
-    firsts = sample.select("id", "label", F.posexplode(keys)).groupBy("label", "pos", "col").agg(F.min("id").alias("id"))
+    families = sample.select("id", "label", F.posexplode(keys)).groupBy("label", "pos", "col")
+    firsts = families.agg(F.min("id").alias("id"))
     leaders = firsts.groupBy("id").count().where(F.col("count") >= len(_FAMILY_MULTIPLIERS))
     return sample.join(F.broadcast(materialize(leaders.select("id"))), "id", "left_semi")
 
@@ -232,7 +233,9 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             size = len(words.vocabulary)
             owners, codes = np.divmod(np.unique_counts(words.owners * size + words.codes).values, max(size, 1))
             counts = {
-                name: np.append(np.bincount(codes[labels[owners] == label], minlength=size), words.counts @ (labels == label))
+                name: np.append(
+                    np.bincount(codes[labels[owners] == label], minlength=size), words.counts @ (labels == label)
+                )
                 for name, label in (("toxic", 1), ("clean", 0))
             }
             terms = pa.concat_arrays([words.vocabulary.cast(pa.string()), pa.nulls(1, pa.string())])

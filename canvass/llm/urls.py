@@ -86,8 +86,8 @@ def fit_url_model(
     Label 1 means block; rows with a label other than 0 or 1 are ignored. Without rows every URL
     gets even odds, and is allowed.
     """
-    parts = url_host(url_col).alias("host"), url_path(url_col).alias("path"), F.col(label_col).cast("int").alias("label")
-    distinct = labelled.select(*parts).where(F.col("label").isin(0, 1)).distinct()
+    parts = url_host(url_col), url_path(url_col), F.col(label_col).cast("int")
+    distinct = labelled.select(*parts).toDF("host", "path", "label").where(F.col("label").isin(0, 1)).distinct()
     chosen = distinct.orderBy(F.xxhash64("host", "path"), "label").limit(max_labelled)
     sample = collect_at_most(chosen, max_labelled, "labelled URLs")
     weights = np.zeros(1 << _HASH_BITS, np.float32)
@@ -126,8 +126,8 @@ def judge_urls(
     no_rule = F.lit(None).cast("struct<name: string, verdict: string>")
     judged = parsed.withColumns({"rule": F.coalesce(*fitting, no_rule), "score": model.block_probability(host, path)})
     verdict = F.coalesce("rule.verdict", F.when(F.col("score") > threshold, BLOCK).otherwise(ALLOW))
-    results = {"host": host, "path": path, "rule": F.col("rule.name"), "verdict": verdict, "block_score": F.col("score")}
-    return unpacked(judged, results)
+    results = {"rule": F.col("rule.name"), "verdict": verdict, "block_score": F.col("score")}
+    return unpacked(judged, {"host": host, "path": path, **results})
 
 
 def _url_part(url: Column | str, group: int) -> Column:

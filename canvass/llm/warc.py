@@ -63,7 +63,7 @@ def page_chunks(
     A record's id follows from its page's id, URL and payload, so it is the same in every attempt.
     """
     payload = F.coalesce(F.col(payload_col).cast("binary"), F.lit(b""))
-    whole = pages.select(F.col(id_col).cast("long").alias("page_id"), F.col(url_col).alias("url"), payload.alias("payload"))
+    whole = pages.select(F.col(id_col).cast("long"), url_col, payload).toDF("page_id", "url", "payload")
     name = F.md5(F.to_json(F.struct("page_id", "url", F.xxhash64("payload").alias("payload"))))
     record_id = F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "urn:uuid:$1-$2-3$3-8$4-$5")
     last = F.greatest(F.ceil(F.length("payload") / chunk_bytes) - 1, F.lit(0))
@@ -210,7 +210,8 @@ def _write_archive(rows: Iterable[dict], folder: str, date: str) -> dict:
 
 def _record_bytes(record_id: str, head: dict, date: str, payload: Iterable[bytes]) -> Iterator[bytes]:
     original = head["revisited"]
-    http = _header_block("HTTP/1.1 200 OK", {"Content-Type": "text/html; charset=utf-8", "Content-Length": head["size"]})
+    http_fields = {"Content-Type": "text/html; charset=utf-8", "Content-Length": head["size"]}
+    http = _header_block("HTTP/1.1 200 OK", http_fields)
     fields = {
         "WARC-Type": "revisit" if original else "response",
         "WARC-Record-ID": f"<{record_id}>",
