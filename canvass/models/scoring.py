@@ -81,7 +81,8 @@ def score_records(
         return _decide(screened, own, [*keep, *shown, "refusal"], rules)
 
     status = F.coalesce("refusal", F.when(F.col("contact").isNull(), UNSEEN_GROUP).otherwise(SCORED))
-    results = (F.when(F.isnull("refusal"), F.col(name)).alias(name) for name in (*shown, "score", "threshold", "contact"))
+    eligible = F.isnull("refusal")
+    results = (F.when(eligible, F.col(name)).alias(name) for name in (*shown, "score", "threshold", "contact"))
     return under_own_rules(bundles, decide).select(*keep, "bundle_name", "group_name", status.alias("status"), *results)
 
 

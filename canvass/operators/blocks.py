@@ -94,7 +94,7 @@ class RowBlocks:
         partial_sums = self._blocks.mapPartitions(measure_all)
         return partial_sums.treeAggregate({}, *[lambda a, b: add(dict(a), b.items())] * 2, depth)
 
-    def summarise(self, measure: Callable[[Iterable], Iterable], merge: Callable, summary: Callable, tasks: int) -> dict:
+    def summarise(self, measure: Callable, merge: Callable, summary: Callable, tasks: int) -> dict:
         """As ``total`` for sums too large to fetch: they are shuffled by key, and only their summaries return.
 
         ``measure`` gets all blocks of a task, and ``summary`` a key with its sum.

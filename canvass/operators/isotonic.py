@@ -31,18 +31,20 @@ def fit_mappings(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     tallies = rows.groupBy(*keys, F.col("score").alias("low")).agg(
         F.max("score").alias("high"), F.count("*").alias("n"), F.sum("response").alias("positives")
     )
-    pools = tallies.repartitionByRange(*keys, "low").sortWithinPartitions(*keys, "low").mapInPandas(pool_range, tallies.schema)
+    ranges = tallies.repartitionByRange(*keys, "low").sortWithinPartitions(*keys, "low")
+    pools = ranges.mapInPandas(pool_range, tallies.schema)
     arrays = (f"cast(NULL AS array<double>) AS {name}" for name in ("scores", "probabilities"))
     return pools.groupBy(keys).applyInPandas(corners, rows.selectExpr(*keys, *arrays).schema)
 
 
 def apply_mappings(rows: DataFrame, mappings: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``probability`` from stored mappings: linear between corners, flat beyond them, and null without a mapping."""
+    """Add ``probability`` from stored mappings: linear between corners, flat beyond them, null without a mapping."""
     most = mappings.agg(F.max(F.size("scores"))).first()[0] or 1
     # A binary search, unrolled: "_at" ends on the last corner at or below the score, or on the first.
     searching = rows.join(mappings, list(keys), "left").withColumn("_at", F.lit(0))
     for stride in (2**power for power in reversed(range(most.bit_length()))):
-        searching = searching.withColumn("_at", F.expr(f"if(get(scores, _at + {stride}) <= score, _at + {stride}, _at)"))
+        further = f"if(get(scores, _at + {stride}) <= score, _at + {stride}, _at)"
+        searching = searching.withColumn("_at", F.expr(further))
     along = "greatest(try_divide(score - scores[_at], get(scores, _at + 1) - scores[_at]), 0)"
     rise = f"coalesce({along} * (get(probabilities, _at + 1) - probabilities[_at]), 0)"
     return searching.selectExpr(*rows.columns, f"probabilities[_at] + {rise} AS probability")
@@ -53,4 +55,5 @@ def _pooled(pools: pd.DataFrame) -> pd.DataFrame:
     rows, positives, starts = pools["n"].to_numpy(), pools["positives"].to_numpy(), np.arange(len(pools))
     while len(rises := np.flatnonzero(np.diff(positives / rows, prepend=-1) > 0)) < len(starts):
         rows, positives, starts = np.add.reduceat(rows, rises), np.add.reduceat(positives, rises), starts[rises]
-    return pools.iloc[starts].assign(high=np.maximum.reduceat(pools["high"].to_numpy(), starts), n=rows, positives=positives)
+    high = np.maximum.reduceat(pools["high"].to_numpy(), starts)
+    return pools.iloc[starts].assign(high=high, n=rows, positives=positives)

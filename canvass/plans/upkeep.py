@@ -34,6 +34,7 @@ NOT_INDEPENDENT = "no independent test: these customers set the thresholds"
 
 _BUNDLE = ["bundle_name"]
 _GROUP = ["bundle_name", "group_name"]
+_RANKING = ["roc_auc", "average_precision", "top20_lift"]
 
 
 def bundle_policy_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -56,7 +57,8 @@ def bundle_policy_refresh(spark: SparkSession, data_dir: str, output_dir: str |
         F.expr("sum(contact * (1 - before)) AS gained"),
         F.expr("sum(before * (1 - contact)) AS lost"),
     )
-    report = policies.thresholds.select(*_GROUP, "status", "alpha", "global_threshold", "threshold").join(changes, _GROUP)
+    thresholds = policies.thresholds.select(*_GROUP, "status", "alpha", "global_threshold", "threshold")
+    report = thresholds.join(changes, _GROUP)
     audit = audit_decisions(decided, bundles).withColumn("evidence", F.lit(NOT_INDEPENDENT))
 
     with Output(spark, output_dir).publish() as release:
@@ -103,7 +105,8 @@ def _delivered_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     ids = read_snapshot(spark, data_dir).selectExpr("customer_id", "'known_id' AS known_id").distinct()
     known = read_customers(spark, data_dir).withColumns(digest).selectExpr(*digest, "'known_profile' AS known_profile")
     reason = F.coalesce("known_id", F.when(~is_binary("response"), "no_label"), "refusal", "known_profile")
-    matched = delivered.withColumns(digest).join(ids, "customer_id", "left").join(known.distinct(), list(digest), "left")
+    by_id = delivered.withColumns(digest).join(ids, "customer_id", "left")
+    matched = by_id.join(known.distinct(), list(digest), "left")
     return matched.select("customer_id", *PROFILE_COLUMNS, "response", reason.alias("reason"))
 
 
@@ -131,6 +134,6 @@ def _validation(decided: DataFrame, bundles: Sequence[Bundle], economics: Econom
         .join(targeting, _BUNDLE, "left")
         .fillna(0, ["n", "review_rows", *CELLS])
         .withColumns(economics.columns())
-        .select(*_BUNDLE, "n", "review_rows", "roc_auc", "average_precision", "top20_lift", *CELLS, "profit", "selection_rate_ratio")
+        .select(*_BUNDLE, "n", "review_rows", *_RANKING, *CELLS, "profit", "selection_rate_ratio")
         .withColumn("gates_met", F.expr(f"coalesce({gates}, false)"))
     )

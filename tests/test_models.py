@@ -218,7 +218,8 @@ def test_trees_split_where_the_impurity_falls_most_and_keep_their_leaves_large_e
     for node, weights in pending:
         assert 2 * model.value[node] == pytest.approx(np.average(labels, weights=weights))
         sides = {(f, cut): (weights * (z[f] < cut), weights * (z[f] >= cut)) for f, cut in splits}
-        allowed = {split: sum(map(impurity, own)) for split, own in sides.items() if min(map(np.count_nonzero, own)) >= 30}
+        large_enough = (split for split, own in sides.items() if min(map(np.count_nonzero, own)) >= 30)
+        allowed = {split: sum(map(impurity, sides[split])) for split in large_enough}
         if model.feature[node] < 0:
             assert not allowed or impurity(weights) == 0
             continue

@@ -23,7 +23,8 @@ def scored_by_hand(spark, customers):
     cleaned = eligible_customers(builders.snapshot(spark, customers))
     rows = rows_of(model_features(cleaned, ["customer_id", "response"]), "customer_id")
     children = rows["children_at_home"]
-    rows["group_name"] = np.select([children > 0, children <= 0], ["Children at home", "No children at home"], "Unknown")
+    groups = {"Children at home": children > 0, "No children at home": children <= 0}
+    rows["group_name"] = np.select(list(groups.values()), list(groups), "Unknown")
     rows["threshold"] = rows["group_name"].map({"Children at home": 0.4, "No children at home": 0.5})
     return {
         own["bundle_name"]: rows.assign(score=naive.scores(own, naive.bundle_inputs(own, rows)).round(9))
@@ -64,16 +65,18 @@ def test_refreshed_policies_equal_those_fitted_by_hand(spark, built_dir, tmp_pat
         for row in (row for row in result if row.bundle_name == name):
             own = rows[rows["group_name"] == row.group_name]
             new, old = own["score"] >= thresholds[row.group_name] - 1e-12, own["score"] >= own["threshold"]
-            changes = (None,) * 3 if row.group_name == "Unknown" else (old.sum(), (new & ~old).sum(), (old & ~new).sum())
+            changes = (old.sum(), (new & ~old).sum(), (old & ~new).sum()) if row.group_name != "Unknown" else [None] * 3
             assert row[3:6] == pytest.approx((alpha, best, thresholds[row.group_name]))
             assert row[7:] == (len(own), new.sum(), *changes)
 
 
 def test_a_new_cohort_holds_only_unknown_labelled_customers(spark, tmp_path):
-    known, cohort = builders.population(200)[:80], [*builders.population(200)[80:], builders.customer(300, kidhome=None)]
+    everybody = [*builders.population(200), builders.customer(300, kidhome=None)]
+    known, cohort = everybody[:80], everybody[80:]
     others = [known[0] | {"recency": 1}, known[1] | {"customer_id": 301}, builders.customer(302, response=None)]
     others += [builders.customer(303, income=0.0), cohort[0] | {"recency": 999}]
-    files = {name: [builders.HEADER, *map(builders.line, rows)] for name, rows in (("a.csv", others), ("b.csv", cohort))}
+    parts = {"a.csv": others, "b.csv": cohort}
+    files = {name: [builders.HEADER, *map(builders.line, rows)] for name, rows in parts.items()}
     tables = {"campaign_customers": known, "saved_bundles": builders.bundles()}
     data = builders.write_tables(tmp_path, **tables, snapshot_lines=builders.numbered_lines(files))
     output, by_hand = Output(spark, str(tmp_path / "out")), scored_by_hand(spark, cohort)
