@@ -124,7 +124,7 @@ class TreeModel:
         return varied
 
     def _leaf_values(self, z: np.ndarray, roots: np.ndarray) -> np.ndarray:
-        size = z.shape[1]
+        size = np.intp(z.shape[1])
         inputs, customers = z.ravel(), np.arange(size)
         values = np.empty((len(roots), size))
         trees_at_once = max(1, 16_384 // size)

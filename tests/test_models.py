@@ -1,5 +1,6 @@
 import math
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -97,6 +98,13 @@ def test_a_model_ranks_held_out_customers_and_learns_nothing_from_them(spark, bu
     np.testing.assert_allclose(other["score"][~result["held_out"]], result["score"][~result["held_out"]], atol=1e-6)
 
 
+def test_the_default_forest_meets_its_bar_on_ten_thousand_customers(spark, sample_dir):
+    result = rows_of(fits.random_forest_fit(spark, str(Path(sample_dir).with_name("sf0.01"))))
+    held_out = result[result["held_out"]]
+    assert len(result) > 5_000
+    assert naive.roc_auc(held_out["response"], held_out["score"]) >= 0.8
+
+
 def test_only_the_nonlinear_families_find_a_circle(ring):
     _, sets = ring
     settings = {
