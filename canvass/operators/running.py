@@ -31,7 +31,7 @@ def running_totals(
 
     def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last_key, carried = None, 0
-        for batch in batches:
+        for batch in filter(len, batches):
             starts_key = np.zeros(len(batch), bool)
             for key in keys:
                 starts_key[1:] |= pc.not_equal(batch[key][1:], batch[key][:-1]).to_numpy(zero_copy_only=False)
