@@ -5,6 +5,7 @@ from __future__ import annotations
 import pickle
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor, as_completed
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import Broadcast, cloudpickle, inheritable_thread_target
@@ -14,11 +15,11 @@ from pyspark.sql import SparkSession
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any], at_once: int = 8) -> list[Any]:
     """Run the actions in threads and return their results in order.
 
-    The threads inherit the caller's job group and scheduler pool. The first failure cancels the
-    actions that have not started and is raised once the running ones have ended.
+    The threads inherit the caller's job group, scheduler pool and scratch scope. The first failure
+    cancels the actions that have not started and is raised once the running ones have ended.
     """
     with ThreadPoolExecutor(at_once) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         try:
             for future in as_completed(futures):
                 future.result()

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -68,3 +71,12 @@ class Folder:
         self._files.mkdirs(location)
         self._files.deleteOnExit(location)
         return self.child(name)
+
+    @contextmanager
+    def temporary(self, name: str) -> Iterator[str]:
+        """Make a new sub-folder that is removed as soon as the ``with`` block ends."""
+        path = self.create_temporary(name)
+        try:
+            yield path
+        finally:
+            self._files.delete(self._hadoop_path(path), True)

@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from canvass.parallel import side_by_side
 from canvass.sources import strict_json
 from canvass.sources.folders import Folder
-from canvass.sources.scratch import shared_folder
+from canvass.sources.scratch import scratch_scope, shared_folder
 
 MANIFEST = "_MANIFEST.json"
 _RELEASE_NAME = re.compile(r"release-([0-9]{8})")
@@ -136,7 +136,7 @@ class Output(Folder):
         """Return the finished release for these inputs, calling ``build`` to make it if there is none."""
         release = self.finished(inputs)
         if release is None:
-            with self.publish(inputs=inputs) as release:
+            with scratch_scope(self.spark), self.publish(inputs=inputs) as release:
                 build(release)
         return release
 

@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from canvass.sources.folders import Folder
 
+_SCOPE: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
@@ -35,14 +39,25 @@ def scratch_path(spark: SparkSession) -> str:
     return f"{_scratch_folder(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free what ``materialize`` stores within the block when it ends; no frame that outlives it may read that."""
+    with Folder(spark, _scratch_folder(spark, shared_folder(spark))).temporary(uuid.uuid4().hex) as folder:
+        outer = _SCOPE.set(folder)
+        try:
+            yield
+        finally:
+            _SCOPE.reset(outer)
+
+
 def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute a frame once, store it as Parquet until the application ends, and read it back.
+    """Compute a frame once, store it as Parquet until its scope or the application ends, and read it back.
 
     This cuts the lineage, and later scans prune columns. It also tells Spark the real size, so a
     join broadcasts the frame only when it is below the session's threshold and shuffles it otherwise.
     """
     spark = frame.sparkSession
-    path = scratch_path(spark)
+    path = f"{scope}/{uuid.uuid4().hex}" if (scope := _SCOPE.get()) else scratch_path(spark)
     frame.write.parquet(path, partitionBy=list(partition_by) or None)
     return spark.read.schema(frame.schema).parquet(path)
 

@@ -1,6 +1,7 @@
 import json
 import math
 from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ from canvass.operators.fingerprints import table_fingerprint
 from canvass.parallel import side_by_side
 from canvass.sources.keyed_table import KeyedTable
 from canvass.sources.releases import Output
-from canvass.sources.scratch import collect_at_most, materialize, shared_folder
+from canvass.sources.scratch import collect_at_most, materialize, scratch_scope, shared_folder
 
 
 def test_a_stopped_release_never_looks_complete(spark, tmp_path):
@@ -78,6 +79,16 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
         collect_at_most(stored, 4, "numbers")
 
 
+def test_a_scope_frees_its_own_tables_and_no_others(spark):
+    outer = materialize(spark.range(2))
+    with scratch_scope(spark):
+        [inner] = side_by_side(spark, lambda: materialize(outer))
+        stored = Path(urlparse(inner.inputFiles()[0]).path)
+        assert stored.exists()
+    assert not stored.exists()
+    assert materialize(outer).count() == 2
+
+
 def test_lost_blocks_are_rebuilt_with_all_their_updates(spark):
     with RowBlocks(spark.range(0, 100, 1, 4), lambda batch: [batch["id"].to_numpy()]) as blocks:
         for _ in range(3):
