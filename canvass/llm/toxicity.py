@@ -290,10 +290,12 @@ def _calibrate(sample: DataFrame, lexicon: Lexicon) -> tuple[float, float]:
     labels, evidence, counts = (column.to_numpy() for column in histogram.columns)
     # Platt's softened targets keep the curve finite when the classes separate.
     targets = np.where(labels == 1, 1 - 1 / (counts @ labels + 2), 1 / (counts @ (1 - labels) + 2))
+    floors = np.geomspace(1e-3, 0.1, 5)[:, None]
 
     def likelihood(curve: tuple[float, float]) -> float:
-        predicted = 1e-3 + (1 - 2e-3) * _gumbel(evidence, *curve)
-        return counts @ (targets * np.log(predicted) + (1 - targets) * np.log1p(-predicted))
+        # Some toxic documents hold no telling word. A floor accounts for them, so they do not flatten the curve.
+        predicted = floors + (1 - floors[0] - floors) * _gumbel(evidence, *curve)
+        return ((targets * np.log(predicted) + (1 - targets) * np.log1p(-predicted)) @ counts).max()
 
     scales = np.geomspace(1, 16, 9).tolist()
     return max(((_EVIDENCE_STEP * step, scale) for step in range(161) for scale in scales), key=likelihood)
