@@ -42,6 +42,8 @@ _INLINE = frozenset(
     """a abbr b bdi bdo big button cite code data del dfn em font i ins kbd label mark nobr q rp rt ruby s samp
     small span strike strong sub sup time tt u var""".split()
 )
+# These only change how text looks, and are often closed in the wrong place.
+_FORMATTING = frozenset("b big code em i s small strike strong tt u".split())
 # Start tags that end an open element without an end tag, and the ancestors beyond which they do not look.
 _ENDS_SIBLINGS = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -114,7 +116,7 @@ class _Builder(HTMLParser):
         self._gap = ""
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in _VOID or tag in ("html", "head", "body"):
+        if tag in _VOID or tag in ("html", "head", "body") or tag in _FORMATTING and not attrs:
             if tag in ("br", "hr"):
                 self._end_block()
             return

@@ -64,9 +64,9 @@ def test_markup_and_hidden_text_go_and_references_are_decoded():
     page = parse_page(
         """<title>T</title><script>"</p><p>no"</script><p> a&amp;b  <b>c</b>d\n&#x1F600; <span class=text>e</span>
         <span class=text>f</span><!-- no --><span hidden>no</span><p style="display: none">no
-        <li>1 &lt; 2<![x]><li>3</b>"""
+        <li>1 &lt; 2<![x]><li><i><p>3</i> 4</b>"""
     )
-    assert page.text_of(page.runs) == "a&b cd 😀 e f\n1 < 2\n3"
+    assert page.text_of(page.runs) == "a&b cd 😀 e f\n1 < 2\n3 4"
 
 
 @settings(deadline=None, database=None)
