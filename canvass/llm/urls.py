@@ -112,7 +112,7 @@ def judge_urls(
     The longest rule that fits decides; of equally long ones, a block wins. Without a rule, a URL is
     blocked if its score exceeds the threshold. A null URL, or one without ``://``, has an empty host
     and path, which the model judges. URLs count whole, however long. Repeated rows get equal
-    results. Nothing is shuffled.
+    results. Nothing is shuffled; the rules become part of the plan, which suits a few hundred.
     """
     parsed = pages.select(packed(pages), url_host(url_col).alias("host"), url_path(url_col).alias("path"))
     host, path = F.col("host"), F.col("path")
