@@ -1,14 +1,19 @@
 """From raw documents to packed training sequences.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is all that the stage before it kept and
-``sf_dir`` the data folder. All but the last return the columns of ``docs``.
+``sf_dir`` the data folder. All but the last return the columns of ``docs``. From a shell::
+
+    spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from canvass.llm import exact_dedup, jobs, packing, quality, simhash, toxicity
+from canvass.session import session_builder
 from canvass.sources.scratch import materialize
 from canvass.sources.tables import read_table
 
@@ -53,3 +58,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline and write the packed pieces."""
+    parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
+    parser.add_argument("data", help="folder with the tables documents and labels")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    options = parser.parse_args()
+    run(session_builder("corpus pipeline").getOrCreate(), options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
