@@ -98,8 +98,8 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, by the longest of ``URL_RULES`` or else by the model."""
-    pages = _pages(spark, data_dir).drop("html")
-    return urls.judge_urls(pages, urls.fit_url_model(starter_urls(spark)), URL_RULES)
+    judged = urls.judge_urls(_pages(spark, data_dir).drop("html"), urls.fit_url_model(starter_urls(spark)), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "block_score")
 
 
 def held_out(folds: int) -> Column:
