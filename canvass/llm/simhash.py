@@ -26,6 +26,7 @@ from canvass.llm.texts import as_bytes, shingle_hashes, text_function
 from canvass.sources.scratch import materialize
 
 _MAX_MASKS = 64
+_VOTES_AT_ONCE = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -50,7 +51,8 @@ def fingerprint(text: Column | str, shingle_words: int = 3) -> Column:
         majority = np.zeros((len(texts), 64), bool)
         for row, text in enumerate(as_bytes(texts)):
             hashes = shingle_hashes(text, shingle_words)
-            votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+            blocks = (hashes[first : first + _VOTES_AT_ONCE] for first in range(0, len(hashes), _VOTES_AT_ONCE))
+            votes = sum(np.unpackbits(own.view(np.uint8)).reshape(-1, 64).sum(0, np.uint32) for own in blocks)
             majority[row] = votes > len(hashes) // 2
         return {"bits": np.packbits(majority).view(np.int64)}
 
