@@ -59,8 +59,7 @@ def pack_documents(
     )
 
     def pack(shard: pa.Table) -> pa.Table:
-        ties = [(name, "ascending") for name in ("id", "piece_no", "source", "cluster")]
-        shard = shard.sort_by([("n_tokens", "descending"), *ties])
+        shard = _in_packing_order(shard)
         places = best_fit(*(shard[name].to_pylist() for name in ("n_tokens", "source", "cluster")), capacity)
         return pa.table(dict(zip(shard.column_names, shard.columns)) | dict(zip(_PLACES, places)))
 
@@ -99,8 +98,16 @@ def best_fit(
     return numbers, offsets, [totals[number] for number in numbers]
 
 
+def _in_packing_order(pieces: pa.Table) -> pa.Table:
+    """Longest first, beginning with the commonest source: its pieces need a bin each, which the others then fill."""
+    ties = [(name, "ascending") for name in ("id", "piece_no", "source", "cluster")]
+    pieces = pieces.sort_by([("n_tokens", "descending"), *ties])
+    sources = _bits(pieces["source"].to_pylist())
+    return pieces.take(sorted(range(len(sources)), key=lambda place: sources[place] != 1))
+
+
 def _bits(keys: Sequence[Hashable]) -> list[int]:
-    """A bit of its own for each key that can conflict at all, so the bitmaps are exact and short."""
+    """A bit of its own for each key that can conflict, the lowest for the commonest. Bitmaps are thus exact."""
     repeated = [key for key, count in Counter(keys).most_common() if count > 1 and key is not None]
     bits = {key: 1 << place for place, key in enumerate(repeated)}
     return [bits.get(key, 0) for key in keys]

@@ -10,7 +10,8 @@ from tests.llm.corpus import odd_documents, odd_rows, prose, words_of
 from tests.naive import rows_of
 
 KEYS = st.none() | st.integers(0, 5)
-PLACE = "bin_id", "bin_offset", "doc_id"
+# A piece of no tokens shares its offset with the piece after it.
+PLACE = "bin_id", "bin_offset", "n_tokens", "doc_id"
 
 
 @settings(deadline=None, database=None, max_examples=300)
