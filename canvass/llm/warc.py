@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from canvass.llm.frames import salted_join
+from canvass.llm.frames import Sieve, salted_join
 from canvass.operators.blocks import small_batches
 from canvass.sources.folders import Folder
 from canvass.sources.scratch import materialize
@@ -47,6 +47,7 @@ ARCHIVED_CHUNKS = f"{CHUNKS}, record_type string, refers_to long, payload_bytes
 # The format's name for a revisit whose payload equals that of an earlier record.
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _URL_PUNCTUATION = "%:/?#[]@!$&'()*+,;="
+_AT_THE_END = {"bytes_so_far": "size", "digest_so_far": "digest"}
 _MAX_HEADER_BYTES = 1 << 24
 _ROWS_PER_STEP = 256
 
@@ -88,6 +89,9 @@ def write_archives(
     written as ``about:blank``, and characters that a URL cannot hold are escaped. No rows give no
     archives. Chunks that do not add up to their digest fail the job.
 
+    A record of one chunk whose payload is unique is written by the task that read it. Only the others
+    are shuffled, into archives of about ``archive_bytes`` before compression.
+
     Each record is a gzip member. An archive gets its name only when it is complete, and a repeated
     task writes the same archive again. ``_SUCCESS`` is written last.
     """
@@ -99,19 +103,30 @@ def write_archives(
     address = target.uri()
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
-    ends = chunks.where("is_last").withColumnsRenamed({"bytes_so_far": "size", "digest_so_far": "digest"})
-    heads = materialize(ends.groupBy("record_id", "page_id", "url", "size", "digest").agg(F.count("*").alias("copies")))
-    records, size = heads.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
+    ends = chunks.where("is_last").withColumnsRenamed(_AT_THE_END)
+    identity = "record_id", "page_id", "url", "chunk_no", "size", "digest"
+    heads = materialize(ends.groupBy(*identity).agg(F.count("*").alias("copies")))
+    repeated = Sieve(heads.groupBy("digest").agg(F.sum("copies").alias("uses")).where("uses > 1"), "digest")
+    flagged = repeated.flag(chunks.select(StructType.fromDDL(CHUNKS).names), "repeated", "digest_so_far")
+    stands_alone = F.expr("is_last AND chunk_no = 0 AND NOT repeated")
+    gathered_heads = repeated.flag(heads, "repeated", "digest").where("repeated OR chunk_no > 0")
+
+    records, size = gathered_heads.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
     archives = max(1, min(records, spark.sparkContext.defaultParallelism), math.ceil(size / archive_bytes))
+    gathered = (
+        _headers_and_chunks(gathered_heads, flagged.where(~stands_alone), min_revisit_bytes)
+        .repartition(archives, "record_id", "copy")
+        .sortWithinPartitions("record_id", "copy", "chunk_no")
+    )
+    head = F.struct("page_id", "url", *_AT_THE_END, F.lit(None)).cast(gathered.schema["head"].dataType.simpleString())
+    in_place = flagged.where(stands_alone).withColumns({"copy": F.lit(0), "head": head}).select(gathered.columns)
 
     def write(rows: Iterator[dict]) -> Iterator[dict]:
         first = next(rows, None)
         if first:
             yield _write_archive(chain([first], rows), address, date)
 
-    rows = _headers_and_chunks(heads, chunks, min_revisit_bytes)
-    ordered = rows.repartition(archives, "record_id", "copy").sortWithinPartitions("record_id", "copy", "chunk_no")
-    written = materialize(_map_rows(ordered, write, "path string, records long, bytes long"))
+    written = materialize(_map_rows(in_place.union(gathered), write, "path string, records long, bytes long"))
     target.write_text("_SUCCESS", "")
     return written
 
@@ -196,10 +211,10 @@ def _write_archive(rows: Iterable[dict], folder: str, date: str) -> dict:
     with files.open_output_stream(draft, compression=None, buffer_size=CHUNK_BYTES) as archive:
         for (record_id, copy), record in groupby(rows, itemgetter("record_id", "copy")):
             own_id = uuid.uuid5(uuid.NAMESPACE_URL, f"{record_id}#{copy}").urn if copy else record_id
-            head = next(record)["head"]
-            payload = (next(same)["data"] for _, same in groupby(record, itemgetter("chunk_no")))
+            first = next(record)
+            later = (next(same)["data"] for _, same in groupby(record, itemgetter("chunk_no")))
             member = zlib.compressobj(zlib.Z_BEST_SPEED, wbits=16 + zlib.MAX_WBITS)
-            for piece in _record_bytes(own_id, head, date, payload):
+            for piece in _record_bytes(own_id, first["head"], date, chain([first["data"] or b""], later)):
                 archive.write(member.compress(piece))
             archive.write(member.flush())
             records += 1
