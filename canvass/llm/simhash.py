@@ -56,7 +56,8 @@ def fingerprint(text: Column | str, shingle_words: int = 3) -> Column:
             majority[row] = votes > len(hashes) // 2
         return {"bits": np.packbits(majority).view(np.int64)}
 
-    return text_function(simhash, "bits long")(text)["bits"]
+    # Declared never null, or a later join would have all texts hashed once more just to filter out nulls.
+    return F.coalesce(text_function(simhash, "bits long")(text)["bits"], F.lit(0))
 
 
 def near_duplicate_groups(
