@@ -11,17 +11,29 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 WHITE_SPACE = string.whitespace.encode()
 SLICE_BYTES = 1 << 20
+BATCH_BYTES = 4 * SLICE_BYTES
 
 _LOWER_CASE = bytes(range(256)).lower()
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send Python a few megabytes at a time, unless the user chose a size.
+
+    Spark's default of 10,000 rows suits narrow rows. With texts, the buffers that it leaves in the
+    JVM and in every worker add up to hundreds of megabytes outside an executor's heap.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, BATCH_BYTES)
+
+
 def utf8(texts: pa.Array) -> tuple[bytes, np.ndarray]:
     """The bytes of all texts in a row, and the offsets at which each begins and the last one ends."""
     whole = texts.cast(pa.large_binary())
