@@ -13,6 +13,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from canvass.llm import exact_dedup, jobs, packing, quality, simhash, toxicity
+from canvass.llm.texts import use_small_batches
 from canvass.session import session_builder
 from canvass.sources.scratch import materialize
 from canvass.sources.tables import read_table
@@ -20,11 +21,13 @@ from canvass.sources.tables import read_table
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents whose toxic passages bring their score to the threshold."""
+    use_small_batches(spark)
     return toxicity.drop_toxic(docs, toxicity.fit_toxicity(docs, jobs.toxicity_labels(spark, sf_dir)))
 
 
 def remove_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that fail the base rules or that the boosted trees reject."""
+    use_small_batches(spark)
     return quality.drop_low_quality(docs, quality.fit_quality(docs, read_table(spark, sf_dir, "labels")))
 
 
@@ -35,11 +38,13 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group linked by SimHash fingerprints, keep the document with the smallest id."""
+    use_small_batches(spark)
     return simhash.drop_near_duplicates(docs, simhash.SimHash(shingle_words=3, max_distance=3))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every piece of every document its place in a training sequence. Each is now a cluster of its own."""
+    use_small_batches(spark)
     return packing.pack_documents(docs, jobs.sequence_tokens(), docs["doc_id"], jobs.SEQUENCE_TOKENS)
 
 
