@@ -6,11 +6,12 @@ import re
 from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
 from itertools import groupby
 from operator import attrgetter
 from typing import NamedTuple
 
+from canvass.llm import markup
+
 TEXT = "#text"
 ANNOTATION = "data-main"
 
@@ -36,7 +37,8 @@ _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.
 # Kinds of HTML elements: without content, never shown as text, and shown within a line.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSHOWN = frozenset(
-    "audio canvas iframe noscript object script select style svg template textarea title video".split()
+    """audio canvas datalist iframe noembed noframes noscript object script select style svg template textarea
+    title video""".split()
 )
 _INLINE = frozenset(
     """a abbr b bdi bdo big button cite code data del dfn em font i ins kbd label mark nobr q rp rt ruby s samp
@@ -44,6 +46,8 @@ _INLINE = frozenset(
 )
 # These only change how text looks, and are often closed in the wrong place.
 _FORMATTING = frozenset("b big code em i s small strike strong tt u".split())
+# The end tags of these do not end a block that began inside them.
+_OUTLASTED_BY_BLOCKS = _INLINE - {"a", "button"}
 # Start tags that end an open element without an end tag, and the ancestors beyond which they do not look.
 _ENDS_SIBLINGS = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -90,8 +94,13 @@ class TextRun:
 def parse_page(html: str) -> Page:
     """Parse any string. Scripts, styles, hidden elements and comments leave no trace; references are decoded."""
     builder = _Builder()
-    builder.feed(html)
-    builder.close()
+    for kind, value, attribute_text in markup.scan(html):
+        if kind == markup.START:
+            builder.start(value, markup.attributes(attribute_text) if attribute_text else [])
+        elif kind == markup.END:
+            builder.end(value)
+        else:
+            builder.add_text(value)
     return builder.page
 
 
@@ -100,35 +109,36 @@ class _Open(NamedTuple):
 
     tag: str
     node: int
+    block_place: int
+    """Where among the open elements the innermost block lies."""
     is_shown: bool
     is_link: bool
     is_main: bool
 
 
-class _Builder(HTMLParser):
+class _Builder:
     def __init__(self):
-        super().__init__()
         self.page = Page()
-        self._open = [_Open("", 0, True, False, False)]
+        self._open = [_Open("", 0, 0, True, False, False)]
         self._places: defaultdict[str, list[int]] = defaultdict(list)
         self._block = 0
         self._run: TextRun | None = None
         self._gap = ""
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def start(self, tag: str, attrs: list[tuple[str, str]]) -> None:
         if tag in _VOID or tag in ("html", "head", "body") or tag in _FORMATTING and not attrs:
-            if tag in ("br", "hr"):
+            if tag in ("br", "hr") and self._open[-1].is_shown:
                 self._end_block()
             return
         is_block = tag not in _INLINE and tag not in _UNSHOWN
         self._end_implied(tag, is_block)
-        _, node, is_shown, is_link, is_main = self._open[-1]
+        _, node, block_place, is_shown, is_link, is_main = self._open[-1]
         cues = _BIT_OF_WORD.get(tag, 0)
         for name, value in attrs:
             if name in _NAMING_ATTRIBUTES:
-                for word in _NAME_WORDS.findall(value or ""):
+                for word in _NAME_WORDS.findall(value):
                     cues |= _BIT_OF_WORD.get(word.lower(), 0)
-            elif name == "hidden" or name == "style" and _INVISIBLE_STYLE.search(value or ""):
+            elif name == "hidden" or name == "style" and _INVISIBLE_STYLE.search(value):
                 is_shown = False
             elif name == ANNOTATION:
                 is_main = value != "0"
@@ -139,23 +149,24 @@ class _Builder(HTMLParser):
             self._end_block()
         if is_shown and (is_block or cues):
             node, self._run = self._add(node, tag, cues), None
-        self._places[tag].append(len(self._open))
-        self._open.append(_Open(tag, node, is_shown, is_link, is_main))
+        place = len(self._open)
+        self._places[tag].append(place)
+        self._open.append(_Open(tag, node, place if is_block else block_place, is_shown, is_link, is_main))
 
-    def handle_endtag(self, tag: str) -> None:
+    def end(self, tag: str) -> None:
+        """As in a browser, a lone ``</p>`` or ``</br>`` breaks the line, and a misplaced end tag is ignored."""
         if not self._places[tag]:
+            if tag in ("p", "br") and self._open[-1].is_shown:
+                self._end_block()
             return
-        place = self._places[tag][-1]
-        while len(self._open) > place:
-            ended = self._open.pop()
-            self._places[ended.tag].pop()
-            if ended.node != self._open[-1].node:
-                self._run = None
-                if ended.tag not in _INLINE:
-                    self._end_block()
-
-    def handle_data(self, data: str) -> None:
-        tag, node, is_shown, is_link, is_main = self._open[-1]
+        place, tables = self._places[tag][-1], self._places["table"]
+        leaves_block = tag in _OUTLASTED_BY_BLOCKS and place < self._open[-1].block_place
+        leaves_table = tables and place < tables[-1] and tag not in _UNSHOWN
+        if not (leaves_block or leaves_table):
+            self._close_from(place)
+
+    def add_text(self, data: str) -> None:
+        tag, node, _, is_shown, is_link, is_main = self._open[-1]
         if not is_shown:
             if tag == "title" and not self.page.title:
                 self.page.title = " ".join(data.split())
@@ -170,9 +181,14 @@ class _Builder(HTMLParser):
             run.link_chars += size * is_link
             run.stops += data.count(".") + data.count(",")
 
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """Read ``<![...>`` as a comment, like a browser; the base class would fail on unknown keywords."""
-        return self.parse_bogus_comment(i)
+    def _close_from(self, place: int) -> None:
+        while len(self._open) > place:
+            ended = self._open.pop()
+            self._places[ended.tag].pop()
+            if ended.node != self._open[-1].node:
+                self._run = None
+                if ended.tag not in _INLINE:
+                    self._end_block()
 
     def _add(self, parent: int, tag: str, cues: int) -> int:
         self.page.parents.append(parent)
@@ -188,9 +204,9 @@ class _Builder(HTMLParser):
         if tag in _ENDS_SIBLINGS:
             sibling, border = (self._innermost(tags) for tags in _ENDS_SIBLINGS[tag])
             if sibling > border:
-                self.handle_endtag(self._open[sibling].tag)
+                self._close_from(sibling)
         if is_block and self._places["p"] and self._open[-1].is_shown == self._open[self._places["p"][-1]].is_shown:
-            self.handle_endtag("p")
+            self._close_from(self._places["p"][-1])
 
     def _innermost(self, tags: Iterable[str]) -> int:
         return max([0] + [places[-1] for tag in tags if (places := self._places[tag])])

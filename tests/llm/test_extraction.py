@@ -2,6 +2,7 @@
 
 import html
 import re
+import time
 from itertools import product
 
 import numpy as np
@@ -69,6 +70,42 @@ def test_markup_and_hidden_text_go_and_references_are_decoded():
     assert page.text_of(page.runs) == "a&b cd 😀 e f\n1 < 2\n3 4"
 
 
+@pytest.mark.parametrize(
+    ("source", "expected"),
+    [
+        ('<p>a <a href="/cut', "a"),
+        ("<p>a<!-- cut <b>off", "a"),
+        ("<p>a<script>if (1 < 2) go()", "a"),
+        ("<p>a<!-->b<!-- - --!>c<?php no ?>", "abc"),
+        ("""<P title="1 > 0" lang='>' data-x=it's>a</P>b""", "a\nb"),
+        ('<p title="open>a', "a"),
+        ('<script src="x"/><svg/><p>a<SCRIPT>"</scripts>"</SCRIPT >b', "ab"),
+        ("<textarea><!--</textarea><p>a<noframes>no</noframes><datalist><option>no</datalist>", "a"),
+        ("<div>a</p>b</br>c</div>", "a\nb\nc"),
+        ("<p>a <span hidden>no<br>no</span>b", "a b"),
+        ("<span><p>a</span> b</p><font size=2><p>c</font> d", "a b\nc d"),
+        ("<div><table><tr><td>a</div> b</table>c", "a b\nc"),
+        ("<noscript><table><td>no</noscript>a < b", "a < b"),
+    ],
+)
+def test_damaged_markup_neither_leaks_nor_moves_the_line_breaks(source, expected):
+    page = parse_page(source)
+    assert page.text_of(page.runs) == expected
+
+
+def test_overlong_character_references_are_decoded():
+    page = parse_page(f'<p title="&#{"1" * 5000};">&#{"0" * 5000}65; &#{"9" * 5000}; &#{"0" * 5000};')
+    assert page.text_of(page.runs) == "A \ufffd \ufffd"
+
+
+@pytest.mark.parametrize("unfinished", ["<a ", '<a b="', "<a b= ", "</a", "<!--", "<!", "<?", "<script>"])
+def test_a_flood_of_unfinished_markup_takes_linear_time(unfinished):
+    started = time.process_time()
+    page = parse_page("<p>a" + unfinished * 300_000)
+    assert page.text_of(page.runs) == "a"
+    assert time.process_time() - started < 10
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.sampled_from("<p> </p> <a href> <li> <div class=ad> </div> <h1> <svg> <![ <!-- &# < x".split())))
 def test_any_tag_soup_gives_clean_lines(model, pieces):
