@@ -64,11 +64,14 @@ def owners_of(bounds: np.ndarray) -> np.ndarray:
 
 
 def slices(texts: pa.Array) -> Iterator[tuple[slice, pa.Array]]:
-    """Runs of whole texts of about ``SLICE_BYTES``, with their rows. Null becomes the empty text."""
+    """Runs of whole texts of about ``SLICE_BYTES``, with their rows.
+
+    Null becomes the empty text. Spark's strings may hold any bytes; those that are not UTF-8 become U+FFFD.
+    """
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
     firsts = np.flatnonzero(np.diff(bounds_of(sizes)[:-1] // SLICE_BYTES, prepend=-1)).tolist()
     for first, last in zip(firsts, [*firsts[1:], len(texts)]):
-        yield slice(first, last), texts[first:last].fill_null("")
+        yield slice(first, last), _valid_utf8(texts[first:last].fill_null(""))
 
 
 def text_function(function: Callable[[pa.Array], Mapping], fields: str) -> Callable[[Column | str], Column]:
@@ -148,6 +151,14 @@ def shingle_hashes(text: bytes, length: int, seed: int = 42) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh64_intdigest, map(b" ".join, runs), repeat(seed)), np.uint64)
 
 
+def _valid_utf8(texts: pa.Array) -> pa.Array:
+    try:
+        texts.validate(full=True)
+    except pa.ArrowInvalid:
+        return pa.array([text.decode(errors="replace") for text in as_bytes(texts)], texts.type)
+    return texts
+
+
 def _word_spans(data: bytes, offsets: np.ndarray, separators: bytes) -> tuple[np.ndarray, np.ndarray]:
     inside = np.frombuffer(data.translate(bytes(byte not in separators for byte in range(256))), bool)
     continues = np.zeros(len(data) + 1, bool)

@@ -62,9 +62,11 @@ def page_chunks(
     """The chunk table of text or binary payloads. A null or empty payload is one empty chunk.
 
     A record's id follows from its page's id, URL and payload, so it is the same in every attempt.
+    Payloads keep their bytes; in a URL, those that are not UTF-8 become U+FFFD.
     """
     payload = F.coalesce(F.col(payload_col).cast("binary"), F.lit(b""))
-    whole = pages.select(F.col(id_col).cast("long"), url_col, payload).toDF("page_id", "url", "payload")
+    url = F.make_valid_utf8(url_col)
+    whole = pages.select(F.col(id_col).cast("long"), url, payload).toDF("page_id", "url", "payload")
     name = F.md5(F.to_json(F.struct("page_id", "url", F.xxhash64("payload").alias("payload"))))
     record_id = F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "urn:uuid:$1-$2-3$3-8$4-$5")
     last = F.greatest(F.ceil(F.length("payload") / chunk_bytes) - 1, F.lit(0))
