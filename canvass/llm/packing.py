@@ -7,12 +7,17 @@ from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Hashable, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from canvass.llm.texts import bounds_of
 from canvass.sources.scratch import materialize
 
+SHARD_PIECES = 4096
+
+_PIECE = ("id", "source", "cluster", "piece_no", "token_start", "n_tokens")
 _PLACES = {"bin_no": "long", "bin_offset": "long", "bin_tokens": "long"}
 
 
@@ -23,7 +28,7 @@ def pack_documents(
     capacity: int,
     id_col: str = "doc_id",
     source_col: str = "source",
-    shard_pieces: int = 4096,
+    shard_pieces: int = SHARD_PIECES,
 ) -> DataFrame:
     """Place every token in a bin of ``capacity``; no bin gets two pieces of one source or duplicate cluster.
 
@@ -39,39 +44,71 @@ def pack_documents(
     Every shard thus has the corpus's own mix, however large a source or cluster is. A source that
     holds a third of the pieces still needs as many bins, which limits the fill when pieces are short.
     """
-    if capacity < 1:
-        raise ValueError("capacity must be positive")
     sized = docs.select(
         F.col(id_col).alias("id"),
         F.col(source_col).alias("source"),
         cluster.alias("cluster"),
         F.greatest(tokens.cast("long"), F.lit(0)).alias("tokens"),
     )
-    documents = materialize(sized.distinct())
-    piece_count = F.greatest(F.ceil(F.col("tokens") / capacity), F.lit(1))
-    shards = math.ceil((documents.agg(F.sum(piece_count)).first()[0] or 1) / shard_pieces)
-    start = F.col("piece_no") * capacity
-    pieces = documents.withColumn("piece_no", F.explode(F.sequence(F.lit(0), piece_count - 1))).select(
-        F.pmod(F.xxhash64(*documents.columns, "piece_no"), F.lit(shards)).alias("shard"),
-        *("id", "source", "cluster", "piece_no"),
-        start.alias("token_start"),
-        F.least(F.col("tokens") - start, F.lit(capacity)).alias("n_tokens"),
-    )
+    pieces, shards = _sharded_pieces(materialize(sized.distinct()), sized.columns, capacity, shard_pieces)
+    pieces = pieces.select("shard", *_PIECE)
 
     def pack(shard: pa.Table) -> pa.Table:
-        shard = _in_packing_order(shard)
-        places = best_fit(*(shard[name].to_pylist() for name in ("n_tokens", "source", "cluster")), capacity)
-        return pa.table(dict(zip(shard.column_names, shard.columns)) | dict(zip(_PLACES, places)))
+        return _placed(shard, capacity)
 
     schema = pieces.withColumns({name: F.lit(None).cast(kind) for name, kind in _PLACES.items()}).schema
     return (
         pieces.groupBy("shard")
         .applyInArrow(pack, schema)
         .withColumn("bin_id", F.col("bin_no") * shards + F.col("shard"))
-        .select(F.col("id").alias(id_col), *pieces.columns[2:], "bin_id", "bin_offset", "bin_tokens")
+        .select(F.col("id").alias(id_col), *_PIECE[1:], "bin_id", "bin_offset", "bin_tokens")
     )
 
 
+def pack_tokens(
+    docs: DataFrame,
+    cluster: Column,
+    capacity: int,
+    end_id: int | None = None,
+    ids_col: str = "ids",
+    id_col: str = "doc_id",
+    source_col: str = "source",
+    shard_pieces: int = SHARD_PIECES,
+) -> DataFrame:
+    """The training sequences themselves, packed by the rules of ``pack_documents`` from arrays of token ids.
+
+    Returns one row per sequence: ``bin_id``, at most ``capacity`` token ``ids``, and its ``pieces`` in
+    order, each with the document's id, ``token_start``, ``bin_offset`` and ``n_tokens``. These give a
+    trainer the borders for its attention mask. ``end_id``, if given, follows every document.
+
+    A null array is empty, and null tokens are left out. Repeated rows are all packed. No rows give no
+    rows. The tokens are shuffled once, and a task holds about ``shard_pieces`` sequences at most.
+    """
+    ids = F.array_compact(F.coalesce(F.col(ids_col).cast("array<int>"), F.array()))
+    if end_id is not None:
+        ids = F.array_append(ids, end_id)
+    named = docs.select(id_col, source_col, cluster, ids).toDF("id", "source", "cluster", "ids")
+    numbered = named.withColumns({"tokens": F.size("ids").cast("long"), "row_no": F.monotonically_increasing_id()})
+    pieces, shards = _sharded_pieces(materialize(numbered), ["row_no"], capacity, shard_pieces)
+    own_ids = F.expr("slice(ids, int(token_start) + 1, int(n_tokens)) AS ids")
+    spans = ["token_start", "bin_offset", "n_tokens"]
+
+    def assemble(shard: pa.Table) -> pa.Table:
+        placed = _placed(shard, capacity).sort_by("bin_no")
+        firsts = bounds_of(np.bincount(placed["bin_no"].to_numpy()))
+        tokens, *described = (placed[name].combine_chunks() for name in ("ids", "id", *spans))
+        sequences = {
+            "bin_id": np.arange(len(firsts) - 1) * shards + shard["shard"][0].as_py(),
+            "ids": pa.ListArray.from_arrays(tokens.offsets.take(firsts), tokens.values),
+            "pieces": pa.ListArray.from_arrays(firsts, pa.StructArray.from_arrays(described, [id_col, *spans])),
+        }
+        return pa.table(sequences)
+
+    piece = ", ".join([f"`{id_col}`: {dict(named.dtypes)['id']}", *(f"{name}: long" for name in spans)])
+    schema = f"bin_id long, ids array<int>, pieces array<struct<{piece}>>"
+    return pieces.select("shard", *_PIECE, own_ids).groupBy("shard").applyInArrow(assemble, schema)
+
+
 def best_fit(
     sizes: Sequence[int], sources: Sequence[Hashable], clusters: Sequence[Hashable], capacity: int
 ) -> tuple[list[int], list[int], list[int]]:
@@ -98,6 +135,31 @@ def best_fit(
     return numbers, offsets, [totals[number] for number in numbers]
 
 
+def _sharded_pieces(
+    documents: DataFrame, identity: Sequence[str], capacity: int, shard_pieces: int
+) -> tuple[DataFrame, int]:
+    """Each stored document once per piece, dealt into shards by its ``identity`` columns; and the number of shards."""
+    if capacity < 1:
+        raise ValueError("capacity must be positive")
+    piece_count = F.greatest(F.ceil(F.col("tokens") / capacity), F.lit(1))
+    shards = math.ceil((documents.agg(F.sum(piece_count)).first()[0] or 1) / shard_pieces)
+    start = F.col("piece_no") * capacity
+    placing = {
+        "shard": F.pmod(F.xxhash64(*identity, "piece_no"), F.lit(shards)),
+        "token_start": start,
+        "n_tokens": F.least(F.col("tokens") - start, F.lit(capacity)),
+    }
+    pieces = documents.withColumn("piece_no", F.explode(F.sequence(F.lit(0), piece_count - 1)))
+    return pieces.withColumns(placing), shards
+
+
+def _placed(shard: pa.Table, capacity: int) -> pa.Table:
+    """A shard's pieces in the order of their placing, with the columns of ``_PLACES``."""
+    shard = _in_packing_order(shard)
+    places = best_fit(*(shard[name].to_pylist() for name in ("n_tokens", "source", "cluster")), capacity)
+    return pa.table(dict(zip(shard.column_names, shard.columns)) | dict(zip(_PLACES, places)))
+
+
 def _in_packing_order(pieces: pa.Table) -> pa.Table:
     """Longest first, beginning with the commonest source: its pieces need a bin each, which the others then fill."""
     ties = [(name, "ascending") for name in ("id", "piece_no", "source", "cluster")]

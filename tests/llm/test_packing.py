@@ -1,3 +1,6 @@
+from collections import defaultdict
+from itertools import accumulate
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -6,7 +9,7 @@ from pyspark.sql import functions as F
 from canvass.llm import jobs, packing
 from canvass.llm.texts import word_count
 from tests.builders import write_tables
-from tests.llm.corpus import odd_documents, odd_rows, prose, words_of
+from tests.llm.corpus import CLASHING, odd_documents, odd_rows, prose, words_of
 from tests.naive import rows_of
 
 KEYS = st.none() | st.integers(0, 5)
@@ -64,3 +67,32 @@ def test_the_job_keeps_near_duplicates_apart(spark, tmp_path):
     data = write_tables(tmp_path, documents=[{"doc_id": n, "text": t, "source": str(n)} for n, t in enumerate(texts)])
     result = jobs.packed_sequences(spark, data).sort("doc_id").collect()
     assert [(row.n_tokens, row.bin_id) for row in result] == [(81, 0), (81, 1), (81, 0)]
+
+
+def test_sequences_give_back_every_document_and_keep_conflicts_apart(spark):
+    tokens = "slice(sequence(int(id) * 1000, int(id) * 1000 + 260), 1, pmod(hash(id), 260)) AS ids"
+    docs = spark.range(600).selectExpr("id AS doc_id", "id % 7 AS source", "id DIV 3 AS copy", tokens)
+    sequences = packing.pack_tokens(docs, docs["copy"], 100, end_id=-1, shard_pieces=400).collect()
+    assert len({row.bin_id for row in sequences}) == len(sequences)
+
+    pieces = []
+    for row in sequences:
+        ids, _, offsets, sizes = zip(*row.pieces)
+        assert [*offsets, len(row.ids)] == [0, *accumulate(sizes)] and len(row.ids) <= 100
+        assert len({n % 7 for n in ids}) == len({n // 3 for n in ids}) == len(ids)
+        pieces += [(n, start, row.ids[offset : offset + size]) for n, start, offset, size in row.pieces]
+    restored = defaultdict(list)
+    for doc_id, _, own in sorted(pieces):
+        restored[doc_id] += own
+    assert restored == {row.doc_id: [*row.ids, -1] for row in docs.collect()}
+    assert sum(len(row.ids) for row in sequences) > 95 * len(sequences)
+
+
+def test_odd_token_arrays_and_empty_tables(spark):
+    rows = [("a", None, [1, None, 2]), ("a", None, [1, None, 2]), (None, None, [3]), ("b", None, None), ("c", "s", [])]
+    docs = spark.createDataFrame(rows, "doc_id string, source string, ids array<long>")
+    docs = docs.withColumns(dict.fromkeys([*CLASHING, "tokens", "shard"], F.lit("carried")))
+    [sequence] = packing.pack_tokens(docs, F.col("source"), 10).collect()
+    assert sequence.ids == [1, 2, 1, 2, 3]
+    assert [piece.doc_id for piece in sequence.pieces] == ["a", "a", None, "b", "c"]
+    assert packing.pack_tokens(docs.limit(0), F.col("doc_id"), 10).collect() == []
