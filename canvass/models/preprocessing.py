@@ -28,6 +28,8 @@ MAX_TRAINING_SETS = 1_000
 
 # Trees split a feature only at the borders between this many equally filled bins.
 TREE_BINS = 32
+# Forests keep a bin's number in one byte.
+MAX_TREE_BINS = 255
 
 # Two F values count as tied when they are this close, relatively.
 _F_TIE = 1e-9
@@ -121,6 +123,8 @@ def learn_preprocessing(
     ``bins`` is the number of equal parts at whose borders quantiles are kept.
     """
     require_columns(rows, ["scope", "fold", "response", *features])
+    if not 2 <= bins <= MAX_TREE_BINS:
+        raise ValueError(f"The number of bins must lie between 2 and {MAX_TREE_BINS}, not {bins}")
     seen, borders = _counted_values(rows, features, left_out), [step / bins for step in range(1, bins)]
     ranked = order_statistics(seen, _KEYS, [0.5, *borders], weight="positives + negatives", filled_levels=[CAP_LEVEL])
 

@@ -12,7 +12,7 @@ from canvass.functions.features import HISTORY_FEATURES, MODEL_FEATURES
 from canvass.models import boosting, forest
 from canvass.models import bundle as storage
 from canvass.models.bundle import bundle_table, load_bundles
-from canvass.models.preprocessing import f_upper_tail, learn_preprocessing
+from canvass.models.preprocessing import MAX_TREE_BINS, f_upper_tail, learn_preprocessing
 from canvass.models.scoring import score_column
 from canvass.models.search import fit_models, left_out_aucs
 from canvass.models.training import FitRequest, TrainingSets
@@ -298,3 +298,20 @@ def test_unscored_requests_are_quarantined_or_stop_a_strict_run(spark, tmp_path)
     assert bundle_batch_scoring(spark, data, output.path).count() == 9
     quarantined = {(row.request_id, row.reason) for row in output.current().table("quarantine").collect()}
     assert quarantined == {(2, "income_ineligible"), (3, "unseen_group")}
+
+
+@pytest.mark.parametrize("bins", [4, MAX_TREE_BINS])
+def test_trees_split_only_at_the_borders_of_the_chosen_bins(ring, bins):
+    sets = TrainingSets.learn(ring[1].rows, ["x", "y"], [1], bins)
+    settings = {"forest": fits.FOREST | {"trees": 4}, "boosted": fits.BOOSTED | {"trees": 3}}
+    for bundle in fit_models(sets, [FitRequest(*own, KEY, ["x", "y"]) for own in settings.items()]):
+        assert (bundle.model.feature >= 0).any()
+        for place, name in enumerate(bundle.features):
+            borders = sets[KEY].features[name].cuts
+            assert len(borders) == bins - 1
+            assert np.isin(bundle.model.cut[bundle.model.feature == place], borders).all()
+
+
+def test_more_bins_than_a_byte_can_number_are_refused(ring):
+    with pytest.raises(ValueError, match="bins"):
+        learn_preprocessing(ring[1].rows, ["x"], [1], MAX_TREE_BINS + 1)
