@@ -1,35 +1,40 @@
 """A probabilistic suffix tree over words (Ron, Singer and Tishby, 1996), for scoring texts.
 
-The root predicts from the counts of all words, which stay in a table that grows with the corpus.
-Below it, a node is a context read from its latest word backwards. As the method prescribes, only
-word sequences that make up a least share of the corpus are considered, so each level has at most
-one over that share of them and the tree can travel to the tasks. A context is retained if its
-next-word distribution diverges from that of its suffix by more than its parameters cost.
+The root predicts from the counts of all words. Below it, a context is retained if its next-word
+distribution diverges from that of its suffix by more than its parameters cost. Every level is
+counted, tested and stored by Spark, and grows with the corpus.
+
+A retained context multiplies its suffix's probabilities by an escape factor, and those of the
+successors that it lists by a further lift. A text's log-probability is thus that under the root plus
+the logs of these factors for all the word sequences in it. The commonest sequences travel to the
+tasks as a shortcut, and all others are joined.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from canvass.llm.frames import packed, unpacked
-from canvass.llm.texts import Words, bounds_of, slices, split_words, text_function
+from canvass.llm.frames import SIEVE_WORDS, packed, unpacked
+from canvass.llm.texts import owners_of, slices, split_words, text_function
+from canvass.llm.word_sequences import END, START, SequenceFilter, Tokens, frequent_sequences
 from canvass.sources.scratch import materialize
 
-# Symbols 0 and 1 stand before and after every text; no word is spelled like either.
-START, END = "", "\n"
 PSEUDO_COUNT = 0.5
 
+_BUCKET_TOKENS = 500_000
+_MIN_BUCKETS = 256
 _PARTIAL_SCORES = (
-    "n_tokens long, n_known long, base_score double, gain double, rare array<struct<word: string, uses: int>>"
+    "n_tokens long, n_known long, base_score double, gain double, rare array<struct<sequence: string, uses: int>>"
 )
 
 
@@ -39,31 +44,33 @@ class TreeSettings:
 
     max_depth: int = 3
     """The longest context, in words."""
-    min_share: float = 1e-6
     min_count: int = 5
-    """A word sequence is considered if it makes up this share of all tokens and occurs so often."""
+    """A word sequence is considered if it occurs so often, whatever the size of the corpus."""
     smoothing: float = 10.0
     """A context's counts are mixed with so many draws from the distribution of its suffix."""
     penalty: float = 0.5
     """The divergence test charges this many times the log of the corpus size for each parameter."""
+    hot_sequences: int = 250_000
+    """So many of the commonest sequences of each length travel to the tasks. This affects speed, not scores."""
+    sieve_words: int = SIEVE_WORDS
+    """The size of the filters that spare needless counting and joining. This too affects only speed."""
 
 
 @dataclass(frozen=True)
 class Level:
-    """The nodes of one depth. A key is a node's number times the size of the alphabet, plus a symbol."""
+    """The commonest sequences of one length, which in their order are the contexts of the next level."""
 
-    nodes: pd.Index
-    """Keys of the parent node and the oldest symbol of the context."""
     log_escape: np.ndarray
-    """Per node, the factor on its suffix's probability for a symbol that it does not list."""
+    """Per context, the factor on its suffix's probabilities."""
     successors: pd.Index
-    """Keys of a node and a symbol that may follow it."""
-    log_probability: np.ndarray
+    """Keys of a context and a symbol: the context's number times the size of the alphabet, plus the symbol."""
+    log_lift: np.ndarray
+    """Per successor, the further factor that it gets if its context is retained."""
 
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """The frequent words with their counts, and the levels below the root."""
+    """The part of a tree that travels to the tasks: the commonest words with their counts, and the levels below."""
 
     alphabet: pa.Array
     counts: np.ndarray
@@ -71,31 +78,34 @@ class SuffixTree:
     distinct: int
     levels: tuple[Level, ...] = ()
 
-    def root_probability(self, counts: np.ndarray) -> np.ndarray:
+    def root_probability(self, counts: np.ndarray | Column) -> np.ndarray | Column:
         """Smoothed frequencies, which leave room for one unknown word."""
         return (counts + PSEUDO_COUNT) / (self.tokens + PSEUDO_COUNT * (self.distinct + 1))
 
-    def symbols(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """All texts in a row, each between a start and an end, and the places of the words. A rare word is -1."""
-        places = np.arange(len(words.codes)) + 2 * words.owners + 1
-        symbols = np.ones(len(words.codes) + 2 * len(words.counts), np.int64)
-        symbols[bounds_of(words.counts + 2)[:-1]] = 0
-        symbols[places] = pc.index_in(words.vocabulary, self.alphabet).fill_null(-1).to_numpy()[words.codes]
-        return symbols, places
+    def symbols(self, tokens: Tokens) -> np.ndarray:
+        """Each token's place in the alphabet: 0 for a start, 1 for an end, and -1 for a rare word."""
+        return pc.index_in(tokens.vocabulary, self.alphabet).fill_null(-1).to_numpy().astype(np.int64)[tokens.codes]
 
-    def refine(self, symbols: np.ndarray, at_root: np.ndarray) -> np.ndarray:
-        """Each symbol's log10 probability in the state of its longest retained suffix, given that at the root."""
-        result = at_root.copy()
-        places = np.flatnonzero(symbols != 0)
-        states = np.zeros(len(places), np.int64)
+    def walk(self, symbols: np.ndarray) -> list[np.ndarray]:
+        """For each length from 1 up, the number of the sequence that begins at each place; -1 if it is not here."""
+        numbers = [symbols]
+        for depth, level in enumerate(self.levels, start=1):
+            numbers.append(level.successors.get_indexer(self.keys(numbers[-1][:-1], symbols[depth:])))
+        return numbers
+
+    def gains(self, numbers: list[np.ndarray]) -> np.ndarray:
+        """What the sequences of a walk add to each symbol's log10 probability."""
+        result = np.zeros(len(numbers[0]))
         for depth, level in enumerate(self.levels, start=1):
-            states = level.nodes.get_indexer(self.keys(states, symbols[places - depth]))
-            places, states = places[states >= 0], states[states >= 0]
-            listed = level.successors.get_indexer(self.keys(states, symbols[places]))
-            result[places] += level.log_escape[states]
-            result[places[listed >= 0]] = level.log_probability[listed[listed >= 0]]
+            for factors, found in ((level.log_escape, numbers[depth - 1][:-1]), (level.log_lift, numbers[depth])):
+                places = np.flatnonzero(found >= 0)
+                result[places + depth] += factors[found[places]]
         return result
 
+    def refine(self, symbols: np.ndarray, at_root: np.ndarray) -> np.ndarray:
+        """Each symbol's log10 probability under this part of the tree, given that at the root."""
+        return at_root + self.gains(self.walk(symbols))
+
     def keys(self, numbers: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """One integer per pair of a number and a symbol; -1 if either is missing."""
         return np.where((numbers >= 0) & (symbols >= 0), numbers * len(self.alphabet) + symbols, -1)
@@ -103,10 +113,13 @@ class SuffixTree:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A tree, and the stored table of every training ``word`` with its count ``n``."""
+    """A whole tree: the part that travels to the tasks, and the stored rest."""
 
     tree: SuffixTree
-    vocabulary: DataFrame
+    rest: DataFrame
+    """What each use of a ``sequence`` adds to a text's ``n_known``, ``base_score`` or ``gain``."""
+    filters: tuple[SequenceFilter, ...]
+    """Per level, the sequences that may be in the rest."""
 
 
 def fit_language_model(
@@ -120,19 +133,37 @@ def fit_language_model(
     """
     texts = docs.select(F.col(text_col).alias("text"))
     vocabulary = materialize(_summed(texts.mapInArrow(_count_words, "word string, n long"), "word"))
-    tokens, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    least = max(settings.min_count, math.ceil(settings.min_share * tokens))
-
-    ends = sum(row.n for row in vocabulary.where(F.col("word") == END).take(1))
-    frequent = vocabulary.where((F.col("n") >= least) & (F.col("word") != END)).toArrow().sort_by("word")
-    alphabet = pa.array([START, END, *frequent["word"].to_pylist()], pa.large_string())
-    root = SuffixTree(alphabet, np.concatenate([[ends, ends], frequent["n"].to_numpy()]), tokens, distinct)
-
-    sequences: list[pd.Series] = []
-    while len(sequences) < settings.max_depth and len(found := _longer_sequences(texts, root, sequences, least)):
-        sequences.append(found)
-    levels = _retained_levels(root, sequences, settings)
-    return LanguageModel(SuffixTree(alphabet, root.counts, tokens, distinct, levels), vocabulary)
+    root, hot_count = _root(vocabulary, settings)
+    n = F.col("n")
+    spellings = F.when(F.col("word") == END, F.array(F.lit(START), F.lit(END))).otherwise(F.array("word"))
+    shorter = vocabulary.where(n >= settings.min_count).select(
+        F.explode(spellings).alias("sequence"), "n", root.root_probability(n).alias("probability")
+    )
+    above_unknown = F.log10((n + PSEUDO_COUNT) / PSEUDO_COUNT).alias("base_score")
+    rest = [vocabulary.select(F.col("word").alias("sequence"), F.lit(1).alias("n_known"), above_unknown)]
+
+    levels, hot = [], root.alphabet
+    buckets = max(_MIN_BUCKETS, math.ceil(root.tokens / _BUCKET_TOKENS))
+    for depth in range(1, settings.max_depth + 1):
+        known = SequenceFilter.of(shorter, depth, settings.sieve_words)
+        counts = _with_inherited(frequent_sequences(texts, depth + 1, settings.min_count, known, buckets), shorter)
+        if not (histogram := _histogram(counts)):
+            break
+        contexts, shorter = _divergence_test(counts, shorter, depth, root.tokens, settings)
+
+        hot_context = (F.col("total") >= hot_count) | (F.col("context") == START)
+        # The bar never falls from level to level, so the context of a hot sequence is hot too.
+        hot_count = max(hot_count, _hot_count(histogram, settings))
+        level, hot = _hot_level(root, hot, contexts.where(hot_context), shorter.where(n >= hot_count))
+        levels.append(level)
+        escapes = contexts.where(~hot_context).selectExpr("context AS sequence", "log10(escape) AS gain")
+        rest[-1] = _union(rest[-1], escapes)
+        lifted = shorter.where((n < hot_count) & (F.col("log_lift") != 0))
+        rest.append(lifted.selectExpr("sequence", "log_lift AS gain"))
+
+    filters = (SequenceFilter.of(part, length, settings.sieve_words) for length, part in enumerate(rest[1:], start=2))
+    empty = docs.sparkSession.createDataFrame([], "sequence string, n_known int, base_score double, gain double")
+    return LanguageModel(replace(root, levels=tuple(levels)), reduce(_union, rest, empty.limit(0)), tuple(filters))
 
 
 def score_texts(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
@@ -142,40 +173,41 @@ def score_texts(docs: DataFrame, model: LanguageModel, text_col: str = "text") -
     its root alone. A null or empty text is a lone end token. Repeated rows stay repeated, and no rows
     give no rows.
 
-    Only a text's rare words are joined with the vocabulary, once each, so frequent words cause no
-    skew. No context lists a rare word, so the tree's gain over the root does not depend on its count.
+    Only a text's rare words and sequences are joined with the stored tree, once each, so frequent
+    ones cause no skew.
     """
-    tree = model.tree
+    tree, filters = model.tree, model.filters
 
     def score_with_tree(texts: pa.Array) -> dict:
-        words = split_words(texts, lower_case=True)
-        symbols, places = tree.symbols(words)
+        tokens = Tokens.of(texts)
+        symbols = tree.symbols(tokens)
+        numbers = tree.walk(symbols)
         counts = np.where(symbols > 0, tree.counts[symbols], 0)
         at_root = np.log10(tree.root_probability(counts)) * (symbols != 0)
-        starts = bounds_of(words.counts + 2)[:-1]
+        starts = tokens.bounds[:-1]
         return {
-            "n_tokens": words.counts + 1,
+            "n_tokens": np.diff(tokens.bounds) - 1,
             "n_known": np.add.reduceat(counts > 0, starts),
             "base_score": np.add.reduceat(at_root, starts),
-            "gain": np.add.reduceat(tree.refine(symbols, at_root) - at_root, starts),
-            "rare": _word_uses(words, symbols[places] < 0),
+            "gain": np.add.reduceat(tree.gains(numbers), starts),
+            "rare": _rare_uses(tokens, numbers, filters),
         }
 
     partial = text_function(score_with_tree, _PARTIAL_SCORES)(text_col).alias("partial")
     scored = materialize(docs.select(packed(docs, text_col), partial, F.monotonically_increasing_id().alias("row_no")))
-    above_unknown = F.col("uses") * F.log10((F.col("n") + PSEUDO_COUNT) / PSEUDO_COUNT)
+    amounts = "n_known", "base_score", "gain"
     rare = (
         scored.select("row_no", F.inline("partial.rare"))
-        .join(model.vocabulary, "word")
+        .join(model.rest, "sequence")
         .groupBy("row_no")
-        .agg(F.sum("uses").alias("rare_known"), F.sum(above_unknown).alias("rare_score"))
+        .agg(*(F.sum(F.col("uses") * F.col(name)).alias(name) for name in amounts))
     )
-    base_score = F.col("partial.base_score") + F.coalesce("rare_score", F.lit(0.0))
+    n_known, base_score, gain = (F.col("partial")[name] + F.coalesce(name, F.lit(0)) for name in amounts)
     results = {
         "n_tokens": F.col("partial.n_tokens"),
-        "n_known": F.col("partial.n_known") + F.coalesce("rare_known", F.lit(0)),
+        "n_known": n_known,
         "base_score": base_score,
-        "score": base_score + F.col("partial.gain"),
+        "score": base_score + gain,
     }
     return unpacked(scored.join(rare, "row_no", "left"), results)
 
@@ -196,100 +228,103 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": merged.dictionary.cast(pa.string()), "n": totals})
 
 
-def _word_uses(words: Words, chosen: np.ndarray) -> pa.Array:
-    """Per text, the list of its distinct chosen words, each with its number of uses."""
-    size = max(len(words.vocabulary), 1)
-    keys, uses = np.unique_counts((words.owners * size + words.codes)[chosen])
-    entries = pa.StructArray.from_arrays([words.vocabulary.take(keys % size), pa.array(uses)], ["word", "uses"])
-    return pa.ListArray.from_arrays(np.searchsorted(keys // size, np.arange(len(words.bounds))), entries)
+def _union(first: DataFrame, second: DataFrame) -> DataFrame:
+    return first.unionByName(second, allowMissingColumns=True)
 
 
-def _longer_sequences(texts: DataFrame, root: SuffixTree, known: list[pd.Series], least: int) -> pd.Series:
-    """Counts of the frequent sequences one symbol longer than the known, keyed by their prefix and last symbol.
+def _rare_uses(tokens: Tokens, numbers: list[np.ndarray], filters: tuple[SequenceFilter, ...]) -> pa.Array:
+    """Per text, the distinct sequences that a walk missed and the stored tree may hold, each with its uses."""
+    places = [np.flatnonzero(numbers[0] < 0)]
+    hashes = tokens.hashes(len(numbers))
+    for depth, stored in enumerate(filters, start=1):
+        missed = (numbers[depth] < 0) & tokens.within_one_text(depth + 1)
+        places.append(np.flatnonzero(missed & stored.may_hold(hashes[depth])))
+    spellings = [tokens.spell(own, length) for length, own in enumerate(places, start=1)]
+    encoded = pa.concat_arrays(spellings).dictionary_encode()
+    size = max(len(encoded.dictionary), 1)
+    keys, uses = np.unique_counts(owners_of(tokens.bounds)[np.concatenate(places)] * size + encoded.indices.to_numpy())
+    entries = pa.StructArray.from_arrays([encoded.dictionary.take(keys % size), pa.array(uses)], ["sequence", "uses"])
+    return pa.ListArray.from_arrays(np.searchsorted(keys // size, np.arange(len(tokens.bounds))), entries)
 
-    A sequence is counted only if both its prefix and its suffix are frequent.
-    """
-    known_keys = [level.index for level in known]
 
-    def candidates(texts: pa.Array) -> np.ndarray:
-        symbols, _ = root.symbols(split_words(texts, lower_case=True))
-        numbers, last = symbols, np.where(symbols == 0, -1, symbols)
-        for length, index in enumerate(known_keys, start=1):
-            numbers = index.get_indexer(root.keys(numbers[:-1], last[length:]))
-        keys = root.keys(numbers[:-1], last[len(known_keys) + 1 :])
-        return keys[(keys >= 0) & (numbers[1:] >= 0)]
+def _histogram(counts: DataFrame) -> list[tuple[int, int]]:
+    """Each count, falling, with its number of rows. ``t`` tokens give fewer than ``sqrt(2 * t)`` different counts."""
+    return sorted(map(tuple, counts.groupBy("n").count().collect()), reverse=True)
 
-    def count_sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = np.concatenate([candidates(texts) for _, texts in slices(batch["text"])])
-            yield pa.record_batch(list(np.unique_counts(keys)), names=["key", "n"])
 
-    counted = _summed(texts.mapInArrow(count_sequences, "key long, n long"), "key")
-    found = counted.where(F.col("n") >= least).toArrow().sort_by("key")
-    return pd.Series(found["n"].to_numpy(), found["key"].to_numpy())
+def _hot_count(histogram: list[tuple[int, int]], settings: TreeSettings) -> int:
+    """The count from which sequences travel to the tasks."""
+    room = settings.hot_sequences
+    for count, rows in histogram:
+        room -= rows
+        if room < 0:
+            return max(count + 1, settings.min_count)
+    return settings.min_count
 
 
-@dataclass(frozen=True)
-class _Sequences:
-    """The frequent sequences of one length; ``suffix`` numbers the sequence that lacks the ``oldest`` symbol."""
+def _root(vocabulary: DataFrame, settings: TreeSettings) -> tuple[SuffixTree, int]:
+    """A tree of the commonest words without levels, and the count from which a word is among them."""
+    histogram = _histogram(vocabulary)
+    tokens, distinct = sum(count * rows for count, rows in histogram), sum(rows for _, rows in histogram)
+    hot_count = _hot_count(histogram, settings)
+    ends = sum(row.n for row in vocabulary.where(F.col("word") == END).collect())
+    hot = vocabulary.where((F.col("n") >= hot_count) & (F.col("word") != END)).toArrow().sort_by("word")
+    alphabet = pa.array([START, END, *hot["word"].to_pylist()], pa.large_string())
+    return SuffixTree(alphabet, np.concatenate([[ends, ends], hot["n"].to_numpy()]), tokens, distinct), hot_count
 
-    counts: np.ndarray
-    oldest: np.ndarray
-    suffix: np.ndarray
-    probability: np.ndarray
-    """That of the last symbol after the others, under the tree so far."""
-
-
-def _retained_levels(root: SuffixTree, sequences: list[pd.Series], settings: TreeSettings) -> tuple[Level, ...]:
-    """Test the contexts from the root down, then prune the branches in which none passed."""
-    size = len(root.alphabet)
-    contexts = _Sequences(root.counts, np.arange(size), np.zeros(size, np.int64), root.root_probability(root.counts))
-    shorter = pd.Index(np.arange(size))
-    tested = []
-    for level in sequences:
-        context, symbol = np.divmod(level.index.to_numpy(), size)
-        suffix = shorter.get_indexer(root.keys(contexts.suffix[context], symbol))
-        inherited = contexts.probability[suffix]
-        own, escape, passes = _divergence_test(context, level.to_numpy(), contexts.counts, inherited, root, settings)
-        listed = passes[context]
-        tested.append((contexts, passes, np.where(passes, escape, 1.0), context[listed], symbol[listed], own[listed]))
-        contexts = _Sequences(level.to_numpy(), contexts.oldest[context], suffix, np.where(listed, own, inherited))
-        shorter = level.index
-
-    kept, needed = [], []
-    for contexts, passes, *_ in reversed(tested):
-        kept.insert(0, np.union1d(np.flatnonzero(passes), needed).astype(np.int64))
-        needed = contexts.suffix[kept[0]]
-
-    levels = []
-    for parents, nodes, (contexts, _, escape, context, symbol, own) in zip([[0], *kept], kept, tested):
-        node_keys = root.keys(np.searchsorted(parents, contexts.suffix[nodes]), contexts.oldest[nodes])
-        successor_keys = root.keys(np.searchsorted(nodes, context), symbol)
-        levels.append(Level(pd.Index(node_keys), np.log10(escape[nodes]), pd.Index(successor_keys), np.log10(own)))
-    return tuple(levels)
+
+def _with_inherited(counts: DataFrame, shorter: DataFrame) -> DataFrame:
+    """The counts, stored with the probability that each sequence's last word has without its first."""
+    suffix = F.expr("substring(sequence, instr(sequence, ' ') + 1)")
+    suffixes = shorter.selectExpr("sequence AS suffix", "probability AS inherited")
+    return materialize(counts.withColumn("suffix", suffix).join(suffixes, "suffix").drop("suffix"))
 
 
 def _divergence_test(
-    context: np.ndarray,
-    counts: np.ndarray,
-    totals: np.ndarray,
-    inherited: np.ndarray,
-    root: SuffixTree,
-    settings: TreeSettings,
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each sequence's smoothed probability, and each context's escape factor and verdict.
+    counts: DataFrame, shorter: DataFrame, depth: int, tokens: int, settings: TreeSettings
+) -> tuple[DataFrame, DataFrame]:
+    """The retained contexts with their escape factors, and all sequences with their probabilities and lifts.
 
     A context lists its frequent successors. The others share the remaining probability in the
     proportions that they have after the context's suffix, so every distribution sums to one.
     """
-
-    def per_context(amounts: np.ndarray | None) -> np.ndarray:
-        return np.bincount(context, amounts, len(totals))
-
-    own = (counts + settings.smoothing * inherited) / (totals[context] + settings.smoothing)
-    unlisted = totals - per_context(counts)
-    inherited_rest = np.maximum(1 - per_context(inherited), np.finfo(float).eps)
-    escape = (unlisted / inherited_rest + settings.smoothing) / (totals + settings.smoothing)
-    divergence = per_context(counts * np.log(own / inherited)) + unlisted * np.log(escape)
-    cost = settings.penalty * math.log(root.tokens) * (per_context(None) + 1)
-    return own, escape, divergence > cost
+    n, inherited, total, listed, escape = map(F.col, ("n", "inherited", "total", "listed", "escape"))
+    counts = counts.withColumn("context", F.substring_index("sequence", " ", depth))
+    sums = counts.groupBy("context").agg(
+        F.count("*").alias("successors"),
+        F.sum(n).alias("listed"),
+        F.sum(inherited).alias("listed_inherited"),
+        F.sum(n * F.log(n / inherited + settings.smoothing)).alias("log_ratios"),
+    )
+    draws, unlisted = total + settings.smoothing, total - listed
+    inherited_rest = F.greatest(1 - F.col("listed_inherited"), F.lit(math.ulp(1.0)))
+    divergence = F.col("log_ratios") - listed * F.log(draws) + unlisted * F.log(escape)
+    contexts = materialize(
+        sums.join(shorter.selectExpr("sequence AS context", "n AS total"), "context")
+        .withColumn("escape", (unlisted / inherited_rest + settings.smoothing) / draws)
+        .where(divergence > settings.penalty * math.log(tokens) * (F.col("successors") + 1))
+        .select("context", "total", "escape")
+    )
+    own = (n + settings.smoothing * inherited) / draws
+    probability = F.coalesce(own, inherited).alias("probability")
+    log_lift = F.coalesce(F.log10(own / (escape * inherited)), F.lit(0.0)).alias("log_lift")
+    sequences = counts.join(contexts, "context", "left").select("sequence", "n", probability, log_lift)
+    return contexts, materialize(sequences)
+
+
+def _hot_level(
+    root: SuffixTree, shorter: pa.Array, contexts: DataFrame, sequences: DataFrame
+) -> tuple[Level, pa.Array]:
+    """The level of these few contexts and sequences, and the spellings of the latter in their order."""
+
+    def numbers(spellings: pa.Array, among: pa.Array) -> np.ndarray:
+        return pc.index_in(spellings.cast(among.type), among).to_numpy().astype(np.int64)
+
+    retained = contexts.select("context", "escape").toArrow()
+    log_escape = np.zeros(len(shorter))
+    log_escape[numbers(retained["context"], shorter)] = np.log10(retained["escape"].to_numpy())
+    found = sequences.select("sequence", "log_lift").toArrow()
+    spellings = found["sequence"].combine_chunks()
+    halves = pc.split_pattern(spellings, " ", max_splits=1, reverse=True)
+    keys = root.keys(numbers(pc.list_element(halves, 0), shorter), numbers(pc.list_element(halves, 1), root.alphabet))
+    return Level(log_escape, pd.Index(keys), found["log_lift"].to_numpy()), spellings

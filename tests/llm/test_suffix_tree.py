@@ -77,6 +77,25 @@ def test_scores_equal_those_of_a_plain_tree_and_beat_the_root(spark, model):
     assert sum(row.score for row in result) > 0.85 * sum(row.base_score for row in result)
 
 
+@pytest.mark.parametrize("settings", [TreeSettings(hot_sequences=40), TreeSettings(hot_sequences=0, sieve_words=1)])
+def test_scores_do_not_depend_on_how_much_travels_to_the_tasks(spark, settings):
+    texts = [*map(sentence, range(380, 420)), "never seen x y one", "", None]
+    training = [*TRAINING, *["ä\xa0ö 中文 😀 a\x00b"] * 6]
+    plain, fitted = PlainTree(training), fit_language_model(documents(spark, training), settings)
+    result = score_texts(documents(spark, [*texts, training[-1]]), fitted).sort("doc_id").collect()
+    for row, text in zip(result, [*texts, training[-1]], strict=True):
+        assert row[1:] == pytest.approx((*plain.base(text), plain.score(text)))
+
+
+def test_a_pair_seen_five_times_is_learned_among_six_million_tokens(spark):
+    filler = spark.range(600).selectExpr("id AS doc_id", "repeat('so ', 10000) AS text")
+    fitted = fit_language_model(filler.union(documents(spark, ["rare pair"] * 5)), TreeSettings(max_depth=1))
+    [row] = score_texts(documents(spark, ["rare pair"]), fitted).collect()
+    word, end = (fitted.tree.root_probability(count) for count in (5, 605))
+    expected = (5 + 10 * word) / 615 * (5 + 10 * word) / 15 * (5 + 10 * end) / 15
+    assert row.score == pytest.approx(math.log10(expected))
+
+
 @pytest.mark.parametrize("context", ["", "so", "a x y", "b x y", "unknown y", "rare1"])
 def test_every_state_gives_a_distribution(model, context):
     tree, alphabet = model.tree, model.tree.alphabet.to_pylist()
