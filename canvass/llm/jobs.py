@@ -13,11 +13,11 @@ from canvass.llm.bpe import Codec
 from canvass.llm.chunk_reuse import encode_documents
 from canvass.llm.starter_pages import starter_pages
 from canvass.llm.starter_urls import starter_urls
-from canvass.llm.texts import word_count
 from canvass.sources.scratch import scratch_path
 from canvass.sources.tables import read_table
 
 SEQUENCE_TOKENS = 1024
+END_MARKER = "\n"
 TOXICITY_FOLDS = 3
 LANGUAGE_MODEL_FOLDS = 5
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -56,10 +56,9 @@ def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The place of every piece of every document in a training sequence that keeps near duplicates apart."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text", sequence_tokens())
-    clustered = simhash.near_duplicate_groups(docs)
-    return packing.pack_documents(clustered, F.col("tokens"), F.col("component_id"), SEQUENCE_TOKENS)
+    """Training sequences that keep near duplicates apart, as the place and the tokens of every piece."""
+    docs = read_table(spark, data_dir, "documents").selectExpr("doc_id", "source", "text", "text AS compared")
+    return packed_words(simhash.near_duplicate_groups(docs, text_col="compared"), F.col("component_id"))
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,9 +111,11 @@ def toxicity_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "labels").where(~held_out(TOXICITY_FOLDS))
 
 
-def sequence_tokens() -> Column:
-    """The room that a document takes in a sequence: its words and one end marker."""
-    return (word_count("text") + 1).alias("tokens")
+def packed_words(docs: DataFrame, cluster: Column) -> DataFrame:
+    """Build sequences from each document's words and one end marker, and list their pieces with their tokens."""
+    words = docs.withColumn("ids", F.regexp_extract_all("text", F.lit(r"\S+"), 0))
+    sequences = packing.pack_tokens(words, cluster, SEQUENCE_TOKENS, END_MARKER, deal_by_id=True)
+    return packing.sequence_pieces(sequences, SEQUENCE_TOKENS)
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,27 +69,34 @@ def pack_tokens(
     docs: DataFrame,
     cluster: Column,
     capacity: int,
-    end_id: int | None = None,
+    end_id: int | str | None = None,
     ids_col: str = "ids",
     id_col: str = "doc_id",
     source_col: str = "source",
     shard_pieces: int = SHARD_PIECES,
+    deal_by_id: bool = False,
 ) -> DataFrame:
     """The training sequences themselves, packed by the rules of ``pack_documents`` from arrays of token ids.
 
     Returns one row per sequence: ``bin_id``, at most ``capacity`` token ``ids``, and its ``pieces`` in
     order, each with the document's id, ``token_start``, ``bin_offset`` and ``n_tokens``. These give a
-    trainer the borders for its attention mask. ``end_id``, if given, follows every document.
+    trainer the borders for its attention mask. ``end_id``, if given, follows every document. ``sources``
+    and ``clusters`` hold those of the pieces. Tokens are integers, or strings if they are given as such.
+
+    ``deal_by_id`` deals pieces into shards as ``pack_documents`` does, so that their places do not
+    depend on the order of rows. All repeats of a row then meet in one task, so ids should seldom repeat.
 
     A null array is empty, and null tokens are left out. Repeated rows are all packed. No rows give no
     rows. The tokens are shuffled once, and a task holds about ``shard_pieces`` sequences at most.
     """
-    ids = F.array_compact(F.coalesce(F.col(ids_col).cast("array<int>"), F.array()))
+    ids_type = "array<string>" if docs.select(ids_col).dtypes[0][1] == "array<string>" else "array<int>"
+    ids = F.array_compact(F.coalesce(F.col(ids_col).cast(ids_type), F.array()))
     if end_id is not None:
         ids = F.array_append(ids, end_id)
     named = docs.select(id_col, source_col, cluster, ids).toDF("id", "source", "cluster", "ids")
     numbered = named.withColumns({"tokens": F.size("ids").cast("long"), "row_no": F.monotonically_increasing_id()})
-    pieces, shards = _sharded_pieces(materialize(numbered), ["row_no"], capacity, shard_pieces)
+    identity = ["id", "source", "cluster", "tokens"] if deal_by_id else ["row_no"]
+    pieces, shards = _sharded_pieces(materialize(numbered), identity, capacity, shard_pieces)
     own_ids = F.expr("slice(ids, int(token_start) + 1, int(n_tokens)) AS ids")
     spans = ["token_start", "bin_offset", "n_tokens"]
 
@@ -101,14 +108,40 @@ def pack_tokens(
             "bin_id": np.arange(len(firsts) - 1) * shards + shard["shard"][0].as_py(),
             "ids": pa.ListArray.from_arrays(tokens.offsets.take(firsts), tokens.values),
             "pieces": pa.ListArray.from_arrays(firsts, pa.StructArray.from_arrays(described, [id_col, *spans])),
+            "sources": pa.ListArray.from_arrays(firsts, placed["source"].combine_chunks()),
+            "clusters": pa.ListArray.from_arrays(firsts, placed["cluster"].combine_chunks()),
         }
         return pa.table(sequences)
 
-    piece = ", ".join([f"`{id_col}`: {dict(named.dtypes)['id']}", *(f"{name}: long" for name in spans)])
-    schema = f"bin_id long, ids array<int>, pieces array<struct<{piece}>>"
+    kinds = dict(named.dtypes)
+    piece = ", ".join([f"`{id_col}`: {kinds['id']}", *(f"{name}: long" for name in spans)])
+    schema = (
+        f"bin_id long, ids {ids_type}, pieces array<struct<{piece}>>, "
+        f"sources array<{kinds['source']}>, clusters array<{kinds['cluster']}>"
+    )
     return pieces.select("shard", *_PIECE, own_ids).groupBy("shard").applyInArrow(assemble, schema)
 
 
+def sequence_pieces(sequences: DataFrame, capacity: int, id_col: str = "doc_id") -> DataFrame:
+    """The sequences of ``pack_tokens`` piece by piece: the columns of ``pack_documents``, and each piece's ``ids``.
+
+    The ``ids`` of one ``bin_id``, in the order of ``bin_offset``, are its whole sequence.
+    """
+    place, piece = F.col("pos"), F.col("col")
+    return sequences.select("*", F.posexplode("pieces")).select(
+        piece[id_col].alias(id_col),
+        F.col("sources")[place].alias("source"),
+        F.col("clusters")[place].alias("cluster"),
+        F.floor(piece["token_start"] / capacity).alias("piece_no"),
+        piece["token_start"].alias("token_start"),
+        piece["n_tokens"].alias("n_tokens"),
+        "bin_id",
+        piece["bin_offset"].alias("bin_offset"),
+        F.size("ids").cast("long").alias("bin_tokens"),
+        F.slice("ids", piece["bin_offset"].cast("int") + 1, piece["n_tokens"].cast("int")).alias("ids"),
+    )
+
+
 def best_fit(
     sizes: Sequence[int], sources: Sequence[Hashable], clusters: Sequence[Hashable], capacity: int
 ) -> tuple[list[int], list[int], list[int]]:

@@ -12,7 +12,7 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from canvass.llm import exact_dedup, jobs, packing, quality, simhash, toxicity
+from canvass.llm import exact_dedup, jobs, quality, simhash, toxicity
 from canvass.llm.texts import use_small_batches
 from canvass.session import session_builder
 from canvass.sources.scratch import materialize
@@ -43,9 +43,9 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a training sequence. Each is now a cluster of its own."""
+    """Build the training sequences, a row per piece with its tokens. Each document is now a cluster of its own."""
     use_small_batches(spark)
-    return packing.pack_documents(docs, jobs.sequence_tokens(), docs["doc_id"], jobs.SEQUENCE_TOKENS)
+    return jobs.packed_words(docs, docs["doc_id"])
 
 
 STAGES = [

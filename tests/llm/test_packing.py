@@ -69,6 +69,17 @@ def test_the_job_keeps_near_duplicates_apart(spark, tmp_path):
     assert [(row.n_tokens, row.bin_id) for row in result] == [(81, 0), (81, 1), (81, 0)]
 
 
+def test_the_job_puts_every_word_in_its_planned_place(spark, tmp_path):
+    texts = [prose(1, 2500), prose(2), "Äpfel\xa0und\x1cBirnen\x0b中文", None]
+    data = write_tables(tmp_path, documents=[{"doc_id": n, "text": t, "source": str(n)} for n, t in enumerate(texts)])
+    result = jobs.packed_sequences(spark, data).collect()
+    result.sort(key=lambda row: (row.doc_id, row.piece_no))
+    assert [word for row in result for word in row.ids] == [word for text in texts for word in [*words_of(text), "\n"]]
+    docs = spark.read.parquet(f"{data}/documents.parquet")
+    planned = packing.pack_documents(docs, word_count("text") + 1, F.col("doc_id"), jobs.SEQUENCE_TOKENS)
+    assert [row[:-1] for row in result] == sorted(planned.collect())
+
+
 def test_sequences_give_back_every_document_and_keep_conflicts_apart(spark):
     tokens = "slice(sequence(int(id) * 1000, int(id) * 1000 + 260), 1, pmod(hash(id), 260)) AS ids"
     docs = spark.range(600).selectExpr("id AS doc_id", "id % 7 AS source", "id DIV 3 AS copy", tokens)

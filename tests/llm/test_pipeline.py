@@ -4,7 +4,7 @@ import corpus_pipeline
 from canvass.sources.scratch import materialize
 from canvass.sources.tables import read_table
 from tests.builders import write_tables
-from tests.llm.corpus import CLASHING, prose
+from tests.llm.corpus import CLASHING, prose, words_of
 from tests.llm.test_toxicity import insulting
 
 
@@ -31,6 +31,8 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, data):
         docs = kept
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, data)
     assert {row.doc_id for row in packed.collect()} == {row.doc_id for row in docs.collect()}
+    words = [word for row in docs.sort("doc_id").collect() for word in [*words_of(row.text), "\n"]]
+    assert [word for row in packed.sort("doc_id", "piece_no").collect() for word in row.ids] == words
 
 
 def test_an_empty_corpus_packs_nothing(spark, data, tmp_path):
