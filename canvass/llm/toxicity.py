@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from canvass.llm.frames import labelled_texts, with_fields
+from canvass.llm.frames import labelled_texts, salted_join, with_fields
 from canvass.llm.texts import Words, as_bytes, shingle_hashes, slices, split_words, text_function, utf8
 from canvass.sources.scratch import materialize
 
@@ -30,6 +30,7 @@ _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _WIDE_PUNCTUATION = "«»‹›‘’‚“”„¡¿–—…·。、，！？"
 _PASSAGES = "array<struct<start: long, end: long, log_odds: double, e_value: double>>"
 _FAMILY_SHINGLE = 5
+_FAMILY_SIMILARITY = 0.8
 _FAMILY_MULTIPLIERS = (1, 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 _EVIDENCE_STEP, _EVIDENCE_RANGE = 0.25, 100.0
 
@@ -110,8 +111,8 @@ def fit_toxicity(
     Copies and near copies count once, and so does a word within a document; otherwise the ordinary
     words of one much-copied text would look toxic. Without both classes no text is found toxic.
     """
-    sample = materialize(labelled_texts(docs, labels, label_col, settings.max_labelled, id_col, text_col))
-    sample = _one_per_family(sample).select("text", "label")
+    labelled = labelled_texts(docs, labels, label_col, settings.max_labelled, id_col, text_col)
+    sample = _one_per_family(labelled).select("text", "label")
     lexicon = _fit_lexicon(sample, settings)
     return ToxicityModel(lexicon, *_calibrate(sample, lexicon))
 
@@ -211,18 +212,50 @@ def _gumbel(evidence: np.ndarray, location: np.ndarray | float, scale: np.ndarra
 
 
 def _one_per_family(sample: DataFrame) -> DataFrame:
-    """The documents that share none of their three min-hashes with an earlier one of the same label."""
+    """The documents that are no near copy of the first in any of their three families.
+
+    A family shares a label and a min-hash, which one common passage can bring about. So a member goes
+    only if the Jaccard similarity of its shingles to those of the first reaches ``_FAMILY_SIMILARITY``.
+    """
 
     def min_hashes(texts: pa.Array) -> dict:
         multipliers = np.array(_FAMILY_MULTIPLIERS, np.uint64)[:, None]
         mixed = ((multipliers * shingle_hashes(text, _FAMILY_SHINGLE)).view(np.int64) for text in as_bytes(texts))
         return {"keys": [hashes.min(axis=1, initial=np.iinfo(np.int64).max) for hashes in mixed]}
 
+    def near_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts, firsts = (_each_text(batch[name]) for name in ("text", "first_text"))
+            alike = [_similarity(text, first) >= _FAMILY_SIMILARITY for text, first in zip(texts, firsts)]
+            yield batch.select(["row_no"]).filter(pa.array(alike, pa.bool_()))
+
+    sample = materialize(sample.withColumn("row_no", F.monotonically_increasing_id()))
     keys = text_function(min_hashes, "keys array<long>")("text")["keys"]
-    families = sample.select("id", "label", F.posexplode(keys)).groupBy("label", "pos", "col")
-    firsts = families.agg(F.min("id").alias("id"))
-    leaders = firsts.groupBy("id").count().where(F.col("count") >= len(_FAMILY_MULTIPLIERS))
-    return sample.join(F.broadcast(materialize(leaders.select("id"))), "id", "left_semi")
+    members = materialize(sample.select("row_no", "id", F.xxhash64("text").alias("tie"), "label", F.posexplode(keys)))
+    family = ["label", "pos", "col"]
+    first = F.min_by("row_no", F.struct("id", "tie", "row_no")).alias("first")
+    families = members.groupBy(family).agg(first, F.count("*").alias("size")).where("size > 1").drop("size")
+    matched = members.join(F.broadcast(families), family).where(F.col("row_no") != F.col("first"))
+    pairs = materialize(matched.select("row_no", "first").distinct())
+
+    first_texts = sample.select(F.col("row_no").alias("first"), F.col("text").alias("first_text"))
+    firsts = materialize(first_texts.join(F.broadcast(pairs.groupBy("first").count()), "first"))
+    candidates = salted_join(sample.join(F.broadcast(pairs), "row_no"), firsts, "first", "count", F.col("row_no"))
+    copies = candidates.select("row_no", "text", "first_text").mapInArrow(near_copies, "row_no long")
+    return sample.join(F.broadcast(materialize(copies)), "row_no", "left_anti").drop("row_no")
+
+
+def _each_text(texts: pa.Array) -> Iterator[bytes]:
+    return (text for _, part in slices(texts) for text in as_bytes(part))
+
+
+def _similarity(text: bytes, other: bytes) -> float:
+    """The Jaccard similarity of two texts' shingles; texts without words are alike."""
+    if text == other:
+        return 1.0
+    own, others = (set(shingle_hashes(each, _FAMILY_SHINGLE).tolist()) for each in (text, other))
+    shared = len(own & others)
+    return shared / (len(own) + len(others) - shared) if own or others else 1.0
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -47,6 +47,14 @@ def test_the_lexicon_holds_the_insults_and_no_word_of_a_much_copied_text(model):
     assert model.lexicon.terms.to_pylist() == INSULTS
 
 
+def test_texts_that_only_share_a_passage_all_count_and_near_copies_count_once(spark):
+    different = [f"{prose(n)} {prose(1000, 40)}" for n in range(60)]
+    long = prose(2000, 400)
+    texts = [*different, long, long, f"{long} more", None, " "]
+    sample = documents(spark, texts).selectExpr("doc_id AS id", "text", "1 AS label")
+    assert sorted(row.id for row in toxicity._one_per_family(sample).collect()) == [*range(61), 63]
+
+
 def test_every_passage_of_a_long_text_is_found(spark, model):
     passages = ["Grumbolt, you ZÖGGLER", "snarfwit bala «grumbolt»"]
     text = f"{prose(1, 3000)} {passages[0]}! {prose(2, 50_000)} {passages[1]}"
