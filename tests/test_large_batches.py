@@ -59,3 +59,12 @@ def test_gradient_histograms_hold_nothing_per_row_and_cut():
     sampled = blocks.row_hashes(rows.ids, hash((1, 0))) < 0.8 * 2.0**64
     np.testing.assert_array_equal(sums[0, 0, 0], (z[feature] < cut[:, None]) @ (sampled * (0.5 - rows.y)))
     assert held < 3
+
+
+def test_shallow_trees_are_scored_and_varied_without_a_walk(monkeypatch):
+    model, z = TreeModel.joined([full_tree(depth) for depth in (0, 3, 8)]), normal(5, 1001).round(1)
+    walked = model._leaf_values(z, model.roots).sum(axis=0)
+    moved = model._leaf_values(np.vstack([z[1], z[1:]]), model.roots).sum(axis=0)
+    monkeypatch.delattr(TreeModel, "_leaf_values")
+    np.testing.assert_array_equal(model.margin(z), walked)
+    np.testing.assert_allclose(model.variation(z)({0: z[1]}), moved, atol=1e-12)
