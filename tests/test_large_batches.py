@@ -68,3 +68,11 @@ def test_shallow_trees_are_scored_and_varied_without_a_walk(monkeypatch):
     monkeypatch.delattr(TreeModel, "_leaf_values")
     np.testing.assert_array_equal(model.margin(z), walked)
     np.testing.assert_allclose(model.variation(z)({0: z[1]}), moved, atol=1e-12)
+
+
+def test_many_customers_get_the_same_tree_shapley_values_from_tables(monkeypatch):
+    method = tree_shapley.TreeShapley(TreeModel.joined([full_tree(depth) for depth in (0, 1, 3, 6)]))
+    z = normal(5, 5000).round(1)
+    expected = method.contributions(z[:, :500])
+    monkeypatch.delattr(tree_shapley, "_split_credits")
+    np.testing.assert_allclose(method.contributions(z)[:, :500], expected, atol=1e-12)
