@@ -76,3 +76,14 @@ def test_many_customers_get_the_same_tree_shapley_values_from_tables(monkeypatch
     expected = method.contributions(z[:, :500])
     monkeypatch.delattr(tree_shapley, "_split_credits")
     np.testing.assert_allclose(method.contributions(z)[:, :500], expected, atol=1e-12)
+
+
+def test_overlapping_training_sets_share_their_cached_rows(spark):
+    rows = pd.DataFrame({"row_id": range(90), "x": normal(90)})
+    rows = rows.assign(scope=0, fold=1 + rows.index % 3, response=rows.index % 2)
+    sets = TrainingSets.learn(spark.createDataFrame(rows), ["x"], [0, 1, 2])
+    shared, by_set = sets.shared_blocks(sets.preprocessing)
+    with shared:
+        assert shared.total(lambda block: [("rows", len(block.y))]) == {"rows": 90}
+        squares = shared.total(lambda block: [(own.key, np.square(own.z).sum()) for own in by_set(block)])
+    assert squares == pytest.approx({(0, 0): 90, (0, 1): 60, (0, 2): 60})
