@@ -87,3 +87,13 @@ def test_overlapping_training_sets_share_their_cached_rows(spark):
         assert shared.total(lambda block: [("rows", len(block.y))]) == {"rows": 90}
         squares = shared.total(lambda block: [(own.key, np.square(own.z).sum()) for own in by_set(block)])
     assert squares == pytest.approx({(0, 0): 90, (0, 1): 60, (0, 2): 60})
+
+
+def test_member_sums_of_many_starts_stay_small_and_give_ties_to_the_earlier_centre():
+    z, stack = normal(3, 4096), normal(200, 3, 3)
+    stack[0, 2] = stack[0, 1]
+    for own in (stack, stack[1:]):
+        [(_, sums)], held = with_megabytes(lambda: [*kmeans._member_sums({(0, 3): own}, SimpleNamespace(scaled=[z]))])
+        members = np.square(own[..., None] - z).sum(axis=2).argmin(axis=1)[:, None] == np.arange(3)[:, None]
+        np.testing.assert_allclose(sums[..., :3], members @ z.T, atol=1e-9)
+        assert held < 5
