@@ -97,3 +97,12 @@ def test_member_sums_of_many_starts_stay_small_and_give_ties_to_the_earlier_cent
         members = np.square(own[..., None] - z).sum(axis=2).argmin(axis=1)[:, None] == np.arange(3)[:, None]
         np.testing.assert_allclose(sums[..., :3], members @ z.T, atol=1e-9)
         assert held < 5
+
+
+def test_a_kernel_model_is_varied_in_small_parts():
+    model, z = KernelModel(0.5, 0.1, normal(160), normal(160, 4)), normal(4, 2048)
+    varied = model.variation(z)
+    margins, held = with_megabytes(lambda: varied({0: z[2], 1: z[3]}))
+    np.testing.assert_allclose(margins, model.margin(z[[2, 3, 2, 3]]), atol=1e-12)
+    np.testing.assert_array_equal(varied({0: z[0]}), model.margin(z))
+    assert held < 2
