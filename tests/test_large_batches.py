@@ -106,3 +106,11 @@ def test_a_kernel_model_is_varied_in_small_parts():
     np.testing.assert_allclose(margins, model.margin(z[[2, 3, 2, 3]]), atol=1e-12)
     np.testing.assert_array_equal(varied({0: z[0]}), model.margin(z))
     assert held < 2
+
+
+def test_kernel_shapley_values_of_a_batch_that_came_as_one_array(spark):
+    z = normal(3, 500)
+    rows = spark.createDataFrame(pd.DataFrame(z.T, columns=["a", "b", "c"])).select(blocks.as_doubles("abc"))
+    method = KernelShapley(KernelModel(0.5, 0.1, normal(160), normal(160, 3)), normal(9, 3), seed=1)
+    together = method.contributions(blocks.from_doubles(rows.toArrow()["doubles"].combine_chunks()))
+    np.testing.assert_allclose(together[:, -5:], method.contributions(z[:, -5:]), atol=1e-12)
