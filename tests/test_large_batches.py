@@ -99,6 +99,18 @@ def test_member_sums_of_many_starts_stay_small_and_give_ties_to_the_earlier_cent
         assert held < 5
 
 
+def test_a_grove_is_counted_tree_by_tree():
+    ids, trees = np.arange(60_000), np.arange(20)
+    labels, bins = (ids % 2).astype(np.int8), (ids[None] % 3).astype(np.uint8)
+    routes = {"feature": 0 * trees, "cut": np.full(20, 255, np.uint8), "left": trees, "steps": 0}
+    wanted = {"open": trees, "offered": 0 * trees[None], "borders": np.arange(21)}
+    order = SimpleNamespace(seed=1, trees=trees, cells=(1, 20, 3), **routes, **wanted)
+    (_, counts), held = with_megabytes(lambda: forest._histogram(order, ids, labels, bins))
+    responders = forest.bootstrap_draws(ids, 1, trees) @ ((bins.T == np.arange(3)) * labels[:, None].astype(int))
+    np.testing.assert_array_equal(counts[1], responders.ravel())
+    assert held < 10
+
+
 def test_a_kernel_model_is_varied_in_small_parts():
     model, z = KernelModel(0.5, 0.1, normal(160), normal(160, 4)), normal(4, 2048)
     varied = model.variation(z)
