@@ -111,6 +111,13 @@ def test_a_grove_is_counted_tree_by_tree():
     assert held < 10
 
 
+def test_a_wide_loss_is_expanded_in_small_parts():
+    block = SimpleNamespace(z=normal(160, 4096), y=np.arange(4096) % 2)
+    sums, held = with_megabytes(lambda: Loss((0, 0), np.asarray, (1, 1)).expand(block, np.zeros(161), 0))
+    np.testing.assert_allclose(sums[:160, :160], block.z @ block.z.T / 4, atol=1e-9)
+    assert held < 3
+
+
 def test_a_kernel_model_is_varied_in_small_parts():
     model, z = KernelModel(0.5, 0.1, normal(160), normal(160, 4)), normal(4, 2048)
     varied = model.variation(z)
