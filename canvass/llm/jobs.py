@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from canvass.llm import exact_dedup, extraction, packing, quality, simhash, suffix_tree, toxicity, urls, warc
 from canvass.llm.bpe import Codec
 from canvass.llm.chunk_reuse import encode_documents
+from canvass.llm.frames import Sieve
 from canvass.llm.starter_pages import starter_pages
 from canvass.llm.starter_urls import starter_urls
-from canvass.sources.scratch import scratch_path
+from canvass.sources.scratch import materialize, scratch_path
 from canvass.sources.tables import read_table
 
 SEQUENCE_TOKENS = 1024
@@ -57,8 +58,8 @@ def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training sequences that keep near duplicates apart, as the place and the tokens of every piece."""
-    docs = read_table(spark, data_dir, "documents").selectExpr("doc_id", "source", "text", "text AS compared")
-    return packed_words(simhash.near_duplicate_groups(docs, text_col="compared"), F.col("component_id"))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
+    return packed_words(_with_components(docs), F.col("component_id"))
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,11 +114,27 @@ def toxicity_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_words(docs: DataFrame, cluster: Column) -> DataFrame:
     """Build sequences from each document's words and one end marker, and list their pieces with their tokens."""
-    words = docs.withColumn("ids", F.regexp_extract_all("text", F.lit(r"\S+"), 0))
-    sequences = packing.pack_tokens(words, cluster, SEQUENCE_TOKENS, END_MARKER, deal_by_id=True)
+    sequences = packing.pack_tokens(docs, cluster, SEQUENCE_TOKENS, END_MARKER, ids_col="text", deal_by_id=True)
     return packing.sequence_pieces(sequences, SEQUENCE_TOKENS)
 
 
+def _with_components(docs: DataFrame) -> DataFrame:
+    """The documents with the ``component_id`` of their near duplicates.
+
+    Most documents name their own component and stay where they are. The others are joined with
+    theirs by id and by a digest of the text, since ids may repeat or be null.
+    """
+    digest = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))
+    groups = simhash.near_duplicate_groups(docs.select("doc_id", digest.alias("digest"), "text"))
+    led = groups.where("NOT (component_id <=> doc_id)").selectExpr("doc_id AS member_id", "digest", "component_id")
+    led = materialize(led.distinct())
+    flagged = Sieve(led, "member_id").flag(docs, "suspect", "doc_id")
+    is_member = F.col("doc_id").eqNullSafe(F.col("member_id")) & (digest == F.col("digest"))
+    joined = flagged.where("suspect").join(led, is_member, "left")
+    suspects = materialize(joined.select(*docs.columns, F.coalesce("component_id", "doc_id").alias("component_id")))
+    return suspects.union(flagged.where("NOT suspect").select(*docs.columns, F.col("doc_id").alias("component_id")))
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
 

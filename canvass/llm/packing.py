@@ -5,14 +5,26 @@ from __future__ import annotations
 import math
 from bisect import bisect_left, insort
 from collections import Counter
-from collections.abc import Hashable, Sequence
+from collections.abc import Callable, Hashable, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from canvass.llm.texts import bounds_of
+from canvass.llm.texts import (
+    WHITE_SPACE,
+    as_bytes,
+    bounds_of,
+    from_utf8,
+    owners_of,
+    slices,
+    text_function,
+    utf8,
+    word_count,
+    word_spans,
+)
 from canvass.sources.scratch import materialize
 
 SHARD_PIECES = 4096
@@ -83,27 +95,40 @@ def pack_tokens(
     trainer the borders for its attention mask. ``end_id``, if given, follows every document. ``sources``
     and ``clusters`` hold those of the pieces. Tokens are integers, or strings if they are given as such.
 
+    If ``ids_col`` holds texts, their tokens are the runs between ASCII white space. These travel as
+    compressed text, at a fraction of the size of an array of words, and are split where they are packed.
+
     ``deal_by_id`` deals pieces into shards as ``pack_documents`` does, so that their places do not
     depend on the order of rows. All repeats of a row then meet in one task, so ids should seldom repeat.
 
     A null array is empty, and null tokens are left out. Repeated rows are all packed. No rows give no
     rows. The tokens are shuffled once, and a task holds about ``shard_pieces`` sequences at most.
     """
-    ids_type = "array<string>" if docs.select(ids_col).dtypes[0][1] == "array<string>" else "array<int>"
-    ids = F.array_compact(F.coalesce(F.col(ids_col).cast(ids_type), F.array()))
-    if end_id is not None:
-        ids = F.array_append(ids, end_id)
+    given = docs.select(ids_col).dtypes[0][1]
+    is_text, ids_type = given == "string", "array<string>" if given in ("string", "array<string>") else "array<int>"
+    if is_text:
+        ids, count = F.col(ids_col), F.coalesce(word_count("ids"), F.lit(0)) + int(end_id is not None)
+    else:
+        ids, count = F.array_compact(F.coalesce(F.col(ids_col).cast(ids_type), F.array())), F.size("ids").cast("long")
+        if end_id is not None:
+            ids = F.array_append(ids, end_id)
     named = docs.select(id_col, source_col, cluster, ids).toDF("id", "source", "cluster", "ids")
-    numbered = named.withColumns({"tokens": F.size("ids").cast("long"), "row_no": F.monotonically_increasing_id()})
+    counted = named.withColumn("tokens", count)
+    # Texts that are dealt by id need no row numbers, and cost less to read twice than to store.
+    if not (is_text and deal_by_id):
+        counted = materialize(counted.withColumn("row_no", F.monotonically_increasing_id()))
     identity = ["id", "source", "cluster", "tokens"] if deal_by_id else ["row_no"]
-    pieces, shards = _sharded_pieces(materialize(numbered), identity, capacity, shard_pieces)
-    own_ids = F.expr("slice(ids, int(token_start) + 1, int(n_tokens)) AS ids")
+    contents = _cut_texts(capacity, end_id is not None)("ids")["parts"] if is_text else None
+    pieces, shards = _sharded_pieces(counted, identity, capacity, shard_pieces, contents)
+    own_ids = F.col("content") if is_text else F.expr("slice(ids, int(token_start) + 1, int(n_tokens))")
     spans = ["token_start", "bin_offset", "n_tokens"]
 
     def assemble(shard: pa.Table) -> pa.Table:
         placed = _placed(shard, capacity).sort_by("bin_no")
         firsts = bounds_of(np.bincount(placed["bin_no"].to_numpy()))
         tokens, *described = (placed[name].combine_chunks() for name in ("ids", "id", *spans))
+        if is_text:
+            tokens = _words_of_pieces(tokens, placed["n_tokens"].to_numpy(), end_id)
         sequences = {
             "bin_id": np.arange(len(firsts) - 1) * shards + shard["shard"][0].as_py(),
             "ids": pa.ListArray.from_arrays(tokens.offsets.take(firsts), tokens.values),
@@ -119,7 +144,7 @@ def pack_tokens(
         f"bin_id long, ids {ids_type}, pieces array<struct<{piece}>>, "
         f"sources array<{kinds['source']}>, clusters array<{kinds['cluster']}>"
     )
-    return pieces.select("shard", *_PIECE, own_ids).groupBy("shard").applyInArrow(assemble, schema)
+    return pieces.select("shard", *_PIECE, own_ids.alias("ids")).groupBy("shard").applyInArrow(assemble, schema)
 
 
 def sequence_pieces(sequences: DataFrame, capacity: int, id_col: str = "doc_id") -> DataFrame:
@@ -169,9 +194,12 @@ def best_fit(
 
 
 def _sharded_pieces(
-    documents: DataFrame, identity: Sequence[str], capacity: int, shard_pieces: int
+    documents: DataFrame, identity: Sequence[str], capacity: int, shard_pieces: int, contents: Column | None = None
 ) -> tuple[DataFrame, int]:
-    """Each stored document once per piece, dealt into shards by its ``identity`` columns; and the number of shards."""
+    """Each document once per piece, dealt into shards by its ``identity`` columns; and the number of shards.
+
+    ``contents`` is an array with an entry for each piece, which becomes its ``content``.
+    """
     if capacity < 1:
         raise ValueError("capacity must be positive")
     piece_count = F.greatest(F.ceil(F.col("tokens") / capacity), F.lit(1))
@@ -182,10 +210,51 @@ def _sharded_pieces(
         "token_start": start,
         "n_tokens": F.least(F.col("tokens") - start, F.lit(capacity)),
     }
-    pieces = documents.withColumn("piece_no", F.explode(F.sequence(F.lit(0), piece_count - 1)))
+    if contents is None:
+        pieces = documents.withColumn("piece_no", F.explode(F.sequence(F.lit(0), piece_count - 1)))
+    else:
+        # An inner explode would make Spark compute the array a second time, in a filter for empty ones.
+        pieces = documents.select("*", F.posexplode_outer(contents).alias("piece_no", "content"))
+        pieces = pieces.withColumn("piece_no", F.col("piece_no").cast("long"))
     return pieces.withColumns(placing), shards
 
 
+def _cut_texts(capacity: int, has_end: bool) -> Callable[[Column | str], Column]:
+    """A column function that cuts a text into ``parts`` of ``capacity`` words, compressed.
+
+    An end token that fits no earlier part gets an empty one.
+    """
+
+    def cut_texts(texts: pa.Array) -> dict:
+        data, offsets = utf8(texts)
+        starts, _ = word_spans(data, offsets)
+        bounds = np.searchsorted(starts, offsets)
+        firsts = bounds_of(np.maximum(-(-(np.diff(bounds) + has_end) // capacity), 1))
+        owners = owners_of(firsts)
+        first_words = bounds[owners] + (np.arange(len(owners)) - firsts[owners]) * capacity
+        borders = np.append(starts, len(data))[np.append(first_words, len(starts))]
+        parts = [pa.compress(data[first:end], "zstd", asbytes=True) for first, end in pairwise(borders.tolist())]
+        entries = pa.StructArray.from_arrays([parts, np.diff(borders)], ["data", "size"])
+        return {"parts": pa.ListArray.from_arrays(firsts, entries)}
+
+    return text_function(cut_texts, "parts array<struct<data: binary, size: long>>")
+
+
+def _words_of_pieces(parts: pa.StructArray, n_tokens: np.ndarray, end_id: int | str | None) -> pa.ListArray:
+    """The tokens of compressed parts. A piece that has a token more than words closes its document."""
+    contents = zip(as_bytes(parts.field("data")), parts.field("size").to_numpy().tolist())
+    texts = pa.array([pa.decompress(data, size, "zstd", True) for data, size in contents], pa.large_string())
+    end, tokens = pa.array([str(end_id)], pa.large_string()), []
+    for rows, some in slices(texts):
+        data, offsets = utf8(some)
+        starts, ends = word_spans(data, offsets)
+        words = from_utf8(data.translate(None, WHITE_SPACE), bounds_of(ends - starts))
+        bounds = np.searchsorted(starts, offsets)
+        order = np.insert(np.arange(len(words)), bounds[1:][np.diff(bounds) < n_tokens[rows]], len(words))
+        tokens.append(pa.concat_arrays([words, end]).take(order).cast(pa.string()))
+    return pa.ListArray.from_arrays(bounds_of(n_tokens), pa.concat_arrays(tokens))
+
+
 def _placed(shard: pa.Table, capacity: int) -> pa.Table:
     """A shard's pieces in the order of their placing, with the columns of ``_PLACES``."""
     shard = _in_packing_order(shard)

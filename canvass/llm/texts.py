@@ -50,7 +50,7 @@ def from_utf8(data: bytes, bounds: np.ndarray) -> pa.Array:
 
 def as_bytes(texts: pa.Array) -> list[bytes]:
     """Each text in UTF-8."""
-    return texts.cast(pa.large_binary()).to_pylist()
+    return texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
 
 
 def bounds_of(sizes: np.ndarray | list[int]) -> np.ndarray:
@@ -123,7 +123,7 @@ class Words:
 def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE, lower_case: bool = False) -> Words:
     """Split at ASCII separators; ``lower_case`` affects A to Z only."""
     data, offsets = utf8(texts)
-    starts, ends = _word_spans(data, offsets, separators)
+    starts, ends = word_spans(data, offsets, separators)
     letters = data.translate(_LOWER_CASE if lower_case else None, separators)
     encoded = from_utf8(letters, bounds_of(ends - starts)).dictionary_encode()
     codes = encoded.indices.to_numpy().astype(np.int64)
@@ -135,7 +135,7 @@ def word_count(text: Column | str) -> Column:
 
     def count_words(texts: pa.Array) -> dict:
         data, offsets = utf8(texts)
-        starts, _ = _word_spans(data, offsets, WHITE_SPACE)
+        starts, _ = word_spans(data, offsets, WHITE_SPACE)
         return {"n": np.diff(np.searchsorted(starts, offsets))}
 
     return text_function(count_words, "n long")(text)["n"]
@@ -151,17 +151,18 @@ def shingle_hashes(text: bytes, length: int, seed: int = 42) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh64_intdigest, map(b" ".join, runs), repeat(seed)), np.uint64)
 
 
+def word_spans(data: bytes, offsets: np.ndarray, separators: bytes = WHITE_SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word begins and ends in the result of ``utf8``."""
+    inside = np.frombuffer(data.translate(bytes(byte not in separators for byte in range(256))), bool)
+    continues = np.zeros(len(data) + 1, bool)
+    continues[1:-1] = inside[1:] & inside[:-1]
+    continues[offsets] = False
+    return np.flatnonzero(inside & ~continues[:-1]), np.flatnonzero(inside & ~continues[1:]) + 1
+
+
 def _valid_utf8(texts: pa.Array) -> pa.Array:
     try:
         texts.validate(full=True)
     except pa.ArrowInvalid:
         return pa.array([text.decode(errors="replace") for text in as_bytes(texts)], texts.type)
     return texts
-
-
-def _word_spans(data: bytes, offsets: np.ndarray, separators: bytes) -> tuple[np.ndarray, np.ndarray]:
-    inside = np.frombuffer(data.translate(bytes(byte not in separators for byte in range(256))), bool)
-    continues = np.zeros(len(data) + 1, bool)
-    continues[1:-1] = inside[1:] & inside[:-1]
-    continues[offsets] = False
-    return np.flatnonzero(inside & ~continues[:-1]), np.flatnonzero(inside & ~continues[1:]) + 1

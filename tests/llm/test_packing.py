@@ -107,3 +107,23 @@ def test_odd_token_arrays_and_empty_tables(spark):
     assert sequence.ids == [1, 2, 1, 2, 3]
     assert [piece.doc_id for piece in sequence.pieces] == ["a", "a", None, "b", "c"]
     assert packing.pack_tokens(docs.limit(0), F.col("doc_id"), 10).collect() == []
+
+
+@pytest.mark.parametrize("end_id, deal_by_id", [("\n", True), (None, False)])
+def test_texts_pack_like_the_arrays_of_their_words(spark, end_id, deal_by_id):
+    texts = [None, "a b c d", "", " \t", "  ä\xa0b\x0bc\n", "a b c d e f g h ", prose(1), "x"]
+    docs = spark.createDataFrame(enumerate(texts), "doc_id long, text string").selectExpr(
+        "*", "doc_id % 3 AS source", r"regexp_extract_all(text, r'\S+', 0) AS ids"
+    )
+    from_texts, from_arrays = (
+        sorted(packing.pack_tokens(docs, docs["doc_id"], 4, end_id, column, deal_by_id=deal_by_id).collect())
+        for column in ("text", "ids")
+    )
+    assert from_texts == from_arrays
+
+
+def test_rows_that_share_an_id_keep_their_own_clusters(spark, tmp_path):
+    rows = [(1, prose(1)), (2, prose(2)), (3, prose(1)), (3, prose(1)), (3, prose(3)), (None, prose(2)), (None, "x")]
+    documents = [{"doc_id": doc_id, "text": text, "source": str(n)} for n, (doc_id, text) in enumerate(rows)]
+    result = jobs.packed_sequences(spark, write_tables(tmp_path, documents=documents)).collect()
+    assert [row.cluster for row in sorted(result, key=lambda row: row.source)] == [1, 2, 1, 1, 3, 2, None]
