@@ -7,15 +7,16 @@ counted, tested and stored by Spark, and grows with the corpus.
 A retained context multiplies its suffix's probabilities by an escape factor, and those of the
 successors that it lists by a further lift. A text's log-probability is thus that under the root plus
 the logs of these factors for all the word sequences in it. The commonest sequences travel to the
-tasks as a shortcut, and all others are joined.
+tasks as a shortcut, and all others are looked up where their part of the stored tree lies.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
+from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -23,19 +24,29 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from canvass.llm.frames import SIEVE_WORDS, packed, unpacked
-from canvass.llm.texts import owners_of, slices, split_words, text_function
-from canvass.llm.word_sequences import END, START, SequenceFilter, Tokens, frequent_sequences
+from canvass.llm.texts import bounds_of, owners_of, record_batch, slices, split_words
+from canvass.llm.word_sequences import (
+    END,
+    REQUESTS,
+    SLICES_PER_STEP,
+    START,
+    SequenceFilter,
+    Tokens,
+    frequent_sequences,
+    requests,
+    sums_by_text,
+)
 from canvass.sources.scratch import materialize
 
 PSEUDO_COUNT = 0.5
 
 _BUCKET_TOKENS = 500_000
 _MIN_BUCKETS = 256
-_PARTIAL_SCORES = (
-    "n_tokens long, n_known long, base_score double, gain double, rare array<struct<sequence: string, uses: int>>"
-)
+_PARTIAL_SCORES = f"n_tokens long, n_known long, base_score double, gain double, requests {REQUESTS}"
 
 
 @dataclass(frozen=True)
@@ -82,9 +93,11 @@ class SuffixTree:
         """Smoothed frequencies, which leave room for one unknown word."""
         return (counts + PSEUDO_COUNT) / (self.tokens + PSEUDO_COUNT * (self.distinct + 1))
 
-    def symbols(self, tokens: Tokens) -> np.ndarray:
-        """Each token's place in the alphabet: 0 for a start, 1 for an end, and -1 for a rare word."""
-        return pc.index_in(tokens.vocabulary, self.alphabet).fill_null(-1).to_numpy().astype(np.int64)[tokens.codes]
+    def symbols(self, runs: Sequence[Tokens]) -> Iterator[np.ndarray]:
+        """For each run, its tokens' places in the alphabet: 0 for a start, 1 for an end, and -1 for a rare word."""
+        words = [tokens.vocabulary for tokens in runs]
+        places = pc.index_in(pa.concat_arrays(words), self.alphabet).fill_null(-1).to_numpy().astype(np.int64)
+        return (places[first:][tokens.codes] for tokens, first in zip(runs, bounds_of(list(map(len, words)))))
 
     def walk(self, symbols: np.ndarray) -> list[np.ndarray]:
         """For each length from 1 up, the number of the sequence that begins at each place; -1 if it is not here."""
@@ -143,7 +156,7 @@ def fit_language_model(
     rest = [vocabulary.select(F.col("word").alias("sequence"), F.lit(1).alias("n_known"), above_unknown)]
 
     levels, hot = [], root.alphabet
-    buckets = max(_MIN_BUCKETS, math.ceil(root.tokens / _BUCKET_TOKENS))
+    buckets = _bucket_count(root)
     for depth in range(1, settings.max_depth + 1):
         known = SequenceFilter.of(shorter, depth, settings.sieve_words)
         counts = _with_inherited(frequent_sequences(texts, depth + 1, settings.min_count, known, buckets), shorter)
@@ -173,39 +186,25 @@ def score_texts(docs: DataFrame, model: LanguageModel, text_col: str = "text") -
     its root alone. A null or empty text is a lone end token. Repeated rows stay repeated, and no rows
     give no rows.
 
-    Only a text's rare words and sequences are joined with the stored tree, once each, so frequent
-    ones cause no skew.
+    Only rare words and sequences are looked up in the stored tree, once for every few megabytes of
+    text in which they occur, so frequent ones cause no skew.
     """
-    tree, filters = model.tree, model.filters
+    tree, filters, buckets = model.tree, model.filters, _bucket_count(model.tree)
+    struct = StructType.fromDDL(_PARTIAL_SCORES)
+    schema = to_arrow_schema(struct)
 
-    def score_with_tree(texts: pa.Array) -> dict:
-        tokens = Tokens.of(texts)
-        symbols = tree.symbols(tokens)
-        numbers = tree.walk(symbols)
-        counts = np.where(symbols > 0, tree.counts[symbols], 0)
-        at_root = np.log10(tree.root_probability(counts)) * (symbols != 0)
-        starts = tokens.bounds[:-1]
-        return {
-            "n_tokens": np.diff(tokens.bounds) - 1,
-            "n_known": np.add.reduceat(counts > 0, starts),
-            "base_score": np.add.reduceat(at_root, starts),
-            "gain": np.add.reduceat(tree.gains(numbers), starts),
-            "rare": _rare_uses(tokens, numbers, filters),
-        }
-
-    partial = text_function(score_with_tree, _PARTIAL_SCORES)(text_col).alias("partial")
+    def score_with_tree(texts: pa.Array) -> pa.Array:
+        parts = (_partial_scores(tree, filters, buckets, step) for step in batched(slices(texts), SLICES_PER_STEP))
+        return pa.concat_arrays([record_batch(part, schema).to_struct_array() for part in parts])
+
+    partial = F.arrow_udf(score_with_tree, struct)(text_col).alias("partial")
     scored = materialize(docs.select(packed(docs, text_col), partial, F.monotonically_increasing_id().alias("row_no")))
     amounts = "n_known", "base_score", "gain"
-    rare = (
-        scored.select("row_no", F.inline("partial.rare"))
-        .join(model.rest, "sequence")
-        .groupBy("row_no")
-        .agg(*(F.sum(F.col("uses") * F.col(name)).alias(name) for name in amounts))
-    )
+    rare = sums_by_text(scored.select("row_no", "partial.requests"), model.rest, amounts, buckets)
     n_known, base_score, gain = (F.col("partial")[name] + F.coalesce(name, F.lit(0)) for name in amounts)
     results = {
         "n_tokens": F.col("partial.n_tokens"),
-        "n_known": n_known,
+        "n_known": n_known.cast("long"),
         "base_score": base_score,
         "score": base_score + gain,
     }
@@ -232,19 +231,39 @@ def _union(first: DataFrame, second: DataFrame) -> DataFrame:
     return first.unionByName(second, allowMissingColumns=True)
 
 
-def _rare_uses(tokens: Tokens, numbers: list[np.ndarray], filters: tuple[SequenceFilter, ...]) -> pa.Array:
-    """Per text, the distinct sequences that a walk missed and the stored tree may hold, each with its uses."""
-    places = [np.flatnonzero(numbers[0] < 0)]
-    hashes = tokens.hashes(len(numbers))
+def _bucket_count(tree: SuffixTree) -> int:
+    return max(_MIN_BUCKETS, math.ceil(tree.tokens / _BUCKET_TOKENS))
+
+
+def _partial_scores(
+    tree: SuffixTree, filters: tuple[SequenceFilter, ...], buckets: int, step: Sequence[tuple[slice, pa.Array]]
+) -> dict:
+    """What the travelling part of the tree says about some consecutive slices, and their requests for the rest."""
+    runs, scores, spellings, hashes, owners = [Tokens.of(texts) for _, texts in step], [], [], [], []
+    firsts = bounds_of([len(texts) for _, texts in step])
+    for first, tokens, symbols in zip(firsts, runs, tree.symbols(runs)):
+        numbers = tree.walk(symbols)
+        counts = np.where(symbols > 0, tree.counts[symbols], 0)
+        at_root = np.log10(tree.root_probability(counts)) * (symbols != 0)
+        sums = (np.add.reduceat(own, tokens.bounds[:-1]) for own in (counts > 0, at_root, tree.gains(numbers)))
+        scores.append((np.diff(tokens.bounds) - 1, *sums))
+        text_of, hashed = first + owners_of(tokens.bounds), tokens.hashes(len(numbers))
+        for depth, places in enumerate(_rare_places(tokens, numbers, hashed, filters)):
+            spellings.append(tokens.spell(places, depth + 1))
+            hashes.append(hashed[depth][places])
+            owners.append(text_of[places])
+    asked = requests(pa.concat_arrays(spellings), np.concatenate(hashes), np.concatenate(owners), firsts[-1], buckets)
+    return dict(zip(("n_tokens", "n_known", "base_score", "gain"), map(np.concatenate, zip(*scores))), requests=asked)
+
+
+def _rare_places(
+    tokens: Tokens, numbers: list[np.ndarray], hashes: list[np.ndarray], filters: tuple[SequenceFilter, ...]
+) -> Iterator[np.ndarray]:
+    """For each length from 1 up, where the sequences begin that a walk missed and the stored tree may hold."""
+    yield np.flatnonzero(numbers[0] < 0)
     for depth, stored in enumerate(filters, start=1):
         missed = (numbers[depth] < 0) & tokens.within_one_text(depth + 1)
-        places.append(np.flatnonzero(missed & stored.may_hold(hashes[depth])))
-    spellings = [tokens.spell(own, length) for length, own in enumerate(places, start=1)]
-    encoded = pa.concat_arrays(spellings).dictionary_encode()
-    size = max(len(encoded.dictionary), 1)
-    keys, uses = np.unique_counts(owners_of(tokens.bounds)[np.concatenate(places)] * size + encoded.indices.to_numpy())
-    entries = pa.StructArray.from_arrays([encoded.dictionary.take(keys % size), pa.array(uses)], ["sequence", "uses"])
-    return pa.ListArray.from_arrays(np.searchsorted(keys // size, np.arange(len(tokens.bounds))), entries)
+        yield np.flatnonzero(missed & stored.may_hold(hashes[depth]))
 
 
 def _histogram(counts: DataFrame) -> list[tuple[int, int]]:

@@ -1,4 +1,4 @@
-"""Exact counts of word sequences, however many there are.
+"""Exact counts and look-ups of word sequences, however many there are.
 
 A sequence is spelled as its words with single spaces between. Hashes only deal sequences out and
 rule out those that are certainly absent from a table; spellings alone decide what is equal.
@@ -6,10 +6,10 @@ rule out those that are certainly absent from a table; spellings alone decide wh
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import batched
+from itertools import batched, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,14 +19,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from canvass.llm.texts import as_bytes, bounds_of, owners_of, slices, split_words
+from canvass.operators.blocks import as_doubles, full_batches
 
 # These stand before and after every text; no word is spelled like either.
 START, END = "", "\n"
 
+# The sequences of so many slices of text share their parcels.
+SLICES_PER_STEP = 4
+REQUESTS = "array<struct<bucket: long, parcel: binary, size: long, uses: array<int>, owners: binary>>"
+
 _SPACE = pa.scalar(" ", pa.large_string())
 _TAB = pa.scalar("\t", pa.large_string())
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_SLICES_PER_STEP = 4
+_ENTRIES_PER_STEP = 1 << 18
+_OPENED_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -114,15 +120,13 @@ def frequent_sequences(
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = (candidates(texts) for batch in batches for _, texts in slices(batch["text"]))
-        for step in batched(found, _SLICES_PER_STEP):
+        for step in batched(found, SLICES_PER_STEP):
             spellings, targets = zip(*step)
             if any(map(len, spellings)):
                 yield _parcels(pa.concat_arrays(spellings), np.concatenate(targets))
 
     def add_up(parcels: pa.Table) -> pa.Table:
-        contents = zip(parcels["parcel"].to_pylist(), parcels["size"].to_pylist())
-        opened = pa.array([pa.decompress(data, size, "zstd", True) for data, size in contents], pa.large_string())
-        spellings = pc.split_pattern(opened, "\t").flatten().dictionary_encode()
+        spellings = _opened(parcels).dictionary_encode()
         uses = parcels["uses"].combine_chunks().flatten().to_numpy()
         counts = np.bincount(spellings.indices.to_numpy(), uses).astype(np.int64)
         kept = np.flatnonzero(counts >= min_count)
@@ -132,8 +136,92 @@ def frequent_sequences(
     return dealt.groupBy("bucket").applyInArrow(add_up, "sequence string, n long")
 
 
-def _parcels(spellings: pa.Array, buckets: np.ndarray) -> pa.RecordBatch:
-    """Per bucket, its distinct sequences as compressed tab-separated text, and the uses of each."""
+def requests(spellings: pa.Array, hashes: np.ndarray, owners: np.ndarray, texts: int, buckets: int) -> pa.Array:
+    """A column of type ``REQUESTS`` for a run of ``texts``, whose first row asks for the sequences of them all.
+
+    There is a spelling, a hash and the number of the owning text for every use of a sequence.
+    """
+    if not len(spellings):
+        return pa.nulls(texts)
+    parcels = _parcels(spellings, hashes % np.uint64(buckets), owners).to_struct_array()
+    return pa.ListArray.from_arrays(np.minimum(np.arange(texts + 1), 1) * len(parcels), parcels)
+
+
+def sums_by_text(asked: DataFrame, table: DataFrame, amounts: Sequence[str], buckets: int) -> DataFrame:
+    """By ``row_no``, the table's ``amounts`` summed over all uses of its ``sequence`` in the text; null counts as 0.
+
+    ``asked`` has ``requests``, and a ``row_no`` that counts through each run of texts. A sequence is
+    shuffled once per run, compressed. A task holds one bucket of the table while its requests stream by.
+    """
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in full_batches(batches, _ENTRIES_PER_STEP):
+            sequences = batch["sequence"].cast(pa.large_string())
+            values = np.nan_to_num(batch["amounts"].flatten().to_numpy(zero_copy_only=False)).reshape(len(batch), -1)
+            yield _parcels(sequences, _sequence_hashes(sequences) % np.uint64(buckets), amounts=values)
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        runs = (run for batch in batches for run in _runs(batch, batch["turn"].to_numpy()))
+        table_turn = None
+        for turn, own in groupby(runs, lambda run: run["turn"][0].as_py()):
+            if turn % 2 == 0:
+                entries = pa.Table.from_batches(own)
+                known, table_turn = _opened(entries).dictionary_encode(), turn
+                columns = np.hstack([np.frombuffer(x).reshape(len(amounts), -1) for x in as_bytes(entries["amounts"])])
+                values = {name: np.bincount(known.indices, column) for name, column in zip(amounts, columns)}
+            elif table_turn == turn - 1:
+                for run in own:
+                    for parcels in _runs(run, run["size"].to_numpy().cumsum() // _OPENED_BYTES):
+                        yield _answers(parcels, known.dictionary, values)
+
+    # A bucket's part of the table takes an even turn, and its requests the next one.
+    listed = table.select("sequence", as_doubles(amounts).alias("amounts"))
+    entries = listed.mapInArrow(deal, "bucket long, parcel binary, size long, uses array<int>, amounts binary")
+    return (
+        entries.unionByName(asked.select("row_no", F.inline("requests")), allowMissingColumns=True)
+        .repartition("bucket")
+        .withColumn("turn", 2 * F.col("bucket") + F.col("owners").isNotNull().cast("int"))
+        .sortWithinPartitions("turn")
+        .mapInArrow(answer, ", ".join(["row_no long", *(f"{name} double" for name in amounts)]))
+        .groupBy("row_no")
+        .agg(*(F.sum(name).alias(name) for name in amounts))
+    )
+
+
+def _runs(batch: pa.RecordBatch, keys: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The runs of rows with the same key, which is not negative."""
+    firsts = np.flatnonzero(np.diff(keys, prepend=-1)).tolist()
+    return (batch[first:end] for first, end in pairwise([*firsts, len(batch)]))
+
+
+def _answers(parcels: pa.RecordBatch, known: pa.Array, values: dict[str, np.ndarray]) -> pa.RecordBatch:
+    """By text, the summed values of the known sequences in some parcels."""
+    uses = parcels["uses"].flatten().to_numpy()
+    sizes = np.add.reduceat(uses, bounds_of(parcels["uses"].value_lengths().to_numpy())[:-1])
+    planes = (pa.decompress(data, 4 * size, "zstd") for data, size in zip(as_bytes(parcels["owners"]), sizes.tolist()))
+    owners = np.hstack([np.frombuffer(own, np.uint8).reshape(4, -1) for own in planes]).T.ravel().view("<i4")
+    places = pc.index_in(_opened(parcels), known.cast(pa.large_string())).fill_null(-1).to_numpy().repeat(uses)
+    found = np.flatnonzero(places >= 0)
+    rows = pa.array((parcels["row_no"].to_numpy().repeat(sizes) + owners)[found]).dictionary_encode()
+    codes, places = rows.indices.to_numpy(), places[found]
+    sums = {name: np.bincount(codes, own[places]).astype(float) for name, own in values.items()}
+    return pa.record_batch({"row_no": rows.dictionary, **sums})
+
+
+def _opened(parcels: pa.Table | pa.RecordBatch) -> pa.Array:
+    """The sequences of the parcels, in order."""
+    contents = zip(as_bytes(parcels["parcel"]), parcels["size"].to_numpy().tolist())
+    opened = pa.array([pa.decompress(data, size, "zstd", True) for data, size in contents], pa.large_string())
+    return pc.split_pattern(opened, "\t").flatten()
+
+
+def _parcels(
+    spellings: pa.Array, buckets: np.ndarray, owners: np.ndarray | None = None, amounts: np.ndarray | None = None
+) -> pa.RecordBatch:
+    """Per bucket, its distinct sequences as compressed tab-separated text, and the uses of each.
+
+    If given, the ``owners`` of the uses and each sequence's summed ``amounts`` go along.
+    """
     encoded = spellings.dictionary_encode()
     codes = encoded.indices.to_numpy()
     uses = np.bincount(codes).astype(np.int32)
@@ -150,9 +238,31 @@ def _parcels(spellings: pa.Array, buckets: np.ndarray) -> pa.RecordBatch:
         "size": [len(content) for content in contents],
         "uses": pa.ListArray.from_arrays(bounds, uses[order]),
     }
+    if amounts is not None:
+        sums = np.array([np.bincount(codes, column)[order] for column in amounts.T])
+        parcels["amounts"] = [part.tobytes() for part in np.split(sums, bounds[1:-1], axis=1)]
+    if owners is not None:
+        ranks = np.empty(len(order), np.int64)
+        ranks[order] = np.arange(len(order))
+        # Stored byte by byte, the high bytes of small numbers compress to nothing.
+        planes = np.sort(ranks[codes] << 32 | owners).astype("<i4").view(np.uint8).reshape(-1, 4)
+        parts = np.split(planes, bounds_of(uses[order])[bounds[1:-1]])
+        parcels["owners"] = [pa.compress(part.T.tobytes(), "zstd", asbytes=True) for part in parts]
     return pa.record_batch(parcels)
 
 
+def _sequence_hashes(sequences: pa.Array) -> np.ndarray:
+    """The hashes of ``Tokens.hashes`` for spelled sequences of any lengths."""
+    split = pc.split_pattern(sequences, " ")
+    parts, lengths = split.flatten().dictionary_encode(), split.value_lengths().to_numpy()
+    words, firsts = _word_hashes(parts.dictionary)[parts.indices.to_numpy()], bounds_of(lengths)[:-1]
+    hashes = words[firsts]
+    for skip in range(1, lengths.max(initial=0)):
+        longer = np.flatnonzero(lengths > skip)
+        hashes[longer] = _extended(hashes[longer], words[firsts[longer] + skip])
+    return hashes
+
+
 def _word_hashes(words: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, as_bytes(words)), np.uint64, len(words))
 

@@ -4,10 +4,13 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from canvass.llm import jobs
 from canvass.llm.suffix_tree import END, START, TreeSettings, fit_language_model, score_texts
+from canvass.llm.texts import owners_of
+from canvass.llm.word_sequences import Tokens, requests, sums_by_text
 from canvass.sources.tables import read_table
 from tests.llm.corpus import WORDS, documents, odd_documents, odd_rows, words_of
 
@@ -131,3 +134,15 @@ def test_a_model_of_nothing_knows_nothing(spark):
     nothing = fit_language_model(documents(spark, []))
     assert score_texts(documents(spark, []), nothing).collect() == []
     assert score_texts(documents(spark, ["two words"]), nothing).collect() == [(0, 3, 0, 0.0, 0.0)]
+
+
+def test_a_sequence_that_many_texts_share_travels_once_and_counts_for_each(spark):
+    tokens = Tokens.of(pa.array(["rare pair rare pair", "other words"] * 300))
+    places = np.flatnonzero(tokens.within_one_text(2))
+    asked = requests(tokens.spell(places, 2), tokens.hashes(2)[1][places], owners_of(tokens.bounds)[places], 600, 3)
+    assert len(asked.flatten().field("uses").flatten()) == 7
+
+    rows = spark.createDataFrame(pa.table({"row_no": np.arange(600) + 2**33, "requests": asked}))
+    entries = [("rare pair", 1.0), ("rare pair", 0.5), (" other", 7.0), ("words \n", None), ("absent pair", 9.0)]
+    sums = sums_by_text(rows, spark.createDataFrame(entries, "sequence string, gain double"), ["gain"], 3)
+    assert sorted(sums.collect()) == list(enumerate([3.0, 7.0] * 300, start=2**33))
