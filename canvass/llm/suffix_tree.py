@@ -15,7 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import cached_property, reduce
 from itertools import batched
 
 import numpy as np
@@ -28,7 +28,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from canvass.llm.frames import SIEVE_WORDS, packed, unpacked
-from canvass.llm.texts import bounds_of, owners_of, record_batch, slices, split_words
+from canvass.llm.texts import bounds_of, owners_of, record_batch, slices
 from canvass.llm.word_sequences import (
     END,
     REQUESTS,
@@ -36,9 +36,11 @@ from canvass.llm.word_sequences import (
     START,
     SequenceFilter,
     Tokens,
+    WordIndex,
     frequent_sequences,
     requests,
     sums_by_text,
+    token_steps,
 )
 from canvass.sources.scratch import materialize
 
@@ -46,6 +48,7 @@ PSEUDO_COUNT = 0.5
 
 _BUCKET_TOKENS = 500_000
 _MIN_BUCKETS = 256
+_STEPS_PER_WORD_COUNT = 8
 _PARTIAL_SCORES = f"n_tokens long, n_known long, base_score double, gain double, requests {REQUESTS}"
 
 
@@ -93,17 +96,23 @@ class SuffixTree:
         """Smoothed frequencies, which leave room for one unknown word."""
         return (counts + PSEUDO_COUNT) / (self.tokens + PSEUDO_COUNT * (self.distinct + 1))
 
-    def symbols(self, runs: Sequence[Tokens]) -> Iterator[np.ndarray]:
-        """For each run, its tokens' places in the alphabet: 0 for a start, 1 for an end, and -1 for a rare word."""
-        words = [tokens.vocabulary for tokens in runs]
-        places = pc.index_in(pa.concat_arrays(words), self.alphabet).fill_null(-1).to_numpy().astype(np.int64)
-        return (places[first:][tokens.codes] for tokens, first in zip(runs, bounds_of(list(map(len, words)))))
+    @cached_property
+    def _index(self) -> WordIndex:
+        return WordIndex(self.alphabet)
+
+    def symbols(self, tokens: Tokens) -> np.ndarray:
+        """The tokens' places in the alphabet: 0 for a start, 1 for an end, and -1 for a rare word."""
+        return self._index.places(tokens)
 
     def walk(self, symbols: np.ndarray) -> list[np.ndarray]:
         """For each length from 1 up, the number of the sequence that begins at each place; -1 if it is not here."""
         numbers = [symbols]
         for depth, level in enumerate(self.levels, start=1):
-            numbers.append(level.successors.get_indexer(self.keys(numbers[-1][:-1], symbols[depth:])))
+            contexts, following = numbers[-1][:-1], symbols[depth:]
+            # The suffix of a sequence is at least as common, so it is here if the sequence is.
+            places = np.flatnonzero((contexts >= 0) & (numbers[-1][1:] >= 0))
+            numbers.append(np.full(len(following), -1))
+            numbers[-1][places] = level.successors.get_indexer(self.keys(contexts[places], following[places]))
         return numbers
 
     def gains(self, numbers: list[np.ndarray]) -> np.ndarray:
@@ -120,8 +129,8 @@ class SuffixTree:
         return at_root + self.gains(self.walk(symbols))
 
     def keys(self, numbers: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-        """One integer per pair of a number and a symbol; -1 if either is missing."""
-        return np.where((numbers >= 0) & (symbols >= 0), numbers * len(self.alphabet) + symbols, -1)
+        """One integer per pair of a number and a symbol."""
+        return numbers * len(self.alphabet) + symbols
 
 
 @dataclass(frozen=True)
@@ -216,12 +225,13 @@ def _summed(counts: DataFrame, key: str) -> DataFrame:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        spellings, counts = [pa.array([END], pa.large_string())], [[batch.num_rows]]
-        for _, texts in slices(batch["text"]):
-            words = split_words(texts, lower_case=True)
-            spellings.append(words.vocabulary)
-            counts.append(np.bincount(words.codes))
+    def tallied(tokens: Tokens) -> tuple[pa.Array, np.ndarray]:
+        after_start = np.flatnonzero(tokens.within_one_text(2)) + 1
+        places, uses = tokens.tally(after_start, 1, tokens.word_hashes)
+        return tokens.spell(places, 1), uses
+
+    for steps in batched(map(tallied, token_steps(batches)), _STEPS_PER_WORD_COUNT):
+        spellings, counts = zip(*steps)
         merged = pa.concat_arrays(spellings).dictionary_encode()
         totals = np.bincount(merged.indices.to_numpy(), np.concatenate(counts)).astype(np.int64)
         yield pa.record_batch({"word": merged.dictionary.cast(pa.string()), "n": totals})
@@ -239,11 +249,13 @@ def _partial_scores(
     tree: SuffixTree, filters: tuple[SequenceFilter, ...], buckets: int, step: Sequence[tuple[slice, pa.Array]]
 ) -> dict:
     """What the travelling part of the tree says about some consecutive slices, and their requests for the rest."""
-    runs, scores, spellings, hashes, owners = [Tokens.of(texts) for _, texts in step], [], [], [], []
+    scores, spellings, hashes, owners = [], [], [], []
     firsts = bounds_of([len(texts) for _, texts in step])
-    for first, tokens, symbols in zip(firsts, runs, tree.symbols(runs)):
+    for first, (_, texts) in zip(firsts, step):
+        tokens = Tokens.of(texts)
+        symbols = tree.symbols(tokens)
         numbers = tree.walk(symbols)
-        counts = np.where(symbols > 0, tree.counts[symbols], 0)
+        counts = tree.counts.take(symbols) * (symbols > 0)
         at_root = np.log10(tree.root_probability(counts)) * (symbols != 0)
         sums = (np.add.reduceat(own, tokens.bounds[:-1]) for own in (counts > 0, at_root, tree.gains(numbers)))
         scores.append((np.diff(tokens.bounds) - 1, *sums))

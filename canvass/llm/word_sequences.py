@@ -6,19 +6,19 @@ rule out those that are certainly absent from a table; spellings alone decide wh
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
 from itertools import batched, groupby, pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from canvass.llm.texts import as_bytes, bounds_of, owners_of, slices, split_words
+from canvass.llm.texts import as_bytes, bounds_of, from_utf8, slices, utf8
 from canvass.operators.blocks import as_doubles, full_batches
 
 # These stand before and after every text; no word is spelled like either.
@@ -28,47 +28,129 @@ START, END = "", "\n"
 SLICES_PER_STEP = 4
 REQUESTS = "array<struct<bucket: long, parcel: binary, size: long, uses: array<int>, owners: binary>>"
 
-_SPACE = pa.scalar(" ", pa.large_string())
 _TAB = pa.scalar("\t", pa.large_string())
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _ENTRIES_PER_STEP = 1 << 18
 _OPENED_BYTES = 4 << 20
 
+# A word that fits so many bytes together with its space is read as two integers.
+_SHORT_BYTES = 16
+_FIRST_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
+_BIT_PAIRS = np.array([1 << one | 1 << other for one in range(64) for other in range(64)], np.uint64).view(np.int64)
+
 
 @dataclass(frozen=True)
 class Tokens:
-    """Several texts in a row, each between a start (code 0) and an end (code 1)."""
+    """Several runs of tokens in a row, such as texts."""
 
-    vocabulary: pa.Array
-    codes: np.ndarray
+    words: pa.Array
+    """Every token, followed by a space."""
     bounds: np.ndarray
+    word_hashes: np.ndarray
+    tails: np.ndarray
+    """Two of these tokens are equal exactly if both their hashes and their tails are. A long word's is negative."""
 
     @classmethod
     def of(cls, texts: pa.Array) -> Tokens:
-        words = split_words(texts, lower_case=True)
-        bounds = bounds_of(words.counts + 2)
-        codes = np.ones(bounds[-1], np.int64)
-        codes[bounds[:-1]] = 0
-        codes[np.arange(len(words.codes)) + 2 * words.owners + 1] = words.codes + 2
-        return cls(pa.concat_arrays([pa.array([START, END], pa.large_string()), words.vocabulary]), codes, bounds)
+        """The words of each text between a start and an end, with A to Z in lower case."""
+        contents = as_bytes(texts)
+        # Until the white space is tidied, full stops hold the places of the start and the end.
+        data = np.frombuffer(bytearray().join(b". %b . " % content for content in contents), np.uint8)
+        firsts = bounds_of([len(content) + 5 for content in contents])
+        data += (data - ord("A") < 26) * np.uint8(ord("a") - ord("A"))
+        data[data - ord("\t") < 5] = ord(" ")
+        kept = data != ord(" ")
+        kept[1:] |= kept[:-1].copy()
+        kept[firsts[:-1]], data[firsts[1:] - 2] = False, ord(END)
+        data = data[kept]
+        return cls._spaced(data, _after(data, END))
+
+    @classmethod
+    def spelled(cls, sequences: pa.Array) -> Tokens:
+        """The tokens of each spelled sequence."""
+        data, offsets = utf8(sequences)
+        spaced = np.insert(np.frombuffer(data, np.uint8), offsets[1:], ord(" "))
+        return cls._spaced(spaced, offsets + np.arange(len(offsets)))
+
+    @classmethod
+    def _spaced(cls, data: np.ndarray, firsts: np.ndarray) -> Tokens:
+        offsets, windows = _after(data, " "), _windows(data)
+        words, sizes = from_utf8(data, offsets), np.diff(offsets)
+        heads, tails = _read(windows, offsets[:-1], sizes), np.zeros(len(sizes), np.uint64)
+        longer = np.flatnonzero(sizes > 8)
+        # The highest byte of a tail is the word's space, which gives way to its size.
+        own = sizes[longer].view(np.uint64)
+        tails[longer] = _read(windows, offsets[longer + 1] - 8, 7) | own << 56
+        heads[longer] += _mixed(tails[longer])
+        long = longer[own > _SHORT_BYTES]
+        encoded = words.take(long).dictionary_encode()
+        codes = encoded.indices.to_numpy()
+        heads[long] = np.fromiter(map(xxhash.xxh3_64_intdigest, as_bytes(encoded.dictionary)), np.uint64)[codes]
+        tails.view(np.int64)[long] = ~codes
+        return cls(words, offsets.searchsorted(firsts), _mixed(heads), tails.view(np.int64))
 
     def hashes(self, longest: int) -> list[np.ndarray]:
         """For each length from 1 up, the hash of the sequence that begins at each place."""
-        found = [_word_hashes(self.vocabulary)[self.codes]]
+        found = [self.word_hashes]
         for skip in range(1, longest):
             found.append(_extended(found[-1][:-1], found[0][skip:]))
         return found
 
     def within_one_text(self, length: int) -> np.ndarray:
         """Whether the sequence that begins at each place ends in the same text."""
-        owners = owners_of(self.bounds)
-        last = owners[length - 1 :]
-        return owners[: len(last)] == last
+        within = np.ones(len(self.words), bool)
+        within[(self.bounds[1:, None] - np.arange(1, length)).clip(min=0)] = False
+        return within[: max(0, len(within) - length + 1)]
 
     def spell(self, places: np.ndarray, length: int) -> pa.Array:
         """The sequences that begin at these places."""
-        words = (self.vocabulary.take(self.codes[places + skip]) for skip in range(length))
-        return pc.binary_join_element_wise(*words, _SPACE)
+        return pc.ascii_rtrim(from_utf8(*self.listed(places, length)), "\t")
+
+    def listed(self, places: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes of the sequences that begin at these places, each followed by a tab, and their offsets."""
+        data, offsets = utf8(self.words.take(np.column_stack([places + skip for skip in range(length)]).ravel()))
+        listed = np.frombuffer(data, np.uint8).copy()
+        listed[offsets[length::length] - 1] = ord("\t")
+        return listed, offsets[::length]
+
+    def tally(self, places: np.ndarray, length: int, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places that stand for all given ones, ordered by the high half of their ``hashes``, and for how many each.
+
+        Only equal sequences are counted together. Where hashes collide, one may be listed several times.
+        """
+        bits = len(self.words).bit_length()
+        keys = hashes.take(places) >> bits << bits | places.view(np.uint64)
+        keys.sort()
+        places = keys.view(np.int64) & 2**bits - 1
+        keys >>= bits
+        alike = np.flatnonzero(keys[1:] == keys[:-1])
+        one, other, differs = places.take(alike), places[1:].take(alike), np.zeros(len(alike), bool)
+        for skip in range(length):
+            for parts in (self.word_hashes[skip:], self.tails[skip:]):
+                differs |= parts.take(one) != parts.take(other)
+        is_first = np.ones(len(places), bool)
+        is_first[1:][alike] = differs
+        firsts = np.flatnonzero(is_first)
+        return places.take(firsts), np.diff(firsts, append=len(places))
+
+
+class WordIndex:
+    """Finds tokens among distinct words. Only long words and those whose hashes collide are compared as text."""
+
+    def __init__(self, words: pa.Array):
+        known = Tokens.spelled(words)
+        hashes, firsts = np.unique(known.word_hashes, return_index=True)
+        self._hashes, self._firsts, self._tails = pd.Index(hashes), np.append(firsts, -1), known.tails
+        awkward = np.flatnonzero((known.tails < 0) | pd.Index(known.word_hashes).duplicated(keep=False))
+        self._awkward_words, self._awkward_places = known.words.take(awkward), np.append(awkward, -1)
+
+    def places(self, tokens: Tokens) -> np.ndarray:
+        """Each token's place among the words, or -1."""
+        places = self._firsts.take(self._hashes.get_indexer(tokens.word_hashes))
+        unsure = np.flatnonzero((places >= 0) & ((tokens.tails < 0) | (self._tails.take(places) != tokens.tails)))
+        found = pc.index_in(tokens.words.take(unsure), self._awkward_words).fill_null(-1)
+        places[unsure] = self._awkward_places[found.to_numpy()]
+        return places
 
 
 @dataclass(frozen=True)
@@ -84,9 +166,7 @@ class SequenceFilter:
         def set_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             own = np.zeros(words, np.int64)
             for batch in batches:
-                parts = pc.split_pattern(batch["sequence"], " ").flatten().dictionary_encode()
-                hashes = _word_hashes(parts.dictionary)[parts.indices.to_numpy()].reshape(-1, length)
-                np.bitwise_or.at(own, *_address(reduce(_extended, hashes.T), words))
+                np.bitwise_or.at(own, *_address(_sequence_hashes(batch["sequence"]), words))
             yield pa.record_batch({"place": np.flatnonzero(own), "bits": own[own != 0]})
 
         parts = table.select("sequence").mapInArrow(set_bits, "place long, bits long")
@@ -98,7 +178,13 @@ class SequenceFilter:
     def may_hold(self, hashes: np.ndarray) -> np.ndarray:
         """False only for sequences that are certainly absent."""
         places, masks = _address(hashes, len(self.bits))
-        return self.bits[places] & masks == masks
+        return self.bits.take(places) & masks == masks
+
+
+def token_steps(batches: Iterable[pa.RecordBatch]) -> Iterator[Tokens]:
+    """The tokens of the column ``text``, a few megabytes at a time."""
+    for step in batched((texts for batch in batches for _, texts in slices(batch["text"])), SLICES_PER_STEP):
+        yield Tokens.of(pa.concat_arrays(step))
 
 
 def frequent_sequences(
@@ -111,28 +197,27 @@ def frequent_sequences(
     ``buckets`` and shuffled as compressed parcels, which costs far less than a row for each.
     """
 
-    def candidates(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        tokens = Tokens.of(texts)
-        *_, parts, whole = tokens.hashes(length)
-        possible = shorter.may_hold(parts)
-        places = np.flatnonzero(possible[:-1] & possible[1:] & tokens.within_one_text(length))
-        return tokens.spell(places, length), whole[places] % np.uint64(buckets)
-
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = (candidates(texts) for batch in batches for _, texts in slices(batch["text"]))
-        for step in batched(found, SLICES_PER_STEP):
-            spellings, targets = zip(*step)
-            if any(map(len, spellings)):
-                yield _parcels(pa.concat_arrays(spellings), np.concatenate(targets))
+        for tokens in token_steps(batches):
+            parts, whole = tokens.hashes(length)[-2:]
+            possible = shorter.may_hold(parts)
+            if len(places := np.flatnonzero(possible[:-1] & possible[1:] & tokens.within_one_text(length))):
+                places, uses = tokens.tally(places, length, whole)
+                targets = (whole.take(places) >> 32) * np.uint64(buckets) >> 32
+                yield _counted_parcels(*tokens.listed(places, length), uses, targets.view(np.int64))
 
     def add_up(parcels: pa.Table) -> pa.Table:
-        spellings = _opened(parcels).dictionary_encode()
-        uses = parcels["uses"].combine_chunks().flatten().to_numpy()
-        counts = np.bincount(spellings.indices.to_numpy(), uses).astype(np.int64)
+        data = _decompressed(parcels["parcel"], parcels["size"].to_numpy())
+        uses = _decompressed(parcels["uses"], 4 * parcels["entries"].to_numpy()).view("<i4")
+        offsets = _after(data, "\t")
+        possible = _may_reach(min_count, data, offsets, uses)
+        spellings = from_utf8(data, offsets).take(possible).dictionary_encode()
+        counts = np.bincount(spellings.indices.to_numpy(), uses.take(possible)).astype(np.int64)
         kept = np.flatnonzero(counts >= min_count)
-        return pa.table({"sequence": spellings.dictionary.take(kept).cast(pa.string()), "n": counts[kept]})
+        sequences = pc.ascii_rtrim(spellings.dictionary.take(kept), "\t")
+        return pa.table({"sequence": sequences.cast(pa.string()), "n": counts[kept]})
 
-    dealt = texts.mapInArrow(deal, "bucket long, parcel binary, size long, uses array<int>")
+    dealt = texts.mapInArrow(deal, "bucket long, parcel binary, size long, uses binary, entries long")
     return dealt.groupBy("bucket").applyInArrow(add_up, "sequence string, n long")
 
 
@@ -188,6 +273,28 @@ def sums_by_text(asked: DataFrame, table: DataFrame, amounts: Sequence[str], buc
     )
 
 
+def _counted_parcels(data: np.ndarray, offsets: np.ndarray, uses: np.ndarray, targets: np.ndarray) -> pa.RecordBatch:
+    """Per bucket, its part of a list of sequences and of their uses, compressed. The ``targets`` must not fall."""
+    bounds = np.append(np.flatnonzero(np.diff(targets, prepend=-1)), len(targets))
+    contents = np.split(data, offsets[bounds[1:-1]]), np.split(uses.astype("<i4"), bounds[1:-1])
+    parcel, counts = ([pa.compress(part, "zstd", asbytes=True) for part in parts] for parts in contents)
+    columns = [targets[bounds[:-1]], parcel, np.diff(offsets[bounds]), counts, np.diff(bounds)]
+    return pa.record_batch(columns, names=["bucket", "parcel", "size", "uses", "entries"])
+
+
+def _decompressed(parts: pa.ChunkedArray, sizes: np.ndarray) -> np.ndarray:
+    contents = (pa.decompress(data, size, "zstd", True) for data, size in zip(as_bytes(parts), sizes.tolist()))
+    return np.frombuffer(b"".join(contents), np.uint8)
+
+
+def _may_reach(min_count: int, data: np.ndarray, offsets: np.ndarray, uses: np.ndarray) -> np.ndarray:
+    """The entries of a list that reach the count together with all that look alike at both ends."""
+    windows, sizes = _windows(data), np.diff(offsets).clip(max=8)
+    hashes = _extended(_mixed(_read(windows, offsets[:-1], sizes)), _mixed(_read(windows, offsets[1:] - sizes, sizes)))
+    cells = (hashes >> 64 - len(uses).bit_length()).view(np.int64)
+    return np.flatnonzero((np.bincount(cells, uses) >= min_count).take(cells))
+
+
 def _runs(batch: pa.RecordBatch, keys: np.ndarray) -> Iterator[pa.RecordBatch]:
     """The runs of rows with the same key, which is not negative."""
     firsts = np.flatnonzero(np.diff(keys, prepend=-1)).tolist()
@@ -253,9 +360,8 @@ def _parcels(
 
 def _sequence_hashes(sequences: pa.Array) -> np.ndarray:
     """The hashes of ``Tokens.hashes`` for spelled sequences of any lengths."""
-    split = pc.split_pattern(sequences, " ")
-    parts, lengths = split.flatten().dictionary_encode(), split.value_lengths().to_numpy()
-    words, firsts = _word_hashes(parts.dictionary)[parts.indices.to_numpy()], bounds_of(lengths)[:-1]
+    tokens = Tokens.spelled(sequences)
+    words, firsts, lengths = tokens.word_hashes, tokens.bounds[:-1], np.diff(tokens.bounds)
     hashes = words[firsts]
     for skip in range(1, lengths.max(initial=0)):
         longer = np.flatnonzero(lengths > skip)
@@ -263,14 +369,38 @@ def _sequence_hashes(sequences: pa.Array) -> np.ndarray:
     return hashes
 
 
-def _word_hashes(words: pa.Array) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, as_bytes(words)), np.uint64, len(words))
+def _after(data: np.ndarray, separator: str) -> np.ndarray:
+    """Offset 0, and the offset that follows each separator."""
+    follows = np.ones(len(data) + 1, bool)
+    np.equal(data, ord(separator), out=follows[1:])
+    return np.flatnonzero(follows)
+
+
+def _windows(data: np.ndarray) -> np.ndarray:
+    """The eight bytes that begin at each offset, as an integer."""
+    return np.ndarray(len(data) + 1, "<u8", np.pad(data, (0, 8)), strides=1)
+
+
+def _read(windows: np.ndarray, offsets: np.ndarray, sizes: np.ndarray | int) -> np.ndarray:
+    """So many bytes from each offset, and eight at most, as an integer."""
+    found = windows[offsets]
+    found &= _FIRST_BYTES.take(sizes, mode="clip")
+    return found
+
+
+def _mixed(numbers: np.ndarray) -> np.ndarray:
+    """Scrambled one to one, so that different numbers stay different."""
+    mixed = numbers * _MULTIPLIER
+    mixed ^= mixed >> 32
+    mixed *= _MULTIPLIER
+    return mixed
 
 
 def _extended(prefixes: np.ndarray, words: np.ndarray) -> np.ndarray:
-    return (prefixes ^ prefixes >> 29) * _MULTIPLIER + words
+    return (prefixes >> 29 ^ prefixes) * _MULTIPLIER + words
 
 
 def _address(hashes: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
-    masks = reduce(np.bitwise_or, (np.uint64(1) << (hashes >> shift & 63) for shift in (58, 52, 46, 40)))
-    return (hashes % np.uint64(words)).view(np.int64), masks.view(np.int64)
+    signed = hashes.view(np.int64)
+    masks = _BIT_PAIRS.take(signed >> 20 & 4095) | _BIT_PAIRS.take(signed >> 8 & 4095)
+    return ((hashes >> 32) * np.uint64(words) >> 32).view(np.int64), masks

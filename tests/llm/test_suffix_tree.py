@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from canvass.llm import jobs
+from canvass.llm import jobs, word_sequences
 from canvass.llm.suffix_tree import END, START, TreeSettings, fit_language_model, score_texts
 from canvass.llm.texts import owners_of
 from canvass.llm.word_sequences import Tokens, requests, sums_by_text
@@ -146,3 +146,42 @@ def test_a_sequence_that_many_texts_share_travels_once_and_counts_for_each(spark
     entries = [("rare pair", 1.0), ("rare pair", 0.5), (" other", 7.0), ("words \n", None), ("absent pair", 9.0)]
     sums = sums_by_text(rows, spark.createDataFrame(entries, "sequence string, gain double"), ["gain"], 3)
     assert sorted(sums.collect()) == list(enumerate([3.0, 7.0] * 300, start=2**33))
+
+
+def test_only_long_words_are_hashed_one_by_one(monkeypatch):
+    hashed = []
+    monkeypatch.setattr(word_sequences.xxhash, "xxh3_64_intdigest", lambda word: hashed.append(word.strip()) or 7)
+    tokens = Tokens.of(pa.array([" ".join(map(str, range(5000))), "x" * 15, "x" * 16, "X" * 16]))
+    assert len(set(tokens.hashes(1)[0])) == 5004
+    assert hashed == [b"x" * 16]
+
+
+# These words are made up for the test: they differ in one byte or in length alone.
+LOOKALIKES = ["w" * n + odd + "w" * m for n in (0, 6, 7, 8, 14, 15) for m in (0, 1, 7, 9) for odd in "a\x00ä@[."]
+
+
+@pytest.mark.parametrize("length", [1, 2, 4])
+def test_sequences_with_equal_hashes_are_counted_apart(length):
+    texts = [" \t".join(LOOKALIKES * 2), "", "\x0b", " A\r\nz a Z ", "\x08 \x0e \x1c"]
+    tokens, counts = Tokens.of(pa.array(texts)), Counter()
+    within = np.flatnonzero(tokens.within_one_text(length))
+    places, uses = tokens.tally(within, length, 0 * tokens.hashes(length)[-1])
+    for spelling, n in zip(tokens.spell(places, length).to_pylist(), uses, strict=True):
+        counts[spelling] += n
+    runs = [(START, *words_of(text, lower_case=True), END) for text in texts]
+    assert counts == Counter(" ".join(run[n : n + length]) for run in runs for n in range(len(run) - length + 1))
+
+
+def test_words_with_equal_hashes_keep_their_own_places(monkeypatch):
+    [_, short, _] = Tokens.of(pa.array([LOOKALIKES[0]])).hashes(1)[0]
+    monkeypatch.setattr(word_sequences.xxhash, "xxh3_64_intdigest", lambda word: short)
+    known = [START, END, *reversed(LOOKALIKES[::2])]
+    places = word_sequences.WordIndex(pa.array(known)).places(Tokens.of(pa.array([" ".join(LOOKALIKES)])))
+    assert places.tolist() == [known.index(word) if word in known else -1 for word in [START, *LOOKALIKES, END]]
+
+
+def test_sequences_that_look_alike_at_both_ends_are_not_added_up(spark):
+    texts = documents(spark, ["beginning one ending-words"] * 5 + ["beginning two ending-words"] * 4)
+    anything = word_sequences.SequenceFilter(np.array([-1]))
+    found = word_sequences.frequent_sequences(texts, 4, 5, anything, 1).collect()
+    assert sorted(found) == [(" beginning one ending-words", 5), ("beginning one ending-words \n", 5)]
