@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from bisect import bisect_left, insort
 from collections import Counter
-from collections.abc import Callable, Hashable, Sequence
+from collections.abc import Callable, Hashable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -29,6 +29,7 @@ from canvass.sources.scratch import materialize
 
 SHARD_PIECES = 4096
 
+_TOKENS_PER_BATCH = 1 << 17
 _PIECE = ("id", "source", "cluster", "piece_no", "token_start", "n_tokens")
 _PLACES = {"bin_no": "long", "bin_offset": "long", "bin_tokens": "long"}
 
@@ -62,8 +63,9 @@ def pack_documents(
         cluster.alias("cluster"),
         F.greatest(tokens.cast("long"), F.lit(0)).alias("tokens"),
     )
-    pieces, shards = _sharded_pieces(materialize(sized.distinct()), sized.columns, capacity, shard_pieces)
-    pieces = pieces.select("shard", *_PIECE)
+    sized = materialize(sized.distinct())
+    shards = _shard_count(sized, capacity, shard_pieces)
+    pieces = _sharded_pieces(sized, sized.columns, capacity, shards).select("shard", *_PIECE)
 
     def pack(shard: pa.Table) -> pa.Table:
         return _placed(shard, capacity)
@@ -118,25 +120,35 @@ def pack_tokens(
     if not (is_text and deal_by_id):
         counted = materialize(counted.withColumn("row_no", F.monotonically_increasing_id()))
     identity = ["id", "source", "cluster", "tokens"] if deal_by_id else ["row_no"]
-    contents = _cut_texts(capacity, end_id is not None)("ids")["parts"] if is_text else None
-    pieces, shards = _sharded_pieces(counted, identity, capacity, shard_pieces, contents)
+    shards, contents = _shard_count(counted, capacity, shard_pieces), None
+    if is_text:
+        # The cut counts the tokens too. Another function beside it would need a second Python worker per task.
+        cut = _cut_texts(capacity, end_id is not None)("ids")
+        counted, contents = counted.withColumns({"tokens": cut["tokens"], "ids": cut["parts"]}), F.col("ids")
+    pieces = _sharded_pieces(counted, identity, capacity, shards, contents)
     own_ids = F.col("content") if is_text else F.expr("slice(ids, int(token_start) + 1, int(n_tokens))")
     spans = ["token_start", "bin_offset", "n_tokens"]
 
-    def assemble(shard: pa.Table) -> pa.Table:
-        placed = _placed(shard, capacity).sort_by("bin_no")
-        firsts = bounds_of(np.bincount(placed["bin_no"].to_numpy()))
+    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        placed = _placed(pa.Table.from_batches(batches), capacity).sort_by("bin_no")
+        rounds = placed["bin_no"].to_numpy() // max(1, _TOKENS_PER_BATCH // capacity)
+        for first, end in pairwise(bounds_of(np.bincount(rounds)).tolist()):
+            yield sequences_of(placed[first:end])
+
+    def sequences_of(placed: pa.Table) -> pa.RecordBatch:
+        numbers, sizes = np.unique(placed["bin_no"].to_numpy(), return_counts=True)
+        firsts = bounds_of(sizes)
         tokens, *described = (placed[name].combine_chunks() for name in ("ids", "id", *spans))
         if is_text:
             tokens = _words_of_pieces(tokens, placed["n_tokens"].to_numpy(), end_id)
         sequences = {
-            "bin_id": np.arange(len(firsts) - 1) * shards + shard["shard"][0].as_py(),
+            "bin_id": numbers * shards + placed["shard"][0].as_py(),
             "ids": pa.ListArray.from_arrays(tokens.offsets.take(firsts), tokens.values),
             "pieces": pa.ListArray.from_arrays(firsts, pa.StructArray.from_arrays(described, [id_col, *spans])),
             "sources": pa.ListArray.from_arrays(firsts, placed["source"].combine_chunks()),
             "clusters": pa.ListArray.from_arrays(firsts, placed["cluster"].combine_chunks()),
         }
-        return pa.table(sequences)
+        return pa.record_batch(sequences)
 
     kinds = dict(named.dtypes)
     piece = ", ".join([f"`{id_col}`: {kinds['id']}", *(f"{name}: long" for name in spans)])
@@ -193,17 +205,23 @@ def best_fit(
     return numbers, offsets, [totals[number] for number in numbers]
 
 
+def _piece_count(capacity: int) -> Column:
+    return F.greatest(F.ceil(F.col("tokens") / capacity), F.lit(1))
+
+
+def _shard_count(documents: DataFrame, capacity: int, shard_pieces: int) -> int:
+    if capacity < 1:
+        raise ValueError("capacity must be positive")
+    return math.ceil((documents.agg(F.sum(_piece_count(capacity))).first()[0] or 1) / shard_pieces)
+
+
 def _sharded_pieces(
-    documents: DataFrame, identity: Sequence[str], capacity: int, shard_pieces: int, contents: Column | None = None
-) -> tuple[DataFrame, int]:
-    """Each document once per piece, dealt into shards by its ``identity`` columns; and the number of shards.
+    documents: DataFrame, identity: Sequence[str], capacity: int, shards: int, contents: Column | None = None
+) -> DataFrame:
+    """Each document once per piece, dealt into shards by its ``identity`` columns.
 
     ``contents`` is an array with an entry for each piece, which becomes its ``content``.
     """
-    if capacity < 1:
-        raise ValueError("capacity must be positive")
-    piece_count = F.greatest(F.ceil(F.col("tokens") / capacity), F.lit(1))
-    shards = math.ceil((documents.agg(F.sum(piece_count)).first()[0] or 1) / shard_pieces)
     start = F.col("piece_no") * capacity
     placing = {
         "shard": F.pmod(F.xxhash64(*identity, "piece_no"), F.lit(shards)),
@@ -211,16 +229,16 @@ def _sharded_pieces(
         "n_tokens": F.least(F.col("tokens") - start, F.lit(capacity)),
     }
     if contents is None:
-        pieces = documents.withColumn("piece_no", F.explode(F.sequence(F.lit(0), piece_count - 1)))
+        pieces = documents.withColumn("piece_no", F.explode(F.sequence(F.lit(0), _piece_count(capacity) - 1)))
     else:
         # An inner explode would make Spark compute the array a second time, in a filter for empty ones.
         pieces = documents.select("*", F.posexplode_outer(contents).alias("piece_no", "content"))
         pieces = pieces.withColumn("piece_no", F.col("piece_no").cast("long"))
-    return pieces.withColumns(placing), shards
+    return pieces.withColumns(placing)
 
 
 def _cut_texts(capacity: int, has_end: bool) -> Callable[[Column | str], Column]:
-    """A column function that cuts a text into ``parts`` of ``capacity`` words, compressed.
+    """A column function that counts a text's ``tokens`` and cuts it into compressed ``parts`` of ``capacity`` words.
 
     An end token that fits no earlier part gets an empty one.
     """
@@ -235,9 +253,9 @@ def _cut_texts(capacity: int, has_end: bool) -> Callable[[Column | str], Column]
         borders = np.append(starts, len(data))[np.append(first_words, len(starts))]
         parts = [pa.compress(data[first:end], "zstd", asbytes=True) for first, end in pairwise(borders.tolist())]
         entries = pa.StructArray.from_arrays([parts, np.diff(borders)], ["data", "size"])
-        return {"parts": pa.ListArray.from_arrays(firsts, entries)}
+        return {"tokens": np.diff(bounds) + has_end, "parts": pa.ListArray.from_arrays(firsts, entries)}
 
-    return text_function(cut_texts, "parts array<struct<data: binary, size: long>>")
+    return text_function(cut_texts, "tokens long, parts array<struct<data: binary, size: long>>")
 
 
 def _words_of_pieces(parts: pa.StructArray, n_tokens: np.ndarray, end_id: int | str | None) -> pa.ListArray:

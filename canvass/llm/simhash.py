@@ -22,11 +22,12 @@ from pyspark.sql import functions as F
 from canvass.llm.bk_tree import BKForest
 from canvass.llm.components import component_roots
 from canvass.llm.frames import SIEVE_WORDS, Sieve, packed, salted_join, unpacked
-from canvass.llm.texts import as_bytes, shingle_hashes, text_function
+from canvass.llm.shingles import hashed_shingles
+from canvass.llm.texts import text_function
 from canvass.sources.scratch import materialize
 
 _MAX_MASKS = 64
-_VOTES_AT_ONCE = 1 << 14
+_LOWEST_BITS = 0x0101010101010101
 
 
 @dataclass(frozen=True)
@@ -48,13 +49,7 @@ def fingerprint(text: Column | str, shingle_words: int = 3) -> Column:
     """A long whose bits are those set in over half of the text's shingle hashes; 0 without words."""
 
     def simhash(texts: pa.Array) -> dict:
-        majority = np.zeros((len(texts), 64), bool)
-        for row, text in enumerate(as_bytes(texts)):
-            hashes = shingle_hashes(text, shingle_words)
-            blocks = (hashes[first : first + _VOTES_AT_ONCE] for first in range(0, len(hashes), _VOTES_AT_ONCE))
-            votes = sum(np.unpackbits(own.view(np.uint8)).reshape(-1, 64).sum(0, np.uint32) for own in blocks)
-            majority[row] = votes > len(hashes) // 2
-        return {"bits": np.packbits(majority).view(np.int64)}
+        return {"bits": _majority_bits(*hashed_shingles(texts, shingle_words))}
 
     # Declared never null, or a later join would have all texts hashed once more just to filter out nulls.
     return F.coalesce(text_function(simhash, "bits long")(text)["bits"], F.lit(0))
@@ -135,6 +130,18 @@ def block_masks(count: int, settings: SimHash) -> list[int]:
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
+def _majority_bits(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """For each run of hashes, the bits that are set in over half of them."""
+    # The votes of up to 255 hashes fit a byte, so one sum of integers counts eight bits at once.
+    firsts = np.union1d(np.arange(0, len(hashes), 255), bounds[bounds < len(hashes)])
+    running = np.zeros((len(firsts) + 1, 8, 8), np.int64)
+    for shift in range(8):
+        votes = np.add.reduceat(hashes >> shift & _LOWEST_BITS, firsts)
+        running[1:, :, shift] = votes.view(np.uint8).reshape(-1, 8)
+    majority = np.diff(running.cumsum(axis=0)[firsts.searchsorted(bounds)], axis=0).T > np.diff(bounds) // 2
+    return np.packbits(majority.T, bitorder="little").view(np.int64)
+
+
 def _fingerprinted(docs: DataFrame, row: Column, id_col: str, text_col: str, settings: SimHash) -> DataFrame:
     return docs.select(row, F.col(id_col).alias("id"), fingerprint(text_col, settings.shingle_words).alias("bits"))
 

@@ -1,6 +1,7 @@
 from collections import defaultdict
 from itertools import accumulate
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -127,3 +128,19 @@ def test_rows_that_share_an_id_keep_their_own_clusters(spark, tmp_path):
     documents = [{"doc_id": doc_id, "text": text, "source": str(n)} for n, (doc_id, text) in enumerate(rows)]
     result = jobs.packed_sequences(spark, write_tables(tmp_path, documents=documents)).collect()
     assert [row.cluster for row in sorted(result, key=lambda row: row.source)] == [1, 2, 1, 1, 3, 2, None]
+
+
+def test_texts_are_counted_and_cut_by_one_worker_and_built_in_several_batches(spark):
+    docs = spark.range(40).selectExpr("id AS doc_id", "id AS source", "repeat(concat(id, ' '), 9999) AS text")
+    sequences = packing.pack_tokens(docs, docs["doc_id"], 10_000, "\n", "text", deal_by_id=True)
+    assert "count_words" not in sequences._jdf.queryExecution().executedPlan().toString()
+    built = sequences.select("bin_id", F.size("ids"), F.array_distinct("ids")).collect()
+    assert sorted(built) == [(n, 10_000, [str(n), "\n"]) for n in range(40)]
+
+
+def test_the_job_sends_python_a_few_megabytes_of_text_at_a_time(spark, tmp_path):
+    session = spark.newSession()
+    jobs.packed_sequences(session, write_tables(tmp_path, documents=[{"doc_id": 1, "text": "a", "source": "s"}]))
+    texts = session.range(0, 2000, 1, 1).selectExpr("repeat('x', 10000) AS text")
+    sizes = texts.mapInArrow(lambda batches: (pa.record_batch({"n": [own.nbytes]}) for own in batches), "n long")
+    assert max(row.n for row in sizes.collect()) < 5_000_000
