@@ -211,6 +211,32 @@ def test_a_forest_is_the_same_on_any_number_of_tasks_and_after_a_round_trip(spar
             oversized()
 
 
+def test_a_deep_forest_is_the_same_whether_cores_share_out_its_rows_or_its_trees(ring, monkeypatch):
+    settings = {"trees": 45, "depth": "unlimited", "min_leaf": 3, "features": 0.7}
+    request = FitRequest("forest", settings, KEY, ["y", "noise", "x"])
+    [by_trees] = forest.fit_forests(ring[1], [request])
+    monkeypatch.setattr(forest, "_PART_ROWS", 2500)
+    monkeypatch.setattr(forest, "_CELLS_AT_ONCE", 1024)
+    [by_rows] = forest.fit_forests(ring[1], [request])
+    assert by_trees.model.depth > 12
+    for name in ("feature", "cut", "children", "value", "cover"):
+        np.testing.assert_array_equal(getattr(by_trees.model, name), getattr(by_rows.model, name))
+
+
+def test_finished_branches_are_not_sent_to_the_tasks_again(ring, monkeypatch):
+    shares, order = [], forest._Grove.order
+
+    def recorded(grove):
+        wanted = order(grove)
+        shares.append(len(wanted.left) / grove.size)
+        return wanted
+
+    monkeypatch.setattr(forest._Grove, "order", recorded)
+    settings = {"trees": 5, "depth": "unlimited", "min_leaf": 3, "features": 1.0}
+    forest.fit_forests(ring[1], [FitRequest("forest", settings, KEY, ["x", "y"])])
+    assert shares[0] == 1 and shares[-1] < 0.2
+
+
 def test_trees_split_where_the_impurity_falls_most_and_keep_their_leaves_large_enough(ring):
     settings = {"trees": 2, "depth": "unlimited", "min_leaf": 30, "features": 1.0}
     request = FitRequest("forest", settings, KEY, ["y", "noise", "x"])
