@@ -70,6 +70,21 @@ def test_shallow_trees_are_scored_and_varied_without_a_walk(monkeypatch):
     np.testing.assert_allclose(model.variation(z)({0: z[1]}), moved, atol=1e-12)
 
 
+def test_customers_in_shallow_leaves_do_not_walk_on_to_the_deepest():
+    class Counted(np.ndarray):
+        def take(self, places):
+            reads.append(places.size)
+            return np.asarray(self).take(places)
+
+    node, reads = np.arange(81), []
+    splits = (node % 2 == 0) & (node < 80)
+    children = np.where(splits[:, None], node[:, None] + [1, 2], node[:, None])
+    chain = TreeModel(0.0, node[:1], np.where(splits, 0, -1), node / 2 + 0.5, children, node // 2, np.ones(81))
+    z = np.append(np.zeros(20_000), np.arange(41))[None]
+    np.testing.assert_array_equal(TreeModel.joined([chain, chain]).margin(z.view(Counted)), 2 * z[0])
+    assert sum(reads) < 2 * 6 * z.size
+
+
 def test_many_customers_get_the_same_tree_shapley_values_from_tables(monkeypatch):
     method = tree_shapley.TreeShapley(TreeModel.joined([full_tree(depth) for depth in (0, 1, 3, 6)]))
     z = normal(5, 5000).round(1)
