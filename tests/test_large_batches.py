@@ -11,7 +11,7 @@ import pytest
 from canvass.explain import tree_shapley
 from canvass.explain.shapley import KernelShapley
 from canvass.models import boosting, forest
-from canvass.models.newton import Loss
+from canvass.models.newton import Descent, Loss, minimise
 from canvass.models.predictors import KernelModel, TreeModel
 from canvass.models.training import TrainingSets
 from canvass.operators import blocks
@@ -61,6 +61,32 @@ def test_gradient_histograms_hold_nothing_per_row_and_cut():
     assert held < 3
 
 
+def test_boosted_models_share_one_reading_of_each_feature():
+    class Counted(np.ndarray):
+        def __getitem__(self, columns):
+            reads.extend(np.ravel(columns).tolist())
+            return np.asarray(self)[columns]
+
+    z, counts, reads = normal(5, 5000), [31, 1, 2, 7, 254], []
+    feature = np.append(np.arange(5).repeat(counts), 0)
+    cut = np.concatenate([*(np.linspace(-1, 1, count) for count in counts), [np.inf]])
+    layout = SimpleNamespace(feature=feature, cut=cut, positive_weight=1, models=3)
+    rows = SimpleNamespace(key=0, ids=np.arange(5000), y=(z[0] > 1).astype(int), z=z)
+    drafts, uncached = np.arange(63).reshape(3, 3, 7) * 7 % 31, (np.zeros((3, 0, 7), int), np.zeros((3, 0, 8)))
+    wanted = {"trees": np.tile([0, 1, 2], (3, 1)), "drafts": drafts, "offered": np.ones((3, 5), bool)}
+    order = SimpleNamespace(models=[0, 1, 2], uncached=uncached, seed=1, **wanted)
+    block = boosting._binned({0: layout}, rows)
+    block.bins = block.bins.view(Counted)
+    [(_, sums)] = boosting._histograms({0: order}, block)
+
+    below = z[feature] < cut[:, None]
+    gradient = (blocks.row_hashes(rows.ids, hash((1, 0))) < 0.8 * 2.0**64) * (0.5 - rows.y)
+    for own, (root, left, right) in zip(sums, below[drafts[:, 0, :3]]):
+        nodes = np.array([below[-1], root, ~root, root & left, root & ~left, ~root & right, ~root & ~right])
+        np.testing.assert_array_equal(own[:7, 0], (nodes * gradient) @ below.T)
+    assert [reads.count(column) for column in range(1, 5)] == [1, 1, 1, 1]
+
+
 def test_shallow_trees_are_scored_and_varied_without_a_walk(monkeypatch):
     model, z = TreeModel.joined([full_tree(depth) for depth in (0, 3, 8)]), normal(5, 1001).round(1)
     walked = model._leaf_values(z, model.roots).sum(axis=0)
@@ -133,6 +159,18 @@ def test_a_wide_loss_is_expanded_in_small_parts():
     assert held < 3
 
 
+def test_a_descent_does_not_circle_round_a_corner_that_is_small_beside_the_whole_loss():
+    def expand(_, point, least_curvature):
+        gap, intercept = 10 * (point[0] - 1.5), point[1]
+        loss = 1.4e6 + 0.4 * np.logaddexp(gap, -gap) + intercept**2 / 2
+        return np.array([[40 / np.cosh(gap) ** 2, 0], [0, 1], [4 * np.tanh(gap), intercept], [loss, loss]])
+
+    rows = SimpleNamespace(total=lambda measure: dict(measure(SimpleNamespace(key=0))))
+    descent = Descent(SimpleNamespace(key=0, expand=expand), np.eye(1), tolerance=1e-5)
+    [minimum] = minimise(rows, [descent])
+    np.testing.assert_allclose(minimum, [1.46, 0], atol=0.15)
+
+
 def test_a_kernel_model_is_varied_in_small_parts():
     model, z = KernelModel(0.5, 0.1, normal(160), normal(160, 4)), normal(4, 2048)
     varied = model.variation(z)
