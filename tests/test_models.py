@@ -237,6 +237,30 @@ def test_finished_branches_are_not_sent_to_the_tasks_again(ring, monkeypatch):
     assert shares[0] == 1 and shares[-1] < 0.2
 
 
+def test_deep_levels_start_from_marks_that_survive_the_loss_of_cached_rows(ring, monkeypatch):
+    steps, order, update = [], forest._Grove.order, blocks.RowBlocks.update
+
+    def recorded(grove):
+        wanted = order(grove)
+        steps.append(wanted.steps)
+        return wanted
+
+    def update_and_lose(cached, *arguments, **options):
+        update(cached, *arguments, **options)
+        cached._blocks.unpersist(blocking=True)
+
+    settings = {"trees": 45, "depth": "unlimited", "min_leaf": 3, "features": 0.7}
+    requests = [FitRequest("forest", own, KEY, ["y", "noise", "x"]) for own in (settings | {"depth": 10}, settings)]
+    [alone] = forest.fit_forests(ring[1], requests[1:])
+    monkeypatch.setattr(forest._Grove, "order", recorded)
+    monkeypatch.setattr(blocks.RowBlocks, "update", update_and_lose)
+    monkeypatch.setattr(blocks, "MIN_ROWS_PER_TASK", 3000)
+    _, rebuilt = forest.fit_forests(ring[1], requests)
+    assert max(steps) == 8 and rebuilt.model.depth > 12
+    for name in ("feature", "cut", "children", "value", "cover"):
+        np.testing.assert_array_equal(getattr(alone.model, name), getattr(rebuilt.model, name))
+
+
 def test_trees_split_where_the_impurity_falls_most_and_keep_their_leaves_large_enough(ring):
     settings = {"trees": 2, "depth": "unlimited", "min_leaf": 30, "features": 1.0}
     request = FitRequest("forest", settings, KEY, ["y", "noise", "x"])
